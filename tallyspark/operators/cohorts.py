@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from ..functions.dates import as_date, month_label, month_spine, month_start
 from ..functions.exact import ratio
+from ..functions.sqltext import exact_ratio_sql
 from ..schema import CHURNED, PAYMENT
 from .dedupe import distinct_txns
 from .summary import count_if, is_type
@@ -77,7 +78,7 @@ def monthly_churn(spark: SparkSession, merchants: DataFrame, start=DEFAULT_START
     w = Window.orderBy("analysis_month")
     prev = F.coalesce(F.lag("cumulative_churned").over(w), F.lit(0))
     new = F.coalesce("new_merchants", F.lit(0)).cast(LongType())
-    return joined.orderBy("analysis_month").select(
+    report = joined.select(
         month_label("analysis_month").alias("month"),
         (F.col("starting_merchants") - F.col("cumulative_churned")).alias("active_merchants"),
         F.col("cumulative_churned").alias("churned_merchants"),
@@ -87,6 +88,7 @@ def monthly_churn(spark: SparkSession, merchants: DataFrame, start=DEFAULT_START
         ),
         (new - (F.col("cumulative_churned") - prev)).cast(LongType()).alias("net_merchant_change"),
     )
+    return report.orderBy("month")
 
 
 def cohort_churn(merchants: DataFrame) -> DataFrame:
@@ -150,3 +152,64 @@ def cohort_monthly_revenue(merchants: DataFrame, txns: DataFrame) -> DataFrame:
         F.sum("volume").cast("decimal(22,2)").alias("payment_volume"),
     )
 
+
+
+# Reference SQL (DuckDB, tables as views) stating what each report returns.
+
+MONTHLY_SIGNUPS_SQL = """
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, CAST(count(*) AS BIGINT) AS new_merchants
+FROM merchants GROUP BY 1
+"""
+
+MERCHANT_BASE_BY_MONTH_SQL = """
+WITH s AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2026-01-01', TIMESTAMP '2026-04-01', INTERVAL 1 MONTH)) AS DATE) AS analysis_month)
+SELECT s.analysis_month, CAST(count(*) AS BIGINT) AS starting_merchants,
+       CAST(count(*) FILTER (WHERE m.status = 'Churned') AS BIGINT) AS cumulative_churned
+FROM s JOIN merchants m ON m.signup_date <= s.analysis_month
+GROUP BY s.analysis_month
+"""
+
+MONTHLY_CHURN_SQL = f"""
+WITH b AS ({MERCHANT_BASE_BY_MONTH_SQL}), n AS ({MONTHLY_SIGNUPS_SQL}),
+j AS (SELECT b.*, CAST(coalesce(n.new_merchants, 0) AS BIGINT) AS new_signups
+      FROM b LEFT JOIN n ON n.signup_month = b.analysis_month)
+SELECT strftime(analysis_month, '%Y-%m') AS month,
+       starting_merchants - cumulative_churned AS active_merchants,
+       cumulative_churned AS churned_merchants, new_signups,
+       {exact_ratio_sql('cumulative_churned', 'starting_merchants', 1, 100, 0, 0, 10)} AS cumulative_churn_rate_pct,
+       CAST(new_signups - (cumulative_churned - coalesce(lag(cumulative_churned) OVER (ORDER BY analysis_month), 0)) AS BIGINT)
+         AS net_merchant_change
+FROM j ORDER BY analysis_month
+"""
+
+COHORT_CHURN_SQL = f"""
+WITH g AS (SELECT strftime(signup_date, '%Y-%m') AS signup_month, channel, CAST(count(*) AS BIGINT) AS merchants,
+                  CAST(count(*) FILTER (WHERE status = 'Churned') AS BIGINT) AS churned_merchants
+           FROM merchants GROUP BY 1, 2)
+SELECT *, {exact_ratio_sql('churned_merchants', 'merchants', 1, 100, 0, 0, 10)} AS churn_rate_pct FROM g
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort FROM merchants),
+sz AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort),
+grid AS (SELECT cohort, cohort_size,
+                CAST(unnest(generate_series(CAST(cohort AS TIMESTAMP), TIMESTAMP '2026-04-01', INTERVAL 1 MONTH)) AS DATE) AS act
+         FROM sz WHERE cohort <= DATE '2026-04-01'),
+pm AS (SELECT DISTINCT merchant_id, CAST(date_trunc('month', timezone('UTC', transaction_date)) AS DATE) AS act
+       FROM txns WHERE transaction_type = 'payment'),
+pay AS (SELECT c.cohort, pm.act, count(*) AS paying FROM pm JOIN c ON pm.merchant_id = c.id GROUP BY 1, 2)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, strftime(g.act, '%Y-%m') AS activity_month,
+       CAST(datediff('month', g.cohort, g.act) AS INTEGER) AS month_offset,
+       CAST(g.cohort_size AS BIGINT) AS cohort_size, CAST(coalesce(p.paying, 0) AS BIGINT) AS paying_merchants,
+       {exact_ratio_sql('coalesce(p.paying, 0)', 'g.cohort_size', 1, 100, 0, 0, 10)} AS retention_pct
+FROM grid g LEFT JOIN pay p ON p.cohort = g.cohort AND p.act = g.act
+"""
+
+COHORT_MONTHLY_REVENUE_SQL = """
+SELECT strftime(m.signup_date, '%Y-%m') AS cohort_month,
+       strftime(timezone('UTC', t.transaction_date), '%Y-%m') AS activity_month,
+       CAST(count(DISTINCT t.merchant_id) AS BIGINT) AS paying_merchants,
+       CAST(sum(t.amount) AS DECIMAL(22,2)) AS payment_volume
+FROM (SELECT DISTINCT * FROM txns) t JOIN merchants m ON t.merchant_id = m.id
+WHERE t.transaction_type = 'payment' GROUP BY 1, 2
+"""

@@ -39,7 +39,9 @@ def orphan_txns(merchants: DataFrame, txns: DataFrame) -> DataFrame:
     """One row per transaction id whose merchant is not in merchants."""
     rows = distinct_txns(txns.select("id", "merchant_id", "transaction_type", "amount"))
     known = merchants.select(F.col("id").alias("merchant_id"))
-    return join_splitting_hot_keys(rows, known, "merchant_id", "left_anti")
+    return join_splitting_hot_keys(rows, known, "merchant_id", "left_anti").select(
+        "id", "merchant_id", "transaction_type", "amount"
+    )
 
 
 def txns_before_signup(merchants: DataFrame, txns: DataFrame) -> DataFrame:
@@ -51,3 +53,24 @@ def txns_before_signup(merchants: DataFrame, txns: DataFrame) -> DataFrame:
     return joined.where(early >= 1).select(
         "id", "merchant_id", "transaction_date", "signup_date", early.cast(IntegerType()).alias("days_early")
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what each check returns.
+
+DUPLICATE_TXNS_SQL = """
+SELECT id, CAST(count(*) AS BIGINT) AS copies,
+       count(DISTINCT (id, merchant_id, transaction_date, amount, commission_rate, transaction_type, created_at)) = 1 AS identical
+FROM txns GROUP BY id HAVING count(*) > 1
+"""
+
+ORPHAN_TXNS_SQL = """
+SELECT DISTINCT t.id, t.merchant_id, t.transaction_type, t.amount FROM txns t
+WHERE NOT EXISTS (SELECT 1 FROM merchants m WHERE m.id = t.merchant_id)
+"""
+
+TXNS_BEFORE_SIGNUP_SQL = """
+SELECT DISTINCT t.id, t.merchant_id, t.transaction_date, m.signup_date,
+       CAST(datediff('day', CAST(timezone('UTC', t.transaction_date) AS DATE), m.signup_date) AS INTEGER) AS days_early
+FROM txns t JOIN merchants m ON t.merchant_id = m.id
+WHERE CAST(timezone('UTC', t.transaction_date) AS DATE) < m.signup_date
+"""

@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from ..functions.dates import as_date, month_start, utc_date
 from ..functions.exact import ratio, round_half_up
+from ..functions.sqltext import exact_ratio_sql
 from ..schema import ACTIVE
 from .dedupe import distinct_txns
 from .ordering import global_positions
@@ -194,3 +195,98 @@ def enrich_txns(merchants: DataFrame, txns: DataFrame) -> DataFrame:
         "business_type",
         "status",
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what each report returns.
+
+_DISTINCT_TXNS = "(SELECT DISTINCT * FROM txns)"
+
+MERCHANT_PAYMENT_PROFILE_SQL = f"""
+WITH s AS (
+  SELECT merchant_id, count(*) AS n, sum(amount) AS vol, sum(amount * commission_rate) AS com,
+         min(transaction_date) AS first_t, max(transaction_date) AS last_t
+  FROM {_DISTINCT_TXNS} t WHERE transaction_type = 'payment' GROUP BY merchant_id)
+SELECT m.id AS merchant_id, m.name, m.channel, m.business_type, m.signup_date,
+       CAST(s.n AS BIGINT) AS transaction_count, CAST(s.vol AS DECIMAL(22,2)) AS total_volume,
+       CAST(s.com AS DECIMAL(24,5)) AS total_commission,
+       {exact_ratio_sql('s.vol', 's.n', 2, 1, 2, 0, 12)} AS avg_transaction_value,
+       s.first_t AS first_transaction, s.last_t AS last_transaction
+FROM merchants m JOIN s ON s.merchant_id = m.id WHERE m.status = 'Active'
+"""
+
+MERCHANT_ACTIVITY_PROFILE_SQL = f"""
+WITH s AS (
+  SELECT merchant_id, count(*) AS n,
+         count(*) FILTER (WHERE transaction_type = 'payment') AS p,
+         count(*) FILTER (WHERE transaction_type = 'refund') AS r,
+         count(*) FILTER (WHERE transaction_type = 'chargeback') AS c,
+         sum(amount) FILTER (WHERE transaction_type = 'payment') AS pv,
+         sum(amount) FILTER (WHERE transaction_type = 'refund') AS rv,
+         max(transaction_date) AS last_t
+  FROM {_DISTINCT_TXNS} t GROUP BY merchant_id)
+SELECT m.id AS merchant_id, m.name, m.channel, m.status,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS total_transactions, CAST(coalesce(s.p, 0) AS BIGINT) AS payment_count,
+       CAST(coalesce(s.r, 0) AS BIGINT) AS refund_count, CAST(coalesce(s.c, 0) AS BIGINT) AS chargeback_count,
+       CAST(coalesce(s.pv, 0) AS DECIMAL(22,2)) AS total_revenue, CAST(coalesce(s.rv, 0) AS DECIMAL(22,2)) AS total_refunds,
+       s.last_t AS last_activity_date
+FROM merchants m LEFT JOIN s ON s.merchant_id = m.id
+"""
+
+TOP_MERCHANTS_SQL = f"""
+WITH p AS ({MERCHANT_PAYMENT_PROFILE_SQL}),
+r AS (SELECT p.*, row_number() OVER (ORDER BY total_volume DESC, merchant_id) AS rn,
+             sum(total_volume) OVER (ORDER BY total_volume DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(total_volume) OVER () AS tot
+      FROM p)
+SELECT CAST(rn AS BIGINT) AS revenue_rank, name, channel, business_type, transaction_count,
+       CAST(total_volume AS DECIMAL(20,2)) AS total_revenue,
+       CAST(round(total_commission, 2) AS DECIMAL(20,2)) AS commission_generated,
+       avg_transaction_value,
+       {exact_ratio_sql('cum', 'tot', 1, 100, 2, 2, 10)} AS cumulative_revenue_pct,
+       CAST(datediff('day', CAST(timezone('UTC', last_transaction) AS DATE), DATE '2026-04-30') AS INTEGER)
+         AS days_since_last_transaction
+FROM r WHERE rn <= 20 ORDER BY rn
+"""
+
+REVENUE_CONCENTRATION_CURVE_SQL = f"""
+WITH p AS ({MERCHANT_PAYMENT_PROFILE_SQL}),
+r AS (SELECT merchant_id, total_volume, row_number() OVER (ORDER BY total_volume DESC, merchant_id) AS rn,
+             sum(total_volume) OVER (ORDER BY total_volume DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(total_volume) OVER () AS tot
+      FROM p)
+SELECT merchant_id, total_volume, CAST(rn AS BIGINT) AS revenue_rank,
+       {exact_ratio_sql('cum', 'tot', 1, 100, 2, 2, 10)} AS cumulative_revenue_pct
+FROM r
+"""
+
+MERCHANT_RECENCY_SQL = """
+WITH s AS (SELECT merchant_id, max(transaction_date) AS last_t FROM txns WHERE transaction_type = 'payment' GROUP BY 1)
+SELECT m.id AS merchant_id, m.status, s.last_t AS last_payment,
+       CAST(datediff('day', CAST(timezone('UTC', s.last_t) AS DATE), DATE '2026-04-30') AS INTEGER) AS days_since_last_payment
+FROM merchants m LEFT JOIN s ON s.merchant_id = m.id
+"""
+
+MERCHANTS_WITHOUT_TXNS_SQL = """
+SELECT id AS merchant_id, name, status, signup_date FROM merchants m
+WHERE NOT EXISTS (SELECT 1 FROM txns t WHERE t.merchant_id = m.id)
+"""
+
+TOP_MERCHANTS_BY_CHANNEL_SQL = f"""
+WITH p AS ({MERCHANT_PAYMENT_PROFILE_SQL}),
+r AS (SELECT channel, merchant_id, total_volume,
+             row_number() OVER (PARTITION BY channel ORDER BY total_volume DESC, merchant_id) AS rk,
+             sum(total_volume) OVER (PARTITION BY channel) AS ch
+      FROM p)
+SELECT channel, CAST(rk AS BIGINT) AS channel_rank, merchant_id, total_volume,
+       {exact_ratio_sql('total_volume', 'ch', 1, 100, 2, 2, 10)} AS share_of_channel_pct
+FROM r WHERE rk <= 5
+"""
+
+ENRICH_TXNS_SQL = """
+SELECT t.id, t.merchant_id, t.transaction_date,
+       CAST(date_trunc('month', timezone('UTC', t.transaction_date)) AS DATE) AS month,
+       t.transaction_type, t.amount, t.commission_rate,
+       CAST(t.amount * t.commission_rate AS DECIMAL(15,5)) AS commission,
+       m.channel, m.business_type, m.status
+FROM (SELECT DISTINCT * FROM txns) t LEFT JOIN merchants m ON t.merchant_id = m.id
+"""

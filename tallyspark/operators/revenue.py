@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from ..functions.dates import month_label, month_start, ts_literal, utc_date
 from ..functions.exact import ratio, round_half_up
+from ..functions.sqltext import exact_ratio_sql
 from ..schema import CHARGEBACK, PAYMENT, REFUND
 from .dedupe import distinct_txns
 from .summary import commission, count_if, is_type, sum_if
@@ -180,3 +181,104 @@ def merchant_monthly_activity(txns: DataFrame) -> DataFrame:
         F.sum(signed_commission).cast(DecimalType(24, 5)).alias("net_commission"),
     )
 
+
+
+# Reference SQL (DuckDB, tables as views) stating what each report returns.
+
+_DISTINCT_TXNS = "(SELECT DISTINCT * FROM txns)"
+_UTC = "timezone('UTC', transaction_date)"
+_MONTH = f"CAST(date_trunc('month', {_UTC}) AS DATE)"
+_SINCE = "transaction_date >= TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+_SIGNED = (
+    "CASE WHEN transaction_type = 'payment' THEN amount WHEN transaction_type IN ('refund', 'chargeback') "
+    "THEN -amount ELSE 0 END"
+)
+
+MONTHLY_TYPE_TOTALS_SQL = f"""
+SELECT {_MONTH} AS month, transaction_type,
+       CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_volume,
+       CAST(sum(amount * commission_rate) AS DECIMAL(24,5)) AS commission_earned
+FROM {_DISTINCT_TXNS} t WHERE {_SINCE}
+GROUP BY 1, 2
+"""
+
+MONTHLY_TYPE_PIVOT_SQL = f"""
+WITH tt AS ({MONTHLY_TYPE_TOTALS_SQL})
+SELECT month,
+  CAST(coalesce(sum(total_volume) FILTER (WHERE transaction_type = 'payment'), 0) AS DECIMAL(22,2)) AS gross_volume,
+  CAST(coalesce(sum(total_volume) FILTER (WHERE transaction_type = 'refund'), 0) AS DECIMAL(22,2)) AS refund_volume,
+  CAST(coalesce(sum(total_volume) FILTER (WHERE transaction_type = 'chargeback'), 0) AS DECIMAL(22,2)) AS chargeback_volume,
+  CAST(coalesce(sum(commission_earned) FILTER (WHERE transaction_type = 'payment'), 0) AS DECIMAL(24,5)) AS gross_commission,
+  CAST(coalesce(sum(commission_earned) FILTER (WHERE transaction_type = 'refund'), 0) AS DECIMAL(24,5)) AS lost_commission_refunds,
+  CAST(coalesce(sum(commission_earned) FILTER (WHERE transaction_type = 'chargeback'), 0) AS DECIMAL(24,5)) AS lost_commission_chargebacks
+FROM tt GROUP BY month
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH p AS ({MONTHLY_TYPE_PIVOT_SQL}),
+q AS (SELECT *, gross_volume - refund_volume - chargeback_volume AS net,
+             gross_commission - lost_commission_refunds - lost_commission_chargebacks AS net_c FROM p)
+SELECT strftime(month, '%Y-%m') AS month_label,
+       CAST(gross_volume AS DECIMAL(20,2)) AS gross_revenue,
+       CAST(refund_volume AS DECIMAL(20,2)) AS refunds,
+       CAST(chargeback_volume AS DECIMAL(20,2)) AS chargebacks,
+       CAST(net AS DECIMAL(20,2)) AS net_revenue,
+       CAST(round(gross_commission, 2) AS DECIMAL(20,2)) AS gross_commission,
+       CAST(round(net_c, 2) AS DECIMAL(20,2)) AS net_commission,
+       {exact_ratio_sql('net_c', 'net', 2, 100, 5, 2, 12)} AS effective_commission_rate_pct
+FROM q ORDER BY month
+"""
+
+NET_REVENUE_SCORECARD_SQL = f"""
+SELECT CAST(sum(CASE WHEN transaction_type = 'payment' THEN amount
+                     WHEN transaction_type = 'refund' THEN -amount ELSE 0 END) AS DECIMAL(22,2)) AS net_revenue
+FROM {_DISTINCT_TXNS} t
+"""
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""
+WITH m AS (SELECT {_MONTH} AS month, sum({_SIGNED}) AS net FROM {_DISTINCT_TXNS} t WHERE {_SINCE} GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2026-01-01', (SELECT CAST(max(month) AS TIMESTAMP) FROM m),
+                                         INTERVAL 1 MONTH)) AS DATE) AS month),
+j AS (SELECT s.month, coalesce(m.net, 0) AS net FROM s LEFT JOIN m ON s.month = m.month),
+l AS (SELECT month, net, lag(net) OVER (ORDER BY month) AS prev FROM j)
+SELECT strftime(month, '%Y-%m') AS month_label, CAST(net AS DECIMAL(22,2)) AS net_revenue,
+       CAST(net - prev AS DECIMAL(22,2)) AS change_amount,
+       {exact_ratio_sql('net - prev', 'abs(prev)', 2, 100, 2, 2, 14)} AS change_pct
+FROM l ORDER BY month
+"""
+
+DAILY_VOLUME_SQL = f"""
+SELECT CAST({_UTC} AS DATE) AS day,
+       CAST(count(*) FILTER (WHERE transaction_type = 'payment') AS BIGINT) AS payments,
+       CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'payment'), 0) AS DECIMAL(22,2)) AS payment_volume,
+       CAST(sum({_SIGNED}) AS DECIMAL(22,2)) AS net_revenue
+FROM {_DISTINCT_TXNS} t GROUP BY 1
+"""
+
+MONTHLY_REFUND_CHARGEBACK_RATES_SQL = f"""
+WITH c AS (
+  SELECT strftime({_UTC}, '%Y-%m') AS month_label,
+         CAST(count(*) FILTER (WHERE transaction_type = 'payment') AS BIGINT) AS payments,
+         CAST(count(*) FILTER (WHERE transaction_type = 'refund') AS BIGINT) AS refunds,
+         CAST(count(*) FILTER (WHERE transaction_type = 'chargeback') AS BIGINT) AS chargebacks,
+         sum(amount) FILTER (WHERE transaction_type = 'payment') AS pay_amt,
+         coalesce(sum(amount) FILTER (WHERE transaction_type = 'refund'), 0) AS ref_amt
+  FROM {_DISTINCT_TXNS} t GROUP BY 1)
+SELECT month_label, payments, refunds, chargebacks,
+       {exact_ratio_sql('refunds', 'payments', 2, 100, 0, 0, 12)} AS refund_rate_pct,
+       {exact_ratio_sql('chargebacks', 'payments', 2, 100, 0, 0, 12)} AS chargeback_rate_pct,
+       CASE WHEN payments > 0 THEN {exact_ratio_sql('ref_amt', 'pay_amt', 2, 100, 2, 2, 12)} END AS refund_volume_pct
+FROM c
+"""
+
+MERCHANT_MONTHLY_ACTIVITY_SQL = f"""
+SELECT merchant_id, {_MONTH} AS month, CAST(count(*) AS BIGINT) AS transactions,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'payment'), 0) AS DECIMAL(22,2)) AS payment_volume,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'refund'), 0) AS DECIMAL(22,2)) AS refund_volume,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'chargeback'), 0) AS DECIMAL(22,2)) AS chargeback_volume,
+  CAST(sum(CASE WHEN transaction_type = 'payment' THEN amount * commission_rate
+                WHEN transaction_type IN ('refund', 'chargeback') THEN -amount * commission_rate ELSE 0 END)
+       AS DECIMAL(24,5)) AS net_commission
+FROM {_DISTINCT_TXNS} t GROUP BY 1, 2
+"""
