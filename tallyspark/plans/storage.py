@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,11 +33,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame with ``ddl`` columns if there is none."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame with ``schema`` if there is none."""
     if exists(spark, path):
-        return spark.read.schema(ddl).parquet(path)
-    return spark.createDataFrame([], ddl)
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
