@@ -103,7 +103,10 @@ def check_primary_key(keyed_lines: DataFrame, stored_ids: dict[str, DataFrame])
     for table, ids in stored_ids.items():
         part = ids.where(F.col("id").isNotNull()).select(F.lit(table).alias("table_name"), "id")
         stored = part if stored is None else stored.unionByName(part)
-    existing = keyed.join(stored, ["table_name", "id"], "left_semi")
+    # The stored tables are probed with the (fewer) batch keys, so Spark can
+    # broadcast the keys instead of shuffling every stored id.
+    hits = stored.join(keyed.select("table_name", "id"), ["table_name", "id"], "left_semi").distinct()
+    existing = keyed.join(hits, ["table_name", "id"], "left_semi")
     return (
         in_batch.unionByName(existing)
         .select("table_name", "batch_id", "line_no", F.lit("id").alias("column_name"), F.lit("primary_key").alias("rule"))
@@ -113,10 +116,13 @@ def check_primary_key(keyed_lines: DataFrame, stored_ids: dict[str, DataFrame])
 
 def check_foreign_key(txn_lines: DataFrame, merchants: DataFrame) -> DataFrame:
     """Transaction lines naming a merchant that is not in merchants (NULL is left to not-null)."""
-    known = merchants.select(F.col("id").alias("merchant_id"))
+    named = txn_lines.where(F.col("merchant_id").isNotNull())
+    # Probe merchants with the named ids, then drop the lines whose id was found.
+    found = merchants.select(F.col("id").alias("merchant_id")).join(
+        named.select("merchant_id"), "merchant_id", "left_semi"
+    ).distinct()
     return (
-        txn_lines.where(F.col("merchant_id").isNotNull())
-        .join(known, "merchant_id", "left_anti")
+        named.join(found, "merchant_id", "left_anti")
         .select(
             F.lit(TXN_BATCHES).alias("table_name"),
             "batch_id",
@@ -127,6 +133,56 @@ def check_foreign_key(txn_lines: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
+def _rule_items(checks: list[tuple[str, str, object]]):
+    items = [F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"))) for c, rule, cond in checks]
+    return F.array_compact(F.array(*items))
+
+
+def _error_items():
+    return F.transform(
+        F.col("errors"),
+        lambda e: F.struct(
+            F.split(e, ":").getItem(0).alias("column_name"), F.split(e, ":").getItem(1).alias("rule")
+        ),
+    )
+
+
+def _explode_items(lines: DataFrame, table: str, items) -> DataFrame:
+    return lines.select("batch_id", "line_no", F.explode(items).alias("_v")).select(
+        F.lit(table).alias("table_name"),
+        "batch_id",
+        "line_no",
+        F.col("_v.column_name").alias("column_name"),
+        F.col("_v.rule").alias("rule"),
+    )
+
+
+def line_violations(merchant_conformed: DataFrame, txn_conformed: DataFrame) -> DataFrame:
+    """Every rule that a single line can break on its own, in one pass per table.
+
+    Covers the conform errors, missing required values, out-of-domain text and
+    non-positive amounts. ``txn_conformed`` must carry ``merchant_id``; the
+    channel, status and type columns pass through conforming unchanged.
+    """
+    m_rules = [(c, "not_null", F.col(c).isNull() & ~_conform_failed(c)) for c in MERCHANT_REQUIRED]
+    m_rules += [
+        ("channel", "domain", F.col("channel").isNotNull() & ~F.col("channel").isin(CHANNELS)),
+        ("status", "domain", F.col("status").isNotNull() & ~F.col("status").isin(STATUSES)),
+    ]
+    t_rules = [(c, "not_null", F.col(c).isNull() & ~_conform_failed(c)) for c in TXN_REQUIRED]
+    t_rules += [
+        (
+            "transaction_type",
+            "domain",
+            F.col("transaction_type").isNotNull() & ~F.col("transaction_type").isin(TXN_TYPES),
+        ),
+        ("amount", "positive", F.col("amount").isNotNull() & (F.col("amount") <= 0)),
+    ]
+    m = _explode_items(merchant_conformed, MERCHANT_BATCHES, F.concat(_error_items(), _rule_items(m_rules)))
+    t = _explode_items(txn_conformed, TXN_BATCHES, F.concat(_error_items(), _rule_items(t_rules)))
+    return m.unionByName(t)
+
+
 def conform_violations(conformed: DataFrame, table: str) -> DataFrame:
     """The ``errors`` items of conformed lines as violation rows."""
     return conformed.select("batch_id", "line_no", F.explode("errors").alias("_e")).select(

@@ -77,9 +77,10 @@ def top_merchants(merchants: DataFrame, txns: DataFrame, k: int = 20, as_of=DEFA
     The cumulative share counts every merchant at or above a volume, ties
     included. Only the ``k`` largest distinct volumes can matter, so the running
     sum runs over at most ``k`` grouped rows; the population total is a scalar
-    aggregate.
+    aggregate. The population (one row per merchant) is checkpointed once, so
+    these passes read it instead of each recomputing it from the transactions.
     """
-    pop = merchant_payment_profile(merchants, txns)
+    pop = merchant_payment_profile(merchants, txns).checkpoint()
     top = pop.orderBy(F.desc("total_volume"), F.asc("merchant_id")).limit(k)
     by_volume = (
         pop.groupBy("total_volume")
@@ -92,9 +93,13 @@ def top_merchants(merchants: DataFrame, txns: DataFrame, k: int = 20, as_of=DEFA
         "total_volume", F.sum(F.col("total_volume") * F.col("_n")).over(running).alias("_at_or_above")
     )
     total = pop.agg(F.sum("total_volume")).scalar()
-    ranked = top.join(cumulative, "total_volume").withColumn(
-        "revenue_rank",
-        F.row_number().over(Window.orderBy(F.desc("total_volume"), F.asc("merchant_id"))).cast(LongType()),
+    ranked = (
+        top.join(cumulative, "total_volume")
+        .withColumn(
+            "revenue_rank",
+            F.row_number().over(Window.orderBy(F.desc("total_volume"), F.asc("merchant_id"))).cast(LongType()),
+        )
+        .withColumn("_total", total)
     )
     return ranked.orderBy("revenue_rank").select(
         "revenue_rank",
@@ -105,7 +110,7 @@ def top_merchants(merchants: DataFrame, txns: DataFrame, k: int = 20, as_of=DEFA
         round_half_up("total_volume", 2).alias("total_revenue"),
         round_half_up("total_commission", 2).alias("commission_generated"),
         "avg_transaction_value",
-        ratio("_at_or_above", total, 1, scale=100, precision=10).alias("cumulative_revenue_pct"),
+        ratio("_at_or_above", "_total", 1, scale=100, precision=10).alias("cumulative_revenue_pct"),
         _days_since(as_of, "last_transaction").alias("days_since_last_transaction"),
     )
 
@@ -115,9 +120,10 @@ def revenue_concentration_curve(merchants: DataFrame, txns: DataFrame) -> DataFr
 
     Positions and running sums are computed by range partitions, never in one
     task. Tied volumes share the cumulative share: it is taken over distinct
-    volumes and joined back, with the heaviest tie groups broadcast.
+    volumes and joined back, with the heaviest tie groups broadcast. The
+    population is checkpointed once and every pass reads it.
     """
-    pop = merchant_payment_profile(merchants, txns).select("merchant_id", "total_volume")
+    pop = merchant_payment_profile(merchants, txns).select("merchant_id", "total_volume").checkpoint()
     ranked = global_positions(
         pop, [F.desc("total_volume"), F.asc("merchant_id")], position_col="revenue_rank"
     )
@@ -126,12 +132,12 @@ def revenue_concentration_curve(merchants: DataFrame, txns: DataFrame) -> DataFr
         by_volume, [F.desc("total_volume")], value="_tied_volume", running_col="_at_or_above"
     ).select("total_volume", "_at_or_above")
     total = pop.agg(F.sum("total_volume")).scalar()
-    joined = join_splitting_hot_keys(ranked, cumulative, "total_volume", "inner")
+    joined = join_splitting_hot_keys(ranked, cumulative, "total_volume", "inner").withColumn("_total", total)
     return joined.select(
         "merchant_id",
         "total_volume",
         "revenue_rank",
-        ratio("_at_or_above", total, 1, scale=100, precision=10).alias("cumulative_revenue_pct"),
+        ratio("_at_or_above", "_total", 1, scale=100, precision=10).alias("cumulative_revenue_pct"),
     )
 
 
@@ -160,7 +166,7 @@ def top_merchants_by_channel(merchants: DataFrame, txns: DataFrame, k: int = 5)
     The rank filter lets Spark keep only the top ``k`` per channel inside each
     task before the shuffle, so a large channel never sorts in one task.
     """
-    pop = merchant_payment_profile(merchants, txns).select("merchant_id", "channel", "total_volume")
+    pop = merchant_payment_profile(merchants, txns).select("merchant_id", "channel", "total_volume").checkpoint()
     w = Window.partitionBy("channel").orderBy(F.desc("total_volume"), F.asc("merchant_id"))
     top = pop.withColumn("channel_rank", F.row_number().over(w)).where(F.col("channel_rank") <= k)
     totals = pop.groupBy("channel").agg(F.sum("total_volume").alias("_channel_volume"))

@@ -45,14 +45,18 @@ class BatchValidation:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        """``table_name, batch_id, line_no, id, assigned`` for every line of both tables."""
+        """``table_name, batch_id, line_no, id, assigned`` for every line of both tables.
+
+        Checkpointed: every later step must see the same keys, and the key
+        search reads every stored id once.
+        """
         existing = (
             self.merchants.select("id")
             .unionByName(self.txns.select("id"))
             .unionByName(self.merchant_batches.select("id"))
             .unionByName(self.txn_batches.select("id"))
         )
-        return b.assign_ids(self.merchant_batches, self.txn_batches, existing, self.seed)
+        return b.assign_ids(self.merchant_batches, self.txn_batches, existing, self.seed).checkpoint()
 
     def _ids(self, table: str) -> DataFrame:
         return self.keyed.where(F.col("table_name") == table).select("batch_id", "line_no", "id")
@@ -68,51 +72,62 @@ class BatchValidation:
     @cached_property
     def merchant_lines(self) -> DataFrame:
         """Typed merchant lines with their key, ``created_at`` and ``errors``."""
-        return (
-            self.merchant_conformed.join(self._ids(b.MERCHANT_BATCHES), ["batch_id", "line_no"])
-            .join(self.merchant_defaulted.select("batch_id", "line_no", "created_at"), ["batch_id", "line_no"])
-        )
+        typed = b.conform_merchant_batch(self.merchant_defaulted, keep=("created_at",))
+        return typed.join(self._ids(b.MERCHANT_BATCHES), ["batch_id", "line_no"])
 
     @cached_property
     def txn_lines(self) -> DataFrame:
         """Typed transaction lines with their key, merchant, ``created_at`` and ``errors``."""
-        return self.txn_conformed.join(self._ids(b.TXN_BATCHES), ["batch_id", "line_no"]).join(
-            self.txn_defaulted.select("batch_id", "line_no", "merchant_id", "created_at"), ["batch_id", "line_no"]
+        typed = b.conform_txn_batch(self.txn_defaulted, keep=("merchant_id", "created_at"))
+        return typed.join(self._ids(b.TXN_BATCHES), ["batch_id", "line_no"])
+
+    @cached_property
+    def single_line(self) -> DataFrame:
+        """Violations a line has on its own: conform errors, not-null, domain and positive.
+
+        Assigned keys are never NULL, so none of these needs the key search.
+        """
+        return checks.line_violations(
+            self.merchant_conformed, b.conform_txn_batch(self.txn_defaulted, keep=("merchant_id",))
         )
 
+    def _rule(self, rule: str) -> DataFrame:
+        return self.single_line.where(F.col("rule") == rule)
+
     def not_null(self) -> DataFrame:
-        return checks.check_not_null(self.merchant_lines, self.txn_lines)
+        return self._rule("not_null")
 
     def domains(self) -> DataFrame:
-        return checks.check_domains(self.merchant_defaulted, self.txn_defaulted)
+        return self._rule("domain")
 
     def positive_amount(self) -> DataFrame:
-        return checks.check_positive_amount(self.txn_conformed)
+        return self._rule("positive")
+
+    @cached_property
+    def given_keys(self) -> DataFrame:
+        """``table_name, batch_id, line_no, id`` of the lines that sent their own key."""
+        def given(lines: DataFrame, table: str) -> DataFrame:
+            return lines.where(~b.omitted("id")).select(F.lit(table).alias("table_name"), "batch_id", "line_no", "id")
+
+        return given(self.merchant_batches, b.MERCHANT_BATCHES).unionByName(given(self.txn_batches, b.TXN_BATCHES))
 
     def primary_key(self) -> DataFrame:
+        """Repeated or already stored keys after key assignment.
+
+        New keys are chosen to equal no stored key, no sent key and no other new
+        key, so only keys the senders gave can break the rule, and the check
+        runs on those without waiting for the key search.
+        """
         return checks.check_primary_key(
-            self.keyed, {b.MERCHANT_BATCHES: self.merchants.select("id"), b.TXN_BATCHES: self.txns.select("id")}
+            self.given_keys, {b.MERCHANT_BATCHES: self.merchants.select("id"), b.TXN_BATCHES: self.txns.select("id")}
         )
 
     def foreign_key(self) -> DataFrame:
         return checks.check_foreign_key(self.txn_defaulted, self.merchants)
 
-    def conform_errors(self) -> DataFrame:
-        return checks.conform_violations(self.merchant_conformed, b.MERCHANT_BATCHES).unionByName(
-            checks.conform_violations(self.txn_conformed, b.TXN_BATCHES)
-        )
-
     def violations(self) -> DataFrame:
         """Every distinct violation row of both tables."""
-        return (
-            self.conform_errors()
-            .unionByName(self.not_null())
-            .unionByName(self.domains())
-            .unionByName(self.positive_amount())
-            .unionByName(self.primary_key())
-            .unionByName(self.foreign_key())
-            .distinct()
-        )
+        return self.single_line.unionByName(self.primary_key()).unionByName(self.foreign_key()).distinct()
 
     def summary(self) -> DataFrame:
         return checks.integrity_summary(self.violations())

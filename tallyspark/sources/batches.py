@@ -29,7 +29,8 @@ _RATE_LIMIT = 10
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def _omitted(name: str) -> Column:
+def omitted(name: str) -> Column:
+    """True when the line left ``name`` out."""
     return F.coalesce(F.array_contains(F.col("omitted"), F.lit(name)), F.lit(False))
 
 
@@ -46,7 +47,7 @@ def apply_txn_defaults(batches: DataFrame, load_time=DEFAULT_LOAD_TIME) -> DataF
     stamp = ts.strftime("%Y-%m-%d %H:%M:%S") + "+00"
 
     def default(name: str, value: str) -> Column:
-        return F.when(_omitted(name), F.lit(value)).otherwise(F.col(name)).alias(name)
+        return F.when(omitted(name), F.lit(value)).otherwise(F.col(name)).alias(name)
 
     return batches.select(
         "batch_id",
@@ -57,7 +58,7 @@ def apply_txn_defaults(batches: DataFrame, load_time=DEFAULT_LOAD_TIME) -> DataF
         "amount",
         default("commission_rate", TXN_DEFAULTS["commission_rate"]),
         default("transaction_type", TXN_DEFAULTS["transaction_type"]),
-        F.when(_omitted("created_at"), F.lit(ts).cast("timestamp")).alias("created_at"),
+        F.when(omitted("created_at"), F.lit(ts).cast("timestamp")).alias("created_at"),
         "omitted",
     )
 
@@ -67,7 +68,7 @@ def apply_merchant_defaults(batches: DataFrame, load_time=DEFAULT_LOAD_TIME) ->
     ts = _load_ts(load_time)
 
     def default(name: str) -> Column:
-        return F.when(_omitted(name), F.lit(MERCHANT_DEFAULTS[name])).otherwise(F.col(name)).alias(name)
+        return F.when(omitted(name), F.lit(MERCHANT_DEFAULTS[name])).otherwise(F.col(name)).alias(name)
 
     return batches.select(
         "batch_id",
@@ -79,7 +80,7 @@ def apply_merchant_defaults(batches: DataFrame, load_time=DEFAULT_LOAD_TIME) ->
         "channel",
         default("status"),
         default("country"),
-        F.when(_omitted("created_at"), F.lit(ts).cast("timestamp")).alias("created_at"),
+        F.when(omitted("created_at"), F.lit(ts).cast("timestamp")).alias("created_at"),
         "omitted",
     )
 
@@ -116,10 +117,10 @@ def assign_ids(
     Returns ``table_name, batch_id, line_no, id, assigned``.
     """
     lines = merchant_lines.select(
-        F.lit(MERCHANT_BATCHES).alias("table_name"), "batch_id", "line_no", "id", _omitted("id").alias("assigned")
+        F.lit(MERCHANT_BATCHES).alias("table_name"), "batch_id", "line_no", "id", omitted("id").alias("assigned")
     ).unionByName(
         txn_lines.select(
-            F.lit(TXN_BATCHES).alias("table_name"), "batch_id", "line_no", "id", _omitted("id").alias("assigned")
+            F.lit(TXN_BATCHES).alias("table_name"), "batch_id", "line_no", "id", omitted("id").alias("assigned")
         )
     )
     keys = ["table_name", "batch_id", "line_no"]
@@ -176,12 +177,13 @@ def _timestamp(text: Column, name: str):
     return value, error
 
 
-def conform_txn_batch(defaulted: DataFrame) -> DataFrame:
+def conform_txn_batch(defaulted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed transaction values, rounded to the column scales, with the line's ``errors``.
 
     Amounts round to cents and overflow beyond 8 integer digits; rates round to
     3 places and overflow beyond 1 integer digit. Timestamps accept
     ``yyyy-MM-dd HH:mm:ss+00`` and ``yyyy-MM-ddTHH:mm:ssZ``. Signs are kept.
+    ``keep`` names input columns to carry along unchanged.
     """
     ts, ts_err = _timestamp(F.col("transaction_date"), "transaction_date")
     amount, amount_err = _decimal(F.col("amount"), 2, _AMOUNT_LIMIT, "amount", DecimalType(10, 2))
@@ -194,6 +196,7 @@ def conform_txn_batch(defaulted: DataFrame) -> DataFrame:
         rate.alias("commission_rate"),
         "transaction_type",
         _errors(ts_err, amount_err, rate_err).alias("errors"),
+        *keep,
     )
 
 
@@ -209,7 +212,7 @@ def _signup_date(text: Column):
     return value, error
 
 
-def conform_merchant_batch(defaulted: DataFrame) -> DataFrame:
+def conform_merchant_batch(defaulted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed merchant values with the line's ``errors``: impossible dates and over-long text.
 
     Lengths count characters of the untrimmed value; long values are kept.
@@ -228,4 +231,5 @@ def conform_merchant_batch(defaulted: DataFrame) -> DataFrame:
         "status",
         "country",
         _errors(date_err, *length_errs).alias("errors"),
+        *keep,
     )
