@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import CHANNELS, MERCHANT_REQUIRED, STATUSES, TXN_REQUIRED, TXN_TYPES
-from ..sources.batches import MERCHANT_BATCHES, TXN_BATCHES
+from ..sources.batches import (
+    CONFORM_MERCHANT_BATCH_SQL,
+    CONFORMED_TXN_LINES_SQL,
+    MERCHANT_BATCHES,
+    TXN_BATCHES,
+)
 
 VIOLATION_COLUMNS = ["table_name", "batch_id", "line_no", "column_name", "rule"]
 
@@ -199,3 +204,80 @@ def integrity_summary(violations: DataFrame) -> DataFrame:
     return violations.groupBy("table_name", "column_name", "rule").agg(
         F.count(F.lit(1)).alias("violations"), F.count_distinct("batch_id").alias("batches")
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the default load time.
+
+_M = f"({CONFORM_MERCHANT_BATCH_SQL})"
+_T = f"({CONFORMED_TXN_LINES_SQL})"
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT 'merchant_batches' AS table_name, batch_id, line_no, c AS column_name, 'not_null' AS rule FROM (
+  SELECT batch_id, line_no, errors, unnest([
+    CASE WHEN name IS NULL THEN 'name' END,
+    CASE WHEN signup_date IS NULL AND NOT list_contains(errors, 'signup_date:type') THEN 'signup_date' END,
+    CASE WHEN channel IS NULL THEN 'channel' END,
+    CASE WHEN status IS NULL THEN 'status' END]) AS c FROM {_M} m) x WHERE c IS NOT NULL
+UNION ALL
+SELECT 'txn_batches', batch_id, line_no, c, 'not_null' FROM (
+  SELECT batch_id, line_no, unnest([
+    CASE WHEN merchant_id IS NULL THEN 'merchant_id' END,
+    CASE WHEN transaction_date IS NULL AND NOT list_contains(errors, 'transaction_date:type') THEN 'transaction_date' END,
+    CASE WHEN amount IS NULL AND NOT list_has_any(errors, ['amount:type', 'amount:overflow']) THEN 'amount' END,
+    CASE WHEN commission_rate IS NULL
+          AND NOT list_has_any(errors, ['commission_rate:type', 'commission_rate:overflow']) THEN 'commission_rate' END
+  ]) AS c FROM {_T} t) y WHERE c IS NOT NULL
+"""
+
+CHECK_DOMAINS_SQL = f"""
+SELECT 'merchant_batches' AS table_name, batch_id, line_no, 'channel' AS column_name, 'domain' AS rule
+FROM {_M} m WHERE channel IS NOT NULL AND channel NOT IN ('Direct Sales', 'Digital', 'Agency', 'Partner Referral')
+UNION ALL
+SELECT 'merchant_batches', batch_id, line_no, 'status', 'domain'
+FROM {_M} m WHERE status IS NOT NULL AND status NOT IN ('Active', 'Churned', 'Suspended')
+UNION ALL
+SELECT 'txn_batches', batch_id, line_no, 'transaction_type', 'domain'
+FROM {_T} t WHERE transaction_type IS NOT NULL AND transaction_type NOT IN ('payment', 'refund', 'chargeback')
+"""
+
+CHECK_POSITIVE_AMOUNT_SQL = f"""
+SELECT batch_id, line_no, 'amount' AS column_name, 'positive' AS rule FROM {_T} t
+WHERE amount IS NOT NULL AND amount <= 0
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+WITH k AS (
+  SELECT 'merchant_batches' AS table_name, batch_id, line_no, id FROM merchant_batches
+  WHERE NOT list_contains(omitted, 'id') AND id IS NOT NULL
+  UNION ALL
+  SELECT 'txn_batches', batch_id, line_no, id FROM txn_batches
+  WHERE NOT list_contains(omitted, 'id') AND id IS NOT NULL)
+SELECT DISTINCT k.table_name, k.batch_id, k.line_no, 'id' AS column_name, 'primary_key' AS rule FROM k
+WHERE EXISTS (SELECT 1 FROM k k2 WHERE k2.table_name = k.table_name AND k2.batch_id = k.batch_id
+                AND k2.id = k.id AND k2.line_no <> k.line_no)
+   OR (k.table_name = 'merchant_batches' AND EXISTS (SELECT 1 FROM merchants m WHERE m.id = k.id))
+   OR (k.table_name = 'txn_batches' AND EXISTS (SELECT 1 FROM txns t WHERE t.id = k.id))
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT batch_id, line_no, 'merchant_id' AS column_name, 'foreign_key' AS rule FROM txn_batches b
+WHERE merchant_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM merchants m WHERE m.id = b.merchant_id)
+"""
+
+INTEGRITY_SUMMARY_SQL = f"""
+WITH v AS (
+  SELECT 'merchant_batches' AS table_name, batch_id, line_no, split_part(e, ':', 1) AS column_name,
+         split_part(e, ':', 2) AS rule FROM (SELECT batch_id, line_no, unnest(errors) AS e FROM {_M} m)
+  UNION ALL
+  SELECT 'txn_batches', batch_id, line_no, split_part(e, ':', 1), split_part(e, ':', 2)
+  FROM (SELECT batch_id, line_no, unnest(errors) AS e FROM {_T} t)
+  UNION ALL SELECT * FROM ({CHECK_NOT_NULL_SQL})
+  UNION ALL SELECT * FROM ({CHECK_DOMAINS_SQL})
+  UNION ALL SELECT 'txn_batches', * FROM ({CHECK_POSITIVE_AMOUNT_SQL})
+  UNION ALL SELECT * FROM ({CHECK_PRIMARY_KEY_SQL})
+  UNION ALL SELECT 'txn_batches', * FROM ({CHECK_FOREIGN_KEY_SQL})),
+u AS (SELECT DISTINCT * FROM v)
+SELECT table_name, column_name, rule, CAST(count(*) AS BIGINT) AS violations,
+       CAST(count(DISTINCT batch_id) AS BIGINT) AS batches
+FROM u GROUP BY 1, 2, 3
+"""

@@ -54,3 +54,29 @@ def enforce_txn_constraints(txns: DataFrame, merchants: DataFrame, clean_path: s
         .unionByName(classified.where(F.col("rule").isNotNull()).select(F.col("rule").alias("outcome"), F.col("copies").alias("rows")))
     )
     return outcomes.groupBy("outcome").agg(F.sum("rows").cast("bigint").alias("rows")).where(F.col("rows") > 0)
+
+
+# Reference SQL (DuckDB, tables as views) for the outcome counts.
+
+ENFORCE_OUTCOMES_SQL = """
+WITH r AS (
+  SELECT id, merchant_id, transaction_date, amount, commission_rate, transaction_type, created_at,
+         CAST(count(*) AS BIGINT) AS copies
+  FROM txns GROUP BY ALL),
+v AS (SELECT id, count(*) AS versions FROM r WHERE id IS NOT NULL GROUP BY id),
+c AS (
+  SELECT r.*, CASE
+    WHEN r.id IS NULL OR merchant_id IS NULL OR transaction_date IS NULL OR amount IS NULL OR commission_rate IS NULL
+      THEN 'not_null'
+    WHEN transaction_type IS NOT NULL AND transaction_type NOT IN ('payment', 'refund', 'chargeback') THEN 'domain'
+    WHEN amount <= 0 THEN 'positive'
+    WHEN v.versions > 1 THEN 'primary_key'
+    WHEN NOT EXISTS (SELECT 1 FROM merchants m WHERE m.id = r.merchant_id) THEN 'foreign_key'
+  END AS rule
+  FROM r LEFT JOIN v ON v.id = r.id),
+o AS (
+  SELECT 'kept' AS outcome, 1 AS n FROM c WHERE rule IS NULL
+  UNION ALL SELECT 'duplicate', copies - 1 FROM c WHERE rule IS NULL
+  UNION ALL SELECT rule, copies FROM c WHERE rule IS NOT NULL)
+SELECT outcome, CAST(sum(n) AS BIGINT) AS rows FROM o GROUP BY 1 HAVING sum(n) > 0
+"""

@@ -11,6 +11,15 @@ from ..operators.skew import join_splitting_hot_keys
 from ..schema import TXNS_SCHEMA
 from .storage import replace_table, write_parquet
 
+DASHBOARD_REPORTS = [
+    "monthly_revenue",
+    "channel_performance",
+    "monthly_churn",
+    "top_merchants",
+    "revenue_leakage",
+    "net_revenue_scorecard",
+]
+
 TXN_COLUMNS = [f.name for f in TXNS_SCHEMA.fields]
 MONTH_COLUMN = "month"
 
@@ -108,3 +117,35 @@ def publish_dashboard(
         replace_table(df, path, fmt)
         counts.append((name, spark.read.format(fmt).option("header", "true").load(path).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+# Reference SQL (DuckDB, tables as views) for the reports these jobs return.
+
+CASCADE_DELETE_SQL = """
+SELECT r.merchant_id, EXISTS (SELECT 1 FROM merchants m WHERE m.id = r.merchant_id) AS existed,
+       CAST((SELECT count(*) FROM txns t WHERE t.merchant_id = r.merchant_id) AS BIGINT) AS txns_removed
+FROM (SELECT DISTINCT merchant_id FROM merchant_deletions) r
+"""
+
+LAYOUT_BY_MONTH_SQL = """
+SELECT strftime(timezone('UTC', transaction_date), '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS rows
+FROM txns GROUP BY 1
+"""
+
+
+def _dashboard_counts_sql() -> str:
+    sql = {
+        "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
+        "channel_performance": channels.CHANNEL_PERFORMANCE_SQL,
+        "monthly_churn": cohorts.MONTHLY_CHURN_SQL,
+        "top_merchants": merchant_reports.TOP_MERCHANTS_SQL,
+        "revenue_leakage": risk.REVENUE_LEAKAGE_SQL,
+        "net_revenue_scorecard": revenue.NET_REVENUE_SCORECARD_SQL,
+    }
+    parts = [
+        f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows FROM ({sql[name]})" for name in DASHBOARD_REPORTS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_DASHBOARD_SQL = _dashboard_counts_sql()

@@ -233,3 +233,86 @@ def conform_merchant_batch(defaulted: DataFrame, keep: tuple[str, ...] = ()) ->
         _errors(date_err, *length_errs).alias("errors"),
         *keep,
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the default load time 2026-05-01 00:00 UTC.
+
+APPLY_TXN_DEFAULTS_SQL = """
+SELECT batch_id, line_no, id, merchant_id,
+  CASE WHEN list_contains(omitted, 'transaction_date') THEN '2026-05-01 00:00:00+00' ELSE transaction_date END AS transaction_date,
+  amount,
+  CASE WHEN list_contains(omitted, 'commission_rate') THEN '0.020' ELSE commission_rate END AS commission_rate,
+  CASE WHEN list_contains(omitted, 'transaction_type') THEN 'payment' ELSE transaction_type END AS transaction_type,
+  CASE WHEN list_contains(omitted, 'created_at') THEN TIMESTAMPTZ '2026-05-01 00:00:00+00' END AS created_at
+FROM txn_batches
+"""
+
+APPLY_MERCHANT_DEFAULTS_SQL = """
+SELECT batch_id, line_no, id, name, business_type, signup_date, channel,
+  CASE WHEN list_contains(omitted, 'status') THEN 'Active' ELSE status END AS status,
+  CASE WHEN list_contains(omitted, 'country') THEN 'US' ELSE country END AS country,
+  CASE WHEN list_contains(omitted, 'created_at') THEN TIMESTAMPTZ '2026-05-01 00:00:00+00' END AS created_at
+FROM merchant_batches
+"""
+
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_SPACED = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}(:?[0-9]{2})?"
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+CONFORMED_TXN_LINES_SQL = f"""
+WITH d AS ({APPLY_TXN_DEFAULTS_SQL}),
+p AS (
+  SELECT batch_id, line_no, merchant_id, transaction_type,
+         transaction_date AS rd, amount AS ra, commission_rate AS rr,
+         trim(transaction_date) AS td, trim(amount) AS ta, trim(commission_rate) AS tr
+  FROM d),
+q AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(td, '{_SPACED}') OR regexp_full_match(td, '{_ISO}') THEN try_cast(td AS TIMESTAMPTZ) END AS ts,
+    coalesce(regexp_full_match(ta, '{_NUM}'), false) AS an,
+    coalesce(regexp_full_match(tr, '{_NUM}'), false) AS rn,
+    round(try_cast(ta AS DECIMAL(38,18)), 2) AS aw,
+    round(try_cast(tr AS DECIMAL(38,18)), 3) AS rw
+  FROM p),
+r AS (
+  SELECT *,
+    an AND (aw IS NULL OR abs(aw) >= 100000000) AS ao,
+    rn AND (rw IS NULL OR abs(rw) >= 10) AS ro
+  FROM q)
+SELECT batch_id, line_no, merchant_id, ts AS transaction_date,
+  CASE WHEN an AND NOT ao THEN CAST(aw AS DECIMAL(10,2)) END AS amount,
+  CASE WHEN rn AND NOT ro THEN CAST(rw AS DECIMAL(4,3)) END AS commission_rate,
+  transaction_type,
+  list_sort(list_filter([
+    CASE WHEN rd IS NOT NULL AND ts IS NULL THEN 'transaction_date:type' END,
+    CASE WHEN ra IS NULL THEN NULL WHEN NOT an THEN 'amount:type' WHEN ao THEN 'amount:overflow' END,
+    CASE WHEN rr IS NULL THEN NULL WHEN NOT rn THEN 'commission_rate:type' WHEN ro THEN 'commission_rate:overflow' END
+  ], lambda x: x IS NOT NULL)) AS errors
+FROM r
+"""
+
+CONFORM_TXN_BATCH_SQL = f"""
+SELECT batch_id, line_no, transaction_date, amount, commission_rate, transaction_type, errors
+FROM ({CONFORMED_TXN_LINES_SQL})
+"""
+
+CONFORM_MERCHANT_BATCH_SQL = f"""
+WITH d AS ({APPLY_MERCHANT_DEFAULTS_SQL}),
+p AS (
+  SELECT *, trim(signup_date) AS ts,
+    CASE WHEN regexp_full_match(trim(signup_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(trim(signup_date), '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(trim(signup_date), '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}')
+              THEN CAST(try_strptime(trim(signup_date), '%Y/%m/%d') AS DATE) END AS sd
+  FROM d)
+SELECT batch_id, line_no, name, business_type, sd AS signup_date, channel, status, country,
+  list_sort(list_filter([
+    CASE WHEN signup_date IS NOT NULL AND sd IS NULL THEN 'signup_date:type' END,
+    CASE WHEN length(name) > 255 THEN 'name:length' END,
+    CASE WHEN length(business_type) > 100 THEN 'business_type:length' END,
+    CASE WHEN length(channel) > 50 THEN 'channel:length' END,
+    CASE WHEN length(status) > 20 THEN 'status:length' END,
+    CASE WHEN length(country) > 2 THEN 'country:length' END
+  ], lambda x: x IS NOT NULL)) AS errors
+FROM p
+"""

@@ -196,3 +196,17 @@ def start_batch_loader(
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# Reference SQL (DuckDB, tables as views): the maintained per-merchant result once all rows are consumed.
+
+MERCHANT_ACTIVITY_SQL = """
+SELECT merchant_id, CAST(count(*) AS BIGINT) AS total_transactions,
+  CAST(count(*) FILTER (WHERE transaction_type = 'payment') AS BIGINT) AS payment_count,
+  CAST(count(*) FILTER (WHERE transaction_type = 'refund') AS BIGINT) AS refund_count,
+  CAST(count(*) FILTER (WHERE transaction_type = 'chargeback') AS BIGINT) AS chargeback_count,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'payment'), 0) AS DECIMAL(22,2)) AS total_revenue,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'refund'), 0) AS DECIMAL(22,2)) AS total_refunds,
+  max(transaction_date) AS last_activity_date
+FROM (SELECT DISTINCT * FROM txns) t GROUP BY merchant_id
+"""
