@@ -132,8 +132,9 @@ def _append_batches(
     if exists(spark, target_path):
         # Rows of a decided batch already in the target were committed by a
         # run that stopped before marking them.
-        present_ids = read_declared(spark, target_path, target_schema, verify=False).select("id")
-        committed = todo.join(present_ids, "id", "left_semi").select("batch_id").distinct()
+        stored_ids = read_declared(spark, target_path, target_schema, verify=False).select("id")
+        present = stored_ids.join(todo.select("id"), "id", "left_semi").distinct()
+        committed = todo.join(present, "id", "left_semi").select("batch_id").distinct()
         todo = todo.join(committed, "batch_id", "left_anti")
     write_parquet(todo.select(*[f.name for f in target_schema.fields]), target_path, mode="append")
     write_parquet(marks, appended_path, mode="append")

@@ -40,8 +40,12 @@ def cascade_delete(
     """
     requested = deletions.select("merchant_id").distinct().checkpoint()
     known = merchants.select(F.col("id").alias("merchant_id"), F.lit(True).alias("existed"))
+    # Counting per merchant first combines map-side, so a dominant merchant
+    # costs one row per task; only then are the requested ids picked out.
     removed_counts = (
-        txns.join(requested, "merchant_id", "left_semi").groupBy("merchant_id").agg(F.count(F.lit(1)).alias("txns_removed"))
+        txns.groupBy("merchant_id")
+        .agg(F.count(F.lit(1)).alias("txns_removed"))
+        .join(requested, "merchant_id", "left_semi")
     )
     report = (
         requested.join(known, "merchant_id", "left")
@@ -65,9 +69,10 @@ def cascade_delete(
 def layout_by_month(txns: DataFrame, path: str, files_per_month_hint: int | None = None) -> DataFrame:
     """Rewrites ``txns`` under ``path`` with one folder per UTC month of ``transaction_date``.
 
-    Rows are range-partitioned by transaction time, so each task writes one
-    contiguous stretch of time (a month is a few files, not one per task) and
-    rows inside a file are sorted by time for min/max skipping. Returns
+    Rows are range-partitioned by transaction time (ties split by id, so even a
+    single instant holding many rows spreads over tasks), so each task writes
+    one contiguous stretch of time: a month is a few files, not one per task,
+    and rows inside a file are sorted by time for min/max skipping. Returns
     ``month, rows`` counted from the written table.
     """
     spark = txns.sparkSession
@@ -75,7 +80,7 @@ def layout_by_month(txns: DataFrame, path: str, files_per_month_hint: int | None
     laid = (
         txns.select(*TXN_COLUMNS)
         .withColumn(MONTH_COLUMN, month_label("transaction_date"))
-        .repartitionByRange(parts, "transaction_date")
+        .repartitionByRange(parts, "transaction_date", "id")
         .sortWithinPartitions(MONTH_COLUMN, "transaction_date")
     )
     write_parquet(laid, path, mode="errorifexists", partition_by=[MONTH_COLUMN])
