@@ -183,6 +183,28 @@ def merchant_monthly_activity(txns: DataFrame) -> DataFrame:
 
 
 
+
+def merchant_payouts(merchants: DataFrame, txns: DataFrame) -> DataFrame:
+    """What is owed to each known merchant per UTC month.
+
+    Payout is payments minus refunds and chargebacks, minus the acquirer's net
+    commission (payment commission less the commission of refunds and
+    chargebacks), rounded once to cents. Built on the per-merchant monthly
+    activity, so the merchants table only filters one row per merchant-month.
+    """
+    activity = merchant_monthly_activity(txns)
+    known = activity.join(merchants.select(F.col("id").alias("merchant_id")), "merchant_id", "left_semi")
+    gross = F.col("payment_volume") - F.col("refund_volume") - F.col("chargeback_volume")
+    return known.select(
+        "merchant_id",
+        "month",
+        "payment_volume",
+        "refund_volume",
+        "chargeback_volume",
+        "net_commission",
+        round_half_up(gross - F.col("net_commission"), 2, precision=22).alias("payout"),
+    )
+
 # Reference SQL (DuckDB, tables as views) stating what each report returns.
 
 _DISTINCT_TXNS = "(SELECT DISTINCT * FROM txns)"
@@ -282,3 +304,10 @@ SELECT merchant_id, {_MONTH} AS month, CAST(count(*) AS BIGINT) AS transactions,
        AS DECIMAL(24,5)) AS net_commission
 FROM {_DISTINCT_TXNS} t GROUP BY 1, 2
 """
+
+MERCHANT_PAYOUTS_SQL = f"""
+SELECT a.merchant_id, a.month, a.payment_volume, a.refund_volume, a.chargeback_volume, a.net_commission,
+       CAST(round(a.payment_volume - a.refund_volume - a.chargeback_volume - a.net_commission, 2) AS DECIMAL(22,2))
+         AS payout
+FROM ({MERCHANT_MONTHLY_ACTIVITY_SQL}) a WHERE a.merchant_id IN (SELECT id FROM merchants)
+"""

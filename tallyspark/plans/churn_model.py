@@ -18,7 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.summary import merchant_txn_summary
+from ..operators.dedupe import distinct_txns
+from ..operators.summary import SUMMARY_COLUMNS, txn_measures
 from ..schema import CHURNED
 
 FOLDS = 5
@@ -41,29 +42,21 @@ def merchant_features(merchants: DataFrame, txns: DataFrame) -> DataFrame:
     """One row per merchant with activity features, ``label`` and ``fold``.
 
     Recency is measured against the latest transaction in the table, so the
-    features do not depend on the day the job runs.
+    features do not depend on the day the job runs. All transaction features
+    come from one aggregate over the de-duplicated rows; the set of active
+    months per merchant is bounded by the calendar span of the data.
     """
-    summary = merchant_txn_summary(txns)
-    months = (
-        txns.select("merchant_id", F.trunc(F.to_date("transaction_date"), "month").alias("m"))
-        .distinct()
-        .groupBy("merchant_id")
-        .agg(F.count(F.lit(1)).alias("active_months"))
-    )
     latest = txns.agg(F.max("transaction_date")).scalar()
-    recent = (
-        txns.where(F.col("transaction_date") >= latest - F.expr("INTERVAL 90 DAYS"))
-        .groupBy("merchant_id")
-        .agg(F.count(F.lit(1)).alias("recent_90"))
+    rows = distinct_txns(txns.select("id", *SUMMARY_COLUMNS))
+    recent = F.col("transaction_date") >= latest - F.expr("INTERVAL 90 DAYS")
+    per_merchant = rows.groupBy("merchant_id").agg(
+        *txn_measures(),
+        F.min("transaction_date").alias("first_t"),
+        F.size(F.collect_set(F.trunc(F.to_date("transaction_date"), "month"))).alias("active_months"),
+        F.count(F.when(recent, F.lit(1))).alias("recent_90"),
     )
-    first = txns.groupBy("merchant_id").agg(F.min("transaction_date").alias("first_t"))
     m = merchants.select(F.col("id").alias("merchant_id"), "channel", "business_type", "signup_date", "status")
-    joined = (
-        m.join(summary, "merchant_id", "left")
-        .join(months, "merchant_id", "left")
-        .join(recent, "merchant_id", "left")
-        .join(first, "merchant_id", "left")
-    )
+    joined = m.join(per_merchant, "merchant_id", "left").withColumn("_latest", F.to_date(latest))
     n = F.coalesce("total_transactions", F.lit(0)).cast("double")
     return joined.select(
         "merchant_id",
@@ -73,11 +66,11 @@ def merchant_features(merchants: DataFrame, txns: DataFrame) -> DataFrame:
         F.log1p(F.coalesce("payment_count", F.lit(0)).cast("double")).alias("log_payments"),
         F.when(n > 0, F.col("refund_count") / n).otherwise(F.lit(0.0)).alias("refund_share"),
         F.coalesce("chargeback_count", F.lit(0)).cast("double").alias("chargebacks"),
-        F.coalesce(F.datediff(F.to_date(latest), F.to_date("last_activity")), F.datediff(F.to_date(latest), "signup_date"))
+        F.coalesce(F.datediff("_latest", F.to_date("last_activity")), F.datediff("_latest", "signup_date"))
         .cast("double")
         .alias("days_since_last"),
         F.coalesce(F.datediff(F.to_date("last_activity"), F.to_date("first_t")), F.lit(0)).cast("double").alias("active_span_days"),
-        F.datediff(F.to_date(latest), "signup_date").cast("double").alias("tenure_days"),
+        F.datediff("_latest", "signup_date").cast("double").alias("tenure_days"),
         F.coalesce(F.datediff(F.to_date("first_t"), "signup_date"), F.lit(0)).cast("double").alias("days_to_first"),
         F.coalesce("active_months", F.lit(0)).cast("double").alias("active_months"),
         F.coalesce("recent_90", F.lit(0)).cast("double").alias("recent_90"),

@@ -47,6 +47,11 @@ def merchant_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame
     return revenue.merchant_monthly_activity(Tables(spark, tables_dir).txns)
 
 
+def merchant_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return revenue.merchant_payouts(t.merchants, t.txns)
+
+
 def channel_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channels.channel_status_counts(Tables(spark, tables_dir).merchants)
 

@@ -17,6 +17,7 @@ CASES = [
     ("daily_volume", revenue.DAILY_VOLUME_SQL, False),
     ("monthly_refund_chargeback_rates", revenue.MONTHLY_REFUND_CHARGEBACK_RATES_SQL, False),
     ("merchant_monthly_activity", revenue.MERCHANT_MONTHLY_ACTIVITY_SQL, False),
+    ("merchant_payouts", revenue.MERCHANT_PAYOUTS_SQL, False),
     ("channel_status_counts", channels.CHANNEL_STATUS_COUNTS_SQL, False),
     ("channel_payment_totals", channels.CHANNEL_PAYMENT_TOTALS_SQL, False),
     ("channel_signup_velocity", channels.CHANNEL_SIGNUP_VELOCITY_SQL, False),
