@@ -62,6 +62,27 @@ def monthly_type_pivot(totals: DataFrame) -> DataFrame:
     )
 
 
+def monthly_pivot(txns: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """The same six columns as ``monthly_type_pivot``, aggregated straight from the rows.
+
+    One aggregation instead of two: the reports that need only the pivot skip
+    the month-and-type step and its shuffle.
+    """
+    def pick(kind: str, value, dtype: DecimalType):
+        return F.coalesce(F.sum(F.when(is_type(kind), value)), F.lit(0)).cast(dtype)
+
+    vol, com = DecimalType(22, 2), DecimalType(24, 5)
+    amount = F.col("amount")
+    return _since(txns, since).groupBy(month_start("transaction_date").alias("month")).agg(
+        pick(PAYMENT, amount, vol).alias("gross_volume"),
+        pick(REFUND, amount, vol).alias("refund_volume"),
+        pick(CHARGEBACK, amount, vol).alias("chargeback_volume"),
+        pick(PAYMENT, commission(), com).alias("gross_commission"),
+        pick(REFUND, commission(), com).alias("lost_commission_refunds"),
+        pick(CHARGEBACK, commission(), com).alias("lost_commission_chargebacks"),
+    )
+
+
 def monthly_revenue_from_pivot(pivot: DataFrame) -> DataFrame:
     net = F.col("gross_volume") - F.col("refund_volume") - F.col("chargeback_volume")
     net_commission = (
@@ -85,7 +106,7 @@ def monthly_revenue(txns: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     Net revenue subtracts refunds and chargebacks; every figure is rounded once
     from exact sums. Oldest month first.
     """
-    return monthly_revenue_from_pivot(monthly_type_pivot(monthly_type_totals(txns, since)))
+    return monthly_revenue_from_pivot(monthly_pivot(txns, since))
 
 
 def net_revenue_scorecard(txns: DataFrame) -> DataFrame:
@@ -105,7 +126,7 @@ def monthly_revenue_growth(txns: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     Months without rows count as 0. The month series is built from the data's
     last month inside the plan, so nothing is collected.
     """
-    pivot = monthly_type_pivot(monthly_type_totals(txns, since))
+    pivot = monthly_pivot(txns, since)
     net = (F.col("gross_volume") - F.col("refund_volume") - F.col("chargeback_volume")).cast(DecimalType(22, 2))
     monthly = pivot.select("month", net.alias("net"))
     first = month_start(ts_literal(since if since is not None else "1970-01-01"))
