@@ -22,16 +22,17 @@ TXN_COLUMNS = [f.name for f in TXNS_SCHEMA.fields]
 def duplicate_txns(txns: DataFrame) -> DataFrame:
     """Transaction ids stored in two or more rows, with whether all copies are equal.
 
-    Copies are compared through the smallest and largest whole row of each id
-    (NULLs compare equal), which Spark aggregates map-side, so an id with very
-    many copies does not gather in one task.
+    Rows are first counted per whole row (NULLs equal), then per id: the copies
+    are identical exactly when the id has one distinct row. Both steps are
+    buffer-free hash aggregates combined map-side, so an id with very many
+    copies does not gather in one task.
     """
-    row = F.struct(*[F.col(c) for c in TXN_COLUMNS])
+    versions = txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        txns.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        versions.groupBy("id")
+        .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("_versions"))
         .where(F.col("copies") > 1)
-        .select("id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .select("id", "copies", (F.col("_versions") == 1).alias("identical"))
     )
 
 
