@@ -21,80 +21,16 @@ from ..sources.batches import (
 VIOLATION_COLUMNS = ["table_name", "batch_id", "line_no", "column_name", "rule"]
 
 
-def _violations(lines: DataFrame, table: str, checks: dict[str, object], rule: str) -> DataFrame:
-    """Unpivots boolean per-column checks into violation rows."""
-    items = [F.struct(F.lit(c).alias("column_name"), cond.alias("bad")) for c, cond in checks.items()]
-    return (
-        lines.select("batch_id", "line_no", F.explode(F.array(*items)).alias("_v"))
-        .where("_v.bad")
-        .select(
-            F.lit(table).alias("table_name"),
-            "batch_id",
-            "line_no",
-            F.col("_v.column_name").alias("column_name"),
-            F.lit(rule).alias("rule"),
-        )
-    )
-
-
 def _conform_failed(column: str):
     return F.exists(F.col("errors"), lambda e: F.startswith(e, F.lit(f"{column}:")))
 
 
-def check_not_null(merchant_lines: DataFrame, txn_lines: DataFrame) -> DataFrame:
-    """Required values that are NULL after defaults, key assignment and conforming.
-
-    Both inputs carry the conformed columns and ``errors``; a value that is NULL
-    only because conforming failed is reported by the conform step instead.
-    """
-    m = _violations(
-        merchant_lines,
-        MERCHANT_BATCHES,
-        {c: F.col(c).isNull() & ~_conform_failed(c) for c in MERCHANT_REQUIRED},
-        "not_null",
-    )
-    t = _violations(
-        txn_lines,
-        TXN_BATCHES,
-        {c: F.col(c).isNull() & ~_conform_failed(c) for c in TXN_REQUIRED},
-        "not_null",
-    )
-    return m.unionByName(t)
-
-
-def check_domains(merchant_lines: DataFrame, txn_lines: DataFrame) -> DataFrame:
-    """Channel, status and transaction type outside their allowed values (exact text; NULL passes)."""
-    m = _violations(
-        merchant_lines,
-        MERCHANT_BATCHES,
-        {
-            "channel": F.col("channel").isNotNull() & ~F.col("channel").isin(CHANNELS),
-            "status": F.col("status").isNotNull() & ~F.col("status").isin(STATUSES),
-        },
-        "domain",
-    )
-    t = _violations(
-        txn_lines,
-        TXN_BATCHES,
-        {"transaction_type": F.col("transaction_type").isNotNull() & ~F.col("transaction_type").isin(TXN_TYPES)},
-        "domain",
-    )
-    return m.unionByName(t)
-
-
-def check_positive_amount(txn_lines: DataFrame) -> DataFrame:
-    """Conformed amounts at or below 0.00 (NULL amounts are not reported here)."""
-    return _violations(
-        txn_lines, TXN_BATCHES, {"amount": F.col("amount").isNotNull() & (F.col("amount") <= 0)}, "positive"
-    )
-
-
 def check_primary_key(keyed_lines: DataFrame, stored_ids: dict[str, DataFrame]) -> DataFrame:
     """Lines whose key repeats within their batch, or already exists in the stored table.
 
-    ``keyed_lines`` is the output of key assignment (both tables);
-    ``stored_ids`` maps each batch table name to the stored table's ids.
-    Every line of a repeated key is reported.
+    ``keyed_lines`` holds ``table_name, batch_id, line_no, id`` for both batch
+    tables; ``stored_ids`` maps each batch table name to the stored table's
+    ids. Every line of a repeated key is reported.
     """
     keyed = keyed_lines.where(F.col("id").isNotNull())
     repeated = (
@@ -188,17 +124,6 @@ def line_violations(merchant_conformed: DataFrame, txn_conformed: DataFrame) ->
     return m.unionByName(t)
 
 
-def conform_violations(conformed: DataFrame, table: str) -> DataFrame:
-    """The ``errors`` items of conformed lines as violation rows."""
-    return conformed.select("batch_id", "line_no", F.explode("errors").alias("_e")).select(
-        F.lit(table).alias("table_name"),
-        "batch_id",
-        "line_no",
-        F.split("_e", ":").getItem(0).alias("column_name"),
-        F.split("_e", ":").getItem(1).alias("rule"),
-    )
-
-
 def integrity_summary(violations: DataFrame) -> DataFrame:
     """Violating lines and batches per table, column and rule."""
     return violations.groupBy("table_name", "column_name", "rule").agg(
