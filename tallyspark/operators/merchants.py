@@ -24,10 +24,14 @@ def _merchant_attrs(merchants: DataFrame, *cols: str) -> DataFrame:
     return merchants.select(F.col("id").alias("merchant_id"), *cols)
 
 
-def merchant_payment_profile(merchants: DataFrame, txns: DataFrame) -> DataFrame:
+def merchant_payment_profile(merchants: DataFrame, txns: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Payment count, volume, exact commission, mean payment and first and last payment
-    time of every Active merchant with at least one payment."""
-    per_merchant = merchant_txn_summary(txns, payments_only=True).where(F.col("payment_count") > 0)
+    time of every Active merchant with at least one payment.
+
+    ``summary`` may pass a precomputed per-merchant summary."""
+    if summary is None:
+        summary = merchant_txn_summary(txns, payments_only=True)
+    per_merchant = summary.where(F.col("payment_count") > 0)
     active = _merchant_attrs(merchants, "name", "channel", "business_type", "signup_date", "status").where(
         F.col("status") == ACTIVE
     )
@@ -70,7 +74,9 @@ def _days_since(as_of, ts_col: str):
     return F.datediff(F.lit(as_date(as_of)), utc_date(ts_col)).cast(IntegerType())
 
 
-def top_merchants(merchants: DataFrame, txns: DataFrame, k: int = 20, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_merchants(
+    merchants: DataFrame, txns: DataFrame, k: int = 20, as_of=DEFAULT_AS_OF, summary: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` Active merchants with the largest payment volume (ties by id), with their
     cumulative share of all Active payment volume and days since their last payment.
 
@@ -80,7 +86,7 @@ def top_merchants(merchants: DataFrame, txns: DataFrame, k: int = 20, as_of=DEFA
     aggregate. The population (one row per merchant) is checkpointed once, so
     these passes read it instead of each recomputing it from the transactions.
     """
-    pop = merchant_payment_profile(merchants, txns).checkpoint()
+    pop = merchant_payment_profile(merchants, txns, summary).checkpoint()
     top = pop.orderBy(F.desc("total_volume"), F.asc("merchant_id")).limit(k)
     by_volume = (
         pop.groupBy("total_volume")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ..functions.dates import month_label, month_start, ts_literal, utc_date
+from ..functions.dates import as_timestamp, month_label, month_start, ts_literal, utc_date
 from ..functions.exact import ratio, round_half_up
 from ..functions.sqltext import exact_ratio_sql
 from ..schema import CHARGEBACK, PAYMENT, REFUND
@@ -83,6 +83,39 @@ def monthly_pivot(txns: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     )
 
 
+def monthly_pivot_from_facts(facts: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+    """``monthly_pivot`` rolled up from ``merchant_month_facts``; ``since`` must start a month."""
+    if since is not None:
+        start = as_timestamp(since)
+        if (start.day, start.hour, start.minute, start.second, start.microsecond) != (1, 0, 0, 0, 0):
+            raise ValueError("monthly facts can only start at the first instant of a month")
+        facts = facts.where(F.col("month") >= F.lit(start.date()))
+
+    def pick(kind: str, col: str, dtype: DecimalType):
+        return F.coalesce(F.sum(F.when(is_type(kind), F.col(col))), F.lit(0)).cast(dtype)
+
+    vol, com = DecimalType(22, 2), DecimalType(24, 5)
+    pivot = facts.groupBy("month").agg(
+        pick(PAYMENT, "amount", vol).alias("gross_volume"),
+        pick(REFUND, "amount", vol).alias("refund_volume"),
+        pick(CHARGEBACK, "amount", vol).alias("chargeback_volume"),
+        pick(PAYMENT, "commission", com).alias("gross_commission"),
+        pick(REFUND, "commission", com).alias("lost_commission_refunds"),
+        pick(CHARGEBACK, "commission", com).alias("lost_commission_chargebacks"),
+    )
+    return pivot
+
+
+def net_revenue_from_facts(facts: DataFrame) -> DataFrame:
+    """``net_revenue_scorecard`` rolled up from ``merchant_month_facts``."""
+    signed = (
+        F.when(is_type(PAYMENT), F.col("amount"))
+        .when(is_type(REFUND), -F.col("amount"))
+        .otherwise(F.lit(0))
+    )
+    return facts.agg(F.sum(signed).cast(DecimalType(22, 2)).alias("net_revenue"))
+
+
 def monthly_revenue_from_pivot(pivot: DataFrame) -> DataFrame:
     net = F.col("gross_volume") - F.col("refund_volume") - F.col("chargeback_volume")
     net_commission = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ..schema import CHARGEBACK, PAYMENT, REFUND
 from .dedupe import distinct_txns
@@ -65,3 +66,54 @@ def merchant_txn_summary(txns: DataFrame, payments_only: bool = False) -> DataFr
     if payments_only:
         rows = rows.where(is_type(PAYMENT))
     return distinct_txns(rows).groupBy("merchant_id").agg(*txn_measures())
+
+
+AMOUNT_SUM = DecimalType(20, 2)
+COMMISSION_SUM = DecimalType(25, 5)
+
+
+def merchant_month_facts(txns: DataFrame) -> DataFrame:
+    """One row per (merchant_id, UTC month, transaction_type), each transaction id counted once.
+
+    Holds the row count, exact amount and commission sums and the first and
+    last transaction time. Every merchant and month report can be derived from
+    it exactly, so a job that needs several of them reads and de-duplicates the
+    transactions once and then works on this much smaller table.
+    """
+    rows = distinct_txns(txns.select("id", *SUMMARY_COLUMNS))
+    return rows.groupBy(
+        "merchant_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"), "transaction_type"
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").cast(AMOUNT_SUM).alias("amount"),
+        F.sum(commission()).cast(COMMISSION_SUM).alias("commission"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+    )
+
+
+def summary_from_facts(facts: DataFrame) -> DataFrame:
+    """The columns of ``merchant_txn_summary``, rolled up from ``merchant_month_facts``."""
+    pay, ref, chb = is_type(PAYMENT), is_type(REFUND), is_type(CHARGEBACK)
+
+    def rows_if(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0)).cast("bigint")
+
+    def sum_of(cond: Column, col: str, dtype: DecimalType) -> Column:
+        return F.sum(F.when(cond, F.col(col))).cast(dtype)
+
+    return facts.groupBy("merchant_id").agg(
+        F.sum("rows").cast("bigint").alias("total_transactions"),
+        rows_if(pay).alias("payment_count"),
+        rows_if(ref).alias("refund_count"),
+        rows_if(chb).alias("chargeback_count"),
+        sum_of(pay, "amount", AMOUNT_SUM).alias("payment_volume"),
+        sum_of(ref, "amount", AMOUNT_SUM).alias("refund_volume"),
+        sum_of(chb, "amount", AMOUNT_SUM).alias("chargeback_volume"),
+        sum_of(pay, "commission", COMMISSION_SUM).alias("payment_commission"),
+        sum_of(ref, "commission", COMMISSION_SUM).alias("refund_commission"),
+        sum_of(chb, "commission", COMMISSION_SUM).alias("chargeback_commission"),
+        F.min(F.when(pay, F.col("first_date"))).alias("first_payment"),
+        F.max(F.when(pay, F.col("last_date"))).alias("last_payment"),
+        F.max("last_date").alias("last_activity"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_label
 from ..operators import channels, cohorts, merchants as merchant_reports, revenue, risk
 from ..operators.skew import join_splitting_hot_keys
+from ..operators.summary import merchant_month_facts, summary_from_facts
 from ..schema import TXNS_SCHEMA
 from .storage import replace_table, write_parquet
 
@@ -94,14 +95,20 @@ def read_month_layout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dashboard_reports(spark: SparkSession, merchants: DataFrame, txns: DataFrame) -> dict[str, DataFrame]:
-    """The six dashboard reports with their default parameters."""
+    """The six dashboard reports with their default parameters, from one pass over ``txns``.
+
+    The transactions are de-duplicated and rolled up once to merchant × month ×
+    type facts (checkpointed); every report is derived from those facts.
+    """
+    facts = merchant_month_facts(txns).checkpoint()
+    summary = summary_from_facts(facts)
     return {
-        "monthly_revenue": revenue.monthly_revenue(txns),
-        "channel_performance": channels.channel_performance(merchants, txns),
+        "monthly_revenue": revenue.monthly_revenue_from_pivot(revenue.monthly_pivot_from_facts(facts)),
+        "channel_performance": channels.channel_performance(merchants, txns, summary),
         "monthly_churn": cohorts.monthly_churn(spark, merchants),
-        "top_merchants": merchant_reports.top_merchants(merchants, txns),
-        "revenue_leakage": risk.revenue_leakage(merchants, txns),
-        "net_revenue_scorecard": revenue.net_revenue_scorecard(txns),
+        "top_merchants": merchant_reports.top_merchants(merchants, txns, summary=summary),
+        "revenue_leakage": risk.revenue_leakage(merchants, txns, summary=summary),
+        "net_revenue_scorecard": revenue.net_revenue_from_facts(facts),
     }
 
 
@@ -110,14 +117,13 @@ def publish_dashboard(
 ) -> DataFrame:
     """Computes the six reports and publishes each as its own folder under ``target_dir``.
 
-    The de-duplicated transactions are checkpointed once and shared by all six
-    reports. Each report replaces its previous publication only after it has
-    been written in full, so a failing report leaves the last good one readable.
-    Returns ``report, rows``.
+    The transactions are read and de-duplicated once for all six reports. Each
+    report replaces its previous publication only after it has been written in
+    full, so a failing report leaves the last good one readable. Returns
+    ``report, rows``.
     """
-    shared = txns.distinct().checkpoint()
     counts = []
-    for name, df in dashboard_reports(spark, merchants, shared).items():
+    for name, df in dashboard_reports(spark, merchants, txns).items():
         path = f"{target_dir.rstrip('/')}/{name}"
         replace_table(df, path, fmt)
         counts.append((name, spark.read.format(fmt).option("header", "true").load(path).count()))

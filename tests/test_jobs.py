@@ -143,3 +143,13 @@ def test_publish_replaces_previous_publication(spark, scratch, sf001):
     assert first == second and len(first) == 6
     assert spark.read.parquet(f"{scratch}/monthly_revenue").count() == first["monthly_revenue"]
     assert first["net_revenue_scorecard"] == 1
+
+
+def test_dashboard_reports_from_facts_equal_the_reports(spark, sf01):
+    from tallyspark.plans import reports
+
+    t = Tables(spark, sf01)
+    built = maintenance.dashboard_reports(spark, t.merchants, t.txns)
+    for name, df in built.items():
+        direct = getattr(reports, name)(spark, sf01)
+        assert df.collect() == direct.collect(), name
