@@ -43,10 +43,11 @@ def classify_txns(txns: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def enforce_txn_constraints(txns: DataFrame, merchants: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Writes the clean table (one row per id) and the quarantine (distinct rows with their
-    rule and copy count); returns ``outcome, rows`` counting every stored row once."""
+    rule and copy count) to new locations; returns ``outcome, rows`` counting every
+    stored row once. The input table is left as it is."""
     classified = classify_txns(txns, merchants).checkpoint()
-    write_parquet(classified.where(F.col("rule").isNull()).select(*TXN_COLUMNS), clean_path, mode="overwrite")
-    write_parquet(classified.where(F.col("rule").isNotNull()), quarantine_path, mode="overwrite")
+    write_parquet(classified.where(F.col("rule").isNull()).select(*TXN_COLUMNS), clean_path)
+    write_parquet(classified.where(F.col("rule").isNotNull()), quarantine_path)
     kept = classified.where(F.col("rule").isNull())
     outcomes = (
         kept.select(F.lit(KEPT).alias("outcome"), F.lit(1).cast("bigint").alias("rows"))

@@ -72,16 +72,29 @@ def _start_complete(df: DataFrame, checkpoint_dir: str, publish, trigger_once: b
     return writer.start()
 
 
+def _append_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+    write_parquet(df.withColumn("epoch", F.lit(epoch_id).cast("bigint")), path, mode="append")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The result published by the latest increment (a replayed increment's copy counts once)."""
+    published = spark.read.parquet(path)
+    latest = published.agg(F.max("epoch")).scalar()
+    return published.where(F.col("epoch") == latest).drop("epoch").distinct()
+
+
 def start_monthly_type_totals(
     txns: DataFrame, checkpoint_dir: str, output_path: str, since=revenue.DEFAULT_SINCE, trigger_once: bool = False
 ) -> StreamingQuery:
-    """Keeps ``output_path`` equal to the month-and-type totals of everything consumed so far.
+    """Publishes the month-and-type totals of everything consumed so far after each increment.
 
-    The totals are a few rows per month, so each increment rewrites them whole.
+    The totals are a few rows per month, so each increment appends them whole,
+    tagged with the increment; ``read_latest`` returns the current totals.
+    Nothing earlier is rewritten, so a reader never sees a half-written result.
     """
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_parquet(batch, output_path, mode="overwrite")
+        _append_epoch(batch, output_path, epoch_id)
 
     return _start_complete(monthly_type_totals_stream(txns, since), checkpoint_dir, publish, trigger_once)
 
@@ -92,12 +105,13 @@ def start_monthly_revenue(
     """Republishes the monthly revenue report from the running month-and-type totals after each increment.
 
     Running totals stay exact and unrounded in the streaming state; each
-    published report rounds them once.
+    published report rounds them once. Reports are appended per increment;
+    ``read_latest`` returns the current one.
     """
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         report = revenue.monthly_revenue_from_pivot(revenue.monthly_type_pivot(batch))
-        write_parquet(report, output_path, mode="overwrite")
+        _append_epoch(report, output_path, epoch_id)
 
     return _start_complete(monthly_type_totals_stream(txns, since), checkpoint_dir, publish, trigger_once)
 
@@ -142,7 +156,7 @@ def start_merchant_activity(
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_parquet(batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")), updates_path, mode="append")
+        _append_epoch(batch, updates_path, epoch_id)
 
     writer = (
         state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)

@@ -32,7 +32,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, scratch, sf01):
     q = txn_stream.start_monthly_type_totals(txn_stream.txn_stream(spark, f"{landing}/*", 1), ckpt, out)
     q.processAllAvailable()
     q.stop()
-    assert_same_rows(spark.read.parquet(out), duck(sf01), revenue.MONTHLY_TYPE_TOTALS_SQL)
+    assert_same_rows(txn_stream.read_latest(spark, out), duck(sf01), revenue.MONTHLY_TYPE_TOTALS_SQL)
 
 
 def test_stream_merchant_activity_matches_batch(spark, scratch, sf01):
