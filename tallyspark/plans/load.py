@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..schema import MERCHANTS_SCHEMA, TXNS_SCHEMA
 from ..sources.batches import MERCHANT_BATCHES, TXN_BATCHES
@@ -117,21 +118,21 @@ def decide(lines: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFram
 
 def _append_batches(
     spark: SparkSession,
-    rows: DataFrame,
+    staged: DataFrame,
     summary: DataFrame,
     target_path: str,
     target_schema,
     ledger_dir: str,
 ) -> None:
-    """Appends the rows of accepted batches not yet marked appended, then marks them."""
+    """Appends the staged rows of accepted batches not yet marked appended, then marks them."""
     appended_path = f"{ledger_dir}/appended"
     appended = read_or_empty(spark, appended_path, "batch_id bigint")
     pending = summary.where("accepted").select("batch_id").join(appended, "batch_id", "left_anti")
     marks = pending.checkpoint()
-    todo = rows.join(marks, "batch_id", "left_semi")
+    todo = staged.join(marks, "batch_id", "left_semi")
     if exists(spark, target_path):
-        # Rows of a decided batch already in the target were committed by a
-        # run that stopped before marking them.
+        # Staged rows already in the target were committed by a run that
+        # stopped before marking them; their keys are the staged keys.
         stored_ids = read_declared(spark, target_path, target_schema, verify=False).select("id")
         present = stored_ids.join(todo.select("id"), "id", "left_semi").distinct()
         committed = todo.join(present, "id", "left_semi").select("batch_id").distinct()
@@ -149,8 +150,12 @@ def load_batches(
 ) -> DataFrame:
     """Validates and loads one batch table; returns ``batch_id, lines, violations, accepted``.
 
-    ``table`` is ``txn_batches`` or ``merchant_batches``. Decisions and the
-    violations of rejected batches are kept under ``ledger_dir``.
+    ``table`` is ``txn_batches`` or ``merchant_batches``. Under ``ledger_dir``
+    the load keeps, in this order, the violations of rejected batches, the
+    typed rows of accepted batches with their new keys (``staged``), the
+    per-batch decisions, and the batches already appended. A rerun decides only
+    batches without a decision and appends only staged rows, so keys never
+    change between a stop and its restart.
     """
     if table == TXN_BATCHES:
         lines = validation.txn_lines
@@ -160,8 +165,10 @@ def load_batches(
         schema = MERCHANTS_SCHEMA
     else:
         raise ValueError(f"unknown batch table {table}")
+    columns = [f.name for f in schema.fields]
     decisions_path = f"{ledger_dir}/decisions"
     violations_path = f"{ledger_dir}/violations"
+    staged_path = f"{ledger_dir}/staged"
     batch_ids = lines.select("batch_id").distinct()
     known = read_or_empty(spark, decisions_path, "batch_id bigint, lines bigint, violations bigint, accepted boolean")
     new_lines = lines.join(known.select("batch_id"), "batch_id", "left_anti")
@@ -178,6 +185,10 @@ def load_batches(
             violations_path,
             mode="append",
         )
+        accepted = summary.where("accepted").select("batch_id")
+        write_parquet(
+            new_lines.join(accepted, "batch_id", "left_semi").select("batch_id", *columns), staged_path, mode="append"
+        )
         write_parquet(summary, decisions_path, mode="append")
     decisions = spark.read.parquet(decisions_path)
     # One decision per batch even if a stop fell between two ledger writes.
@@ -185,5 +196,10 @@ def load_batches(
         "_n", F.row_number().over(Window.partitionBy("batch_id").orderBy("violations"))
     ).where("_n = 1").drop("_n")
     mine = decisions.join(batch_ids, "batch_id", "left_semi")
-    _append_batches(spark, lines, mine, target_path, schema, ledger_dir)
+    staged = read_or_empty(spark, staged_path, _staged_schema(schema))
+    _append_batches(spark, staged.distinct(), mine, target_path, schema, ledger_dir)
     return mine.select(*SUMMARY_COLUMNS)
+
+
+def _staged_schema(schema: StructType) -> StructType:
+    return StructType([StructField("batch_id", LongType())] + list(schema.fields))

@@ -153,3 +153,25 @@ def test_dashboard_reports_from_facts_equal_the_reports(spark, sf01):
     for name, df in built.items():
         direct = getattr(reports, name)(spark, sf01)
         assert df.collect() == direct.collect(), name
+
+
+def test_load_recovers_from_a_stop_after_the_data_commit(spark, scratch):
+    merchants, txns_path = _stored(spark, scratch, [txn(M1, "5.00", tid="old")])
+    lines = [txn_line(1, 1), txn_line(1, 2), txn_line(2, 1, amount="n/a")]
+    tb = spark.createDataFrame(lines, TXN_BATCHES_SCHEMA)
+    mb = spark.createDataFrame([], MERCHANT_BATCHES_SCHEMA)
+
+    def run(ledger):
+        stored = read_declared(spark, txns_path, TXNS_SCHEMA)
+        v = BatchValidation(mb, tb, merchants, stored)
+        return sorted(tuple(r) for r in load_batches(spark, "txn_batches", v, txns_path, ledger).collect())
+
+    first = run(f"{scratch}/ledger")
+    assert read_declared(spark, txns_path, TXNS_SCHEMA).count() == 3
+    # A ledger holding the decisions but not the "appended" marks is what a
+    # stop between the data commit and the mark leaves behind.
+    for part in ["decisions", "staged", "violations"]:
+        write_parquet(spark.read.parquet(f"{scratch}/ledger/{part}"), f"{scratch}/stopped/{part}")
+    assert run(f"{scratch}/stopped") == first
+    assert read_declared(spark, txns_path, TXNS_SCHEMA).count() == 3
+    assert spark.read.parquet(f"{scratch}/stopped/appended").collect()[0].batch_id == 1
