@@ -56,6 +56,3 @@ def exceeds(numerator: Column | str, denominator: Column | str, threshold: float
     t = F.lit(Decimal(str(threshold)))
     return (d > 0) & (n > t * d)
 
-
-def zero_if_null(c: Column | str) -> Column:
-    return F.coalesce(_col(c), F.lit(0))

@@ -18,9 +18,6 @@ from ..sources.batches import (
     TXN_BATCHES,
 )
 
-VIOLATION_COLUMNS = ["table_name", "batch_id", "line_no", "column_name", "rule"]
-
-
 def _conform_failed(column: str):
     return F.exists(F.col("errors"), lambda e: F.startswith(e, F.lit(f"{column}:")))
 

@@ -15,7 +15,6 @@ import pytest
 from builders import frames, merchant, txn
 from tallyspark.plans.validate import BatchValidation
 from tallyspark.schema import MERCHANT_BATCHES_SCHEMA, TXN_BATCHES_SCHEMA
-from tallyspark.sources import batches as b
 
 M1 = "11111111-1111-4111-8111-111111111111"
 T_OMIT = ["id", "created_at"]
