@@ -70,7 +70,7 @@ WHERE NOT EXISTS (SELECT 1 FROM merchants m WHERE m.id = t.merchant_id)
 """
 
 TXNS_BEFORE_SIGNUP_SQL = """
-SELECT DISTINCT t.id, t.merchant_id, t.transaction_date, m.signup_date,
+SELECT DISTINCT t.id, t.merchant_id, timezone('UTC', t.transaction_date) AS transaction_date, m.signup_date,
        CAST(datediff('day', CAST(timezone('UTC', t.transaction_date) AS DATE), m.signup_date) AS INTEGER) AS days_early
 FROM txns t JOIN merchants m ON t.merchant_id = m.id
 WHERE CAST(timezone('UTC', t.transaction_date) AS DATE) < m.signup_date

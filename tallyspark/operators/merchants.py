@@ -222,7 +222,7 @@ SELECT m.id AS merchant_id, m.name, m.channel, m.business_type, m.signup_date,
        CAST(s.n AS BIGINT) AS transaction_count, CAST(s.vol AS DECIMAL(22,2)) AS total_volume,
        CAST(s.com AS DECIMAL(24,5)) AS total_commission,
        {exact_ratio_sql('s.vol', 's.n', 2, 1, 2, 0, 12)} AS avg_transaction_value,
-       s.first_t AS first_transaction, s.last_t AS last_transaction
+       timezone('UTC', s.first_t) AS first_transaction, timezone('UTC', s.last_t) AS last_transaction
 FROM merchants m JOIN s ON s.merchant_id = m.id WHERE m.status = 'Active'
 """
 
@@ -240,7 +240,7 @@ SELECT m.id AS merchant_id, m.name, m.channel, m.status,
        CAST(coalesce(s.n, 0) AS BIGINT) AS total_transactions, CAST(coalesce(s.p, 0) AS BIGINT) AS payment_count,
        CAST(coalesce(s.r, 0) AS BIGINT) AS refund_count, CAST(coalesce(s.c, 0) AS BIGINT) AS chargeback_count,
        CAST(coalesce(s.pv, 0) AS DECIMAL(22,2)) AS total_revenue, CAST(coalesce(s.rv, 0) AS DECIMAL(22,2)) AS total_refunds,
-       s.last_t AS last_activity_date
+       timezone('UTC', s.last_t) AS last_activity_date
 FROM merchants m LEFT JOIN s ON s.merchant_id = m.id
 """
 
@@ -273,7 +273,7 @@ FROM r
 
 MERCHANT_RECENCY_SQL = """
 WITH s AS (SELECT merchant_id, max(transaction_date) AS last_t FROM txns WHERE transaction_type = 'payment' GROUP BY 1)
-SELECT m.id AS merchant_id, m.status, s.last_t AS last_payment,
+SELECT m.id AS merchant_id, m.status, timezone('UTC', s.last_t) AS last_payment,
        CAST(datediff('day', CAST(timezone('UTC', s.last_t) AS DATE), DATE '2026-04-30') AS INTEGER) AS days_since_last_payment
 FROM merchants m LEFT JOIN s ON s.merchant_id = m.id
 """
@@ -295,7 +295,7 @@ FROM r WHERE rk <= 5
 """
 
 ENRICH_TXNS_SQL = """
-SELECT t.id, t.merchant_id, t.transaction_date,
+SELECT t.id, t.merchant_id, timezone('UTC', t.transaction_date) AS transaction_date,
        CAST(date_trunc('month', timezone('UTC', t.transaction_date)) AS DATE) AS month,
        t.transaction_type, t.amount, t.commission_rate,
        CAST(t.amount * t.commission_rate AS DECIMAL(15,5)) AS commission,

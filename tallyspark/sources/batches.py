@@ -243,7 +243,7 @@ SELECT batch_id, line_no, id, merchant_id,
   amount,
   CASE WHEN list_contains(omitted, 'commission_rate') THEN '0.020' ELSE commission_rate END AS commission_rate,
   CASE WHEN list_contains(omitted, 'transaction_type') THEN 'payment' ELSE transaction_type END AS transaction_type,
-  CASE WHEN list_contains(omitted, 'created_at') THEN TIMESTAMPTZ '2026-05-01 00:00:00+00' END AS created_at
+  CASE WHEN list_contains(omitted, 'created_at') THEN TIMESTAMP '2026-05-01 00:00:00' END AS created_at
 FROM txn_batches
 """
 
@@ -251,7 +251,7 @@ APPLY_MERCHANT_DEFAULTS_SQL = """
 SELECT batch_id, line_no, id, name, business_type, signup_date, channel,
   CASE WHEN list_contains(omitted, 'status') THEN 'Active' ELSE status END AS status,
   CASE WHEN list_contains(omitted, 'country') THEN 'US' ELSE country END AS country,
-  CASE WHEN list_contains(omitted, 'created_at') THEN TIMESTAMPTZ '2026-05-01 00:00:00+00' END AS created_at
+  CASE WHEN list_contains(omitted, 'created_at') THEN TIMESTAMP '2026-05-01 00:00:00' END AS created_at
 FROM merchant_batches
 """
 

@@ -136,3 +136,17 @@ class Tables:
     @property
     def merchant_deletions(self) -> DataFrame:
         return self.read("merchant_deletions")
+
+
+# Reference SQL (DuckDB, tables as views): the scans return the stored rows, times as UTC.
+
+SCAN_MERCHANTS_SQL = """
+SELECT id, name, business_type, signup_date, channel, status, country, timezone('UTC', created_at) AS created_at
+FROM merchants
+"""
+
+SCAN_TXNS_SQL = """
+SELECT id, merchant_id, timezone('UTC', transaction_date) AS transaction_date, amount, commission_rate,
+       transaction_type, timezone('UTC', created_at) AS created_at
+FROM txns
+"""

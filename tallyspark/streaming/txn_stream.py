@@ -221,6 +221,6 @@ SELECT merchant_id, CAST(count(*) AS BIGINT) AS total_transactions,
   CAST(count(*) FILTER (WHERE transaction_type = 'chargeback') AS BIGINT) AS chargeback_count,
   CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'payment'), 0) AS DECIMAL(22,2)) AS total_revenue,
   CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'refund'), 0) AS DECIMAL(22,2)) AS total_refunds,
-  max(transaction_date) AS last_activity_date
+  timezone('UTC', max(transaction_date)) AS last_activity_date
 FROM (SELECT DISTINCT * FROM txns) t GROUP BY merchant_id
 """

@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck
 from tallyspark.operators import channels, cohorts, integrity, merchants, revenue, risk
 from tallyspark.plans import reports
+from tallyspark.sources import tables
 
 CASES = [
     ("monthly_type_totals", revenue.MONTHLY_TYPE_TOTALS_SQL, False),
@@ -45,8 +46,8 @@ CASES = [
     ("duplicate_txns", integrity.DUPLICATE_TXNS_SQL, False),
     ("orphan_txns", integrity.ORPHAN_TXNS_SQL, False),
     ("txns_before_signup", integrity.TXNS_BEFORE_SIGNUP_SQL, False),
-    ("scan_merchants", "SELECT * FROM merchants", False),
-    ("scan_txns", "SELECT * FROM txns", False),
+    ("scan_merchants", tables.SCAN_MERCHANTS_SQL, False),
+    ("scan_txns", tables.SCAN_TXNS_SQL, False),
 ]
 
 
