@@ -174,3 +174,42 @@ def test_load_recovers_from_a_stop_after_the_data_commit(spark, scratch):
     assert run(f"{scratch}/stopped") == first
     assert read_declared(spark, txns_path, TXNS_SCHEMA).count() == 3
     assert spark.read.parquet(f"{scratch}/stopped/appended").collect()[0].batch_id == 1
+
+
+def test_failed_publication_leaves_the_previous_one(spark, scratch):
+    from tallyspark.plans.storage import replace_table
+
+    good = spark.range(5).withColumnRenamed("id", "n")
+    replace_table(good, f"{scratch}/report")
+    failing = spark.range(5).select(F.when(F.col("id") >= 0, F.raise_error(F.lit("report failed"))).alias("n"))
+    try:
+        replace_table(failing, f"{scratch}/report")
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the failing report should have raised")
+    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/report").collect()) == [0, 1, 2, 3, 4]
+    replace_table(spark.range(2).withColumnRenamed("id", "n"), f"{scratch}/report")
+    assert spark.read.parquet(f"{scratch}/report").count() == 2
+
+
+def test_merchant_load_appends_typed_rows(spark, scratch):
+    from test_batches import merchant_line
+
+    m, t = frames(spark, [merchant(M1)], [])
+    write_parquet(m, f"{scratch}/merchants")
+    write_parquet(t, f"{scratch}/txns")
+    merchants = read_declared(spark, f"{scratch}/merchants", MERCHANTS_SCHEMA)
+    mb = spark.createDataFrame(
+        [merchant_line(1, 1), merchant_line(1, 2, signup="2025/07/09"), merchant_line(2, 1, channel="Web")],
+        MERCHANT_BATCHES_SCHEMA,
+    )
+    tb = spark.createDataFrame([], TXN_BATCHES_SCHEMA)
+    v = BatchValidation(mb, tb, merchants, read_declared(spark, f"{scratch}/txns", TXNS_SCHEMA))
+    got = {r.batch_id: (r.lines, r.violations, r.accepted) for r in load_batches(spark, "merchant_batches", v, f"{scratch}/merchants", f"{scratch}/ledger").collect()}
+    assert got == {1: (2, 0, True), 2: (1, 1, False)}
+    stored = read_declared(spark, f"{scratch}/merchants", MERCHANTS_SCHEMA)
+    assert stored.count() == 3
+    new = stored.where(F.col("id") != M1).collect()
+    assert {r.signup_date.isoformat() for r in new} == {"2025-02-03", "2025-07-09"}
+    assert all(r.status == "Active" and r.country == "US" and len(r.id) == 36 for r in new)
