@@ -152,10 +152,13 @@ def load_batches(
 
     ``table`` is ``txn_batches`` or ``merchant_batches``. Under ``ledger_dir``
     the load keeps, in this order, the violations of rejected batches, the
-    typed rows of accepted batches with their new keys (``staged``), the
-    per-batch decisions, and the batches already appended. A rerun decides only
-    batches without a decision and appends only staged rows, so keys never
-    change between a stop and its restart.
+    typed rows of accepted batches with their new keys (``staged``), the lines
+    each decision covered (``decided_lines``), the per-batch decisions, and the
+    batches already appended. A rerun decides only batches without a decision
+    and appends only staged rows, so keys never change between a stop and its
+    restart. A line that arrives after its batch was decided cannot join it
+    (the batch loads whole or not at all); it is kept in ``late_lines``
+    instead of being dropped.
     """
     if table == TXN_BATCHES:
         lines = validation.txn_lines
@@ -169,8 +172,17 @@ def load_batches(
     decisions_path = f"{ledger_dir}/decisions"
     violations_path = f"{ledger_dir}/violations"
     staged_path = f"{ledger_dir}/staged"
+    decided_lines_path = f"{ledger_dir}/decided_lines"
     batch_ids = lines.select("batch_id").distinct()
-    known = read_or_empty(spark, decisions_path, "batch_id bigint, lines bigint, violations bigint, accepted boolean")
+    decision_schema = "batch_id bigint, lines bigint, violations bigint, accepted boolean"
+    known = read_or_empty(spark, decisions_path, decision_schema)
+    decided_lines = read_or_empty(spark, decided_lines_path, "batch_id bigint, line_no int")
+    late = (
+        lines.join(known.select("batch_id"), "batch_id", "left_semi")
+        .join(decided_lines, ["batch_id", "line_no"], "left_anti")
+    )
+    if late.limit(1).count() > 0:
+        write_parquet(late.select("batch_id", "line_no", *columns), f"{ledger_dir}/late_lines", mode="append")
     new_lines = lines.join(known.select("batch_id"), "batch_id", "left_anti")
     if new_lines.limit(1).count() > 0:
         violations = validation.violations().where(F.col("table_name") == table)
@@ -189,8 +201,9 @@ def load_batches(
         write_parquet(
             new_lines.join(accepted, "batch_id", "left_semi").select("batch_id", *columns), staged_path, mode="append"
         )
+        write_parquet(new_lines.select("batch_id", "line_no"), decided_lines_path, mode="append")
         write_parquet(summary, decisions_path, mode="append")
-    decisions = spark.read.parquet(decisions_path)
+    decisions = read_or_empty(spark, decisions_path, decision_schema)
     # One decision per batch even if a stop fell between two ledger writes.
     decisions = decisions.withColumn(
         "_n", F.row_number().over(Window.partitionBy("batch_id").orderBy("violations"))

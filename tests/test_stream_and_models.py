@@ -134,3 +134,44 @@ def test_filters_and_columns_reach_the_scan(spark, sf01):
 def test_decimal_sums_are_exact(spark):
     df = spark.createDataFrame([(Decimal("0.10"),)] * 1000, "amount decimal(10,2)")
     assert df.agg(F.sum("amount")).collect()[0][0] == Decimal("100.00")
+
+
+def test_stream_loader_replay_appends_nothing_twice(spark, scratch):
+    from builders import frames, merchant
+    from test_batches import M1, txn_line
+    from tallyspark.schema import TXN_BATCHES_SCHEMA
+
+    m, t = frames(spark, [merchant(M1)], [])
+    write_parquet(m, f"{scratch}/merchants")
+    write_parquet(t, f"{scratch}/txns")
+    lines = spark.createDataFrame([txn_line(1, 1), txn_line(1, 2), txn_line(2, 1, amount="n/a"), txn_line(3, 1)], TXN_BATCHES_SCHEMA)
+    # each landed file holds whole batches
+    write_parquet(lines.where("batch_id < 3").coalesce(1), f"{scratch}/landing/a")
+    write_parquet(lines.where("batch_id = 3").coalesce(1), f"{scratch}/landing/b")
+
+    def run(checkpoint):
+        q = txn_stream.start_batch_loader(
+            spark,
+            txn_stream.batch_line_stream(spark, f"{scratch}/landing/*", 1),
+            f"{scratch}/merchants",
+            f"{scratch}/txns",
+            f"{scratch}/ledger",
+            checkpoint,
+            "2026-05-01 00:00:00",
+            trigger_once=True,
+        )
+        q.awaitTermination()
+
+    run(f"{scratch}/ckpt")
+    # a lost checkpoint replays every file; the ledger keeps the target unchanged
+    run(f"{scratch}/ckpt-lost")
+    stored = spark.read.parquet(f"{scratch}/txns")
+    assert stored.count() == 3 and stored.select("id").distinct().count() == 3
+    decisions = {r.batch_id: r.accepted for r in spark.read.parquet(f"{scratch}/ledger/decisions").distinct().collect()}
+    assert decisions == {1: True, 2: False, 3: True}
+    # a line of an already decided batch is kept aside, not loaded and not lost
+    write_parquet(spark.createDataFrame([txn_line(1, 3)], TXN_BATCHES_SCHEMA).coalesce(1), f"{scratch}/landing/c")
+    run(f"{scratch}/ckpt")
+    assert spark.read.parquet(f"{scratch}/txns").count() == 3
+    late = spark.read.parquet(f"{scratch}/ledger/late_lines").collect()
+    assert [(r.batch_id, r.line_no) for r in late] == [(1, 3)]
