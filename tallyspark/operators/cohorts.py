@@ -17,7 +17,7 @@ from ..functions.exact import ratio
 from ..functions.sqltext import exact_ratio_sql
 from ..schema import CHURNED, PAYMENT
 from .dedupe import distinct_txns
-from .summary import count_if, is_type
+from .summary import count_if, is_type, merchant_txn_summary
 
 DEFAULT_START = "2026-01-01"
 DEFAULT_END = "2026-04-30"
@@ -154,6 +154,28 @@ def cohort_monthly_revenue(merchants: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 
+
+def channel_cohort_revenue(merchants: DataFrame, txns: DataFrame) -> DataFrame:
+    """All-time payment volume per acquisition channel and signup cohort month.
+
+    For each (channel, signup month): merchants in the cohort, how many have
+    ever paid, their payment volume and the volume per cohort merchant
+    (rounded once to cents), to compare what each channel's cohorts bring in.
+    Payments are summed per merchant before meeting the merchants table.
+    """
+    per_merchant = merchant_txn_summary(txns, payments_only=True).select(
+        "merchant_id", "payment_count", "payment_volume"
+    )
+    joined = merchants.select(
+        F.col("id").alias("merchant_id"), "channel", month_label("signup_date").alias("cohort_month")
+    ).join(per_merchant, "merchant_id", "left")
+    grouped = joined.groupBy("channel", "cohort_month").agg(
+        F.count(F.lit(1)).alias("merchants"),
+        count_if(F.col("payment_count") > 0).alias("paying_merchants"),
+        F.coalesce(F.sum("payment_volume"), F.lit(0)).cast("decimal(22,2)").alias("payment_volume"),
+    )
+    return grouped.withColumn("volume_per_merchant", ratio("payment_volume", "merchants", 2, precision=22))
+
 # Reference SQL (DuckDB, tables as views) stating what each report returns.
 
 MONTHLY_SIGNUPS_SQL = """
@@ -213,3 +235,13 @@ SELECT strftime(m.signup_date, '%Y-%m') AS cohort_month,
 FROM (SELECT DISTINCT * FROM txns) t JOIN merchants m ON t.merchant_id = m.id
 WHERE t.transaction_type = 'payment' GROUP BY 1, 2
 """
+
+CHANNEL_COHORT_REVENUE_SQL = f"""
+WITH p AS (SELECT merchant_id, count(*) AS n, sum(amount) AS v FROM (SELECT DISTINCT * FROM txns) t
+           WHERE transaction_type = 'payment' GROUP BY merchant_id),
+g AS (SELECT m.channel, strftime(m.signup_date, '%Y-%m') AS cohort_month, CAST(count(*) AS BIGINT) AS merchants,
+             CAST(count(*) FILTER (WHERE p.n > 0) AS BIGINT) AS paying_merchants,
+             CAST(coalesce(sum(p.v), 0) AS DECIMAL(22,2)) AS payment_volume
+      FROM merchants m LEFT JOIN p ON p.merchant_id = m.id GROUP BY 1, 2)
+SELECT *, {exact_ratio_sql('payment_volume', 'merchants', 2, 1, 2, 0, 22)} AS volume_per_merchant FROM g
+"""

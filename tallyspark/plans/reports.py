@@ -110,6 +110,11 @@ def cohort_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_monthly_revenue(t.merchants, t.txns)
 
 
+def channel_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohorts.channel_cohort_revenue(t.merchants, t.txns)
+
+
 def merchant_payment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return merchants.merchant_payment_profile(t.merchants, t.txns)

@@ -32,6 +32,7 @@ CASES = [
     ("cohort_churn", cohorts.COHORT_CHURN_SQL, False),
     ("cohort_retention", cohorts.COHORT_RETENTION_SQL, False),
     ("cohort_monthly_revenue", cohorts.COHORT_MONTHLY_REVENUE_SQL, False),
+    ("channel_cohort_revenue", cohorts.CHANNEL_COHORT_REVENUE_SQL, False),
     ("merchant_payment_profile", merchants.MERCHANT_PAYMENT_PROFILE_SQL, False),
     ("merchant_activity_profile", merchants.MERCHANT_ACTIVITY_PROFILE_SQL, False),
     ("top_merchants", merchants.TOP_MERCHANTS_SQL, True),
