@@ -48,7 +48,8 @@ def as_timestamp(value: str | dt.datetime) -> dt.datetime:
 
 
 def ts_literal(value: str | dt.datetime) -> Column:
-    return F.lit(as_timestamp(value)).cast("timestamp")
+    """A UTC timestamp literal; the instant does not depend on the local clock's time zone."""
+    return F.lit(as_timestamp(value).replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def month_spine(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:

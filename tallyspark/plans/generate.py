@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
-from ..functions.dates import as_date, as_timestamp
+from ..functions.dates import as_date, as_timestamp, ts_literal
 from ..schema import ACTIVE, CHURNED
 from ..sources.batches import DEFAULT_LOAD_TIME, uuid_form
 
@@ -105,6 +105,6 @@ def generate_txns(merchants: DataFrame, seed: int, end=DEFAULT_END, load_time=DE
         amount.cast(DecimalType(10, 2)).alias("amount"),
         rate.cast(DecimalType(4, 3)).alias("commission_rate"),
         kind.cast(StringType()).alias("transaction_type"),
-        F.lit(created).cast("timestamp").alias("created_at"),
+        ts_literal(created).alias("created_at"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
-from ..functions.dates import as_timestamp
+from ..functions.dates import as_timestamp, ts_literal
 from ..schema import MERCHANT_DEFAULTS, MERCHANT_LENGTHS, TXN_DEFAULTS
 
 MERCHANT_BATCHES = "merchant_batches"
@@ -58,7 +58,7 @@ def apply_txn_defaults(batches: DataFrame, load_time=DEFAULT_LOAD_TIME) -> DataF
         "amount",
         default("commission_rate", TXN_DEFAULTS["commission_rate"]),
         default("transaction_type", TXN_DEFAULTS["transaction_type"]),
-        F.when(omitted("created_at"), F.lit(ts).cast("timestamp")).alias("created_at"),
+        F.when(omitted("created_at"), ts_literal(ts)).alias("created_at"),
         "omitted",
     )
 
@@ -80,7 +80,7 @@ def apply_merchant_defaults(batches: DataFrame, load_time=DEFAULT_LOAD_TIME) ->
         "channel",
         default("status"),
         default("country"),
-        F.when(omitted("created_at"), F.lit(ts).cast("timestamp")).alias("created_at"),
+        F.when(omitted("created_at"), ts_literal(ts)).alias("created_at"),
         "omitted",
     )
 

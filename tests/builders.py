@@ -20,7 +20,7 @@ def txn(mid, amount, rate="0.020", kind="payment", when="2026-04-10 00:00:00", t
     return (
         tid or f"t{_seq[0]:08d}",
         mid,
-        dt.datetime.fromisoformat(when),
+        dt.datetime.fromisoformat(when).replace(tzinfo=dt.timezone.utc),
         Decimal(amount),
         Decimal(rate),
         kind,
@@ -30,3 +30,8 @@ def txn(mid, amount, rate="0.020", kind="payment", when="2026-04-10 00:00:00", t
 
 def frames(spark, merchants, txns):
     return spark.createDataFrame(merchants, MERCHANTS_SCHEMA), spark.createDataFrame(txns, TXNS_SCHEMA)
+
+
+def as_collected(*parts) -> dt.datetime:
+    """The naive datetime PySpark returns for the UTC instant ``parts`` (it collects in local time)."""
+    return dt.datetime(*parts, tzinfo=dt.timezone.utc).astimezone().replace(tzinfo=None)

@@ -92,8 +92,17 @@ def normalized(rows) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _from_spark(v):
+    """PySpark collects timestamps as naive local times; express them as naive UTC."""
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return [_from_spark(x) for x in v]
+    return v
+
+
 def assert_same_rows(spark_df, con, sql, ordered: bool = False):
-    got = [tuple(r) for r in spark_df.collect()]
+    got = [tuple(_from_spark(v) for v in r) for r in spark_df.collect()]
     expected = con.execute(sql).fetchall()
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     if ordered:

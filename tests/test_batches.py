@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from builders import frames, merchant, txn
+from builders import as_collected, frames, merchant, txn
 from tallyspark.plans.validate import BatchValidation
 from tallyspark.schema import MERCHANT_BATCHES_SCHEMA, TXN_BATCHES_SCHEMA
 
@@ -45,7 +45,7 @@ def test_txn_defaults_only_for_omitted_columns(spark):
     ]
     rows = {r.line_no: r for r in validation(spark, lines).txn_defaulted.collect()}
     assert (rows[1].commission_rate, rows[1].transaction_type, rows[1].transaction_date) == ("0.020", "payment", "2026-05-01 00:00:00+00")
-    assert rows[1].created_at == dt.datetime(2026, 5, 1)
+    assert rows[1].created_at == as_collected(2026, 5, 1)
     assert (rows[2].commission_rate, rows[2].transaction_type, rows[2].created_at) == (None, None, None)
 
 
@@ -88,7 +88,7 @@ def test_conform_rate_and_time(spark):
     rows = {r.line_no: r for r in validation(spark, lines).txn_conformed.collect()}
     assert rows[1].commission_rate == Decimal("0.028")
     assert (rows[2].commission_rate, rows[2].errors) == (None, ["commission_rate:overflow"])
-    assert rows[3].transaction_date == dt.datetime(2026, 4, 5, 2, 27)
+    assert rows[3].transaction_date == as_collected(2026, 4, 5, 2, 27)
     assert rows[4].errors == ["transaction_date:type"]
     assert rows[5].errors == ["transaction_date:type"]
 
