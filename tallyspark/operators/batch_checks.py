@@ -19,7 +19,8 @@ from ..sources.batches import (
 )
 
 def _conform_failed(column: str):
-    return F.exists(F.col("errors"), lambda e: F.startswith(e, F.lit(f"{column}:")))
+    """True when conforming reported the column as unparsable or overflowing."""
+    return F.arrays_overlap(F.col("errors"), F.array(F.lit(f"{column}:type"), F.lit(f"{column}:overflow")))
 
 
 def check_primary_key(keyed_lines: DataFrame, stored_ids: dict[str, DataFrame]) -> DataFrame:
