@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_label
+from ..functions.dates import as_timestamp, month_label, ts_literal
 from ..operators import channels, cohorts, merchants as merchant_reports, revenue, risk
 from ..operators.skew import join_splitting_hot_keys
 from ..operators.summary import merchant_month_facts, summary_from_facts
@@ -89,9 +89,21 @@ def layout_by_month(txns: DataFrame, path: str, files_per_month_hint: int | None
     return written.groupBy(MONTH_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def read_month_layout(spark: SparkSession, path: str) -> DataFrame:
-    """The month-partitioned table with exactly the txns columns; month filters prune folders."""
-    return spark.read.parquet(path).select(*TXN_COLUMNS)
+def read_month_layout(spark: SparkSession, path: str, since=None, until=None) -> DataFrame:
+    """The month-partitioned table with exactly the txns columns.
+
+    ``since`` and ``until`` (timestamps, inclusive bounds) select whole month
+    folders before any file is opened, then filter the rows exactly, so a
+    report over recent months reads only those months.
+    """
+    table = spark.read.parquet(path)
+    if since is not None:
+        start = as_timestamp(since)
+        table = table.where((F.col(MONTH_COLUMN) >= F.lit(start.strftime("%Y-%m"))) & (F.col("transaction_date") >= ts_literal(since)))
+    if until is not None:
+        end = as_timestamp(until)
+        table = table.where((F.col(MONTH_COLUMN) <= F.lit(end.strftime("%Y-%m"))) & (F.col("transaction_date") <= ts_literal(until)))
+    return table.select(*TXN_COLUMNS)
 
 
 def dashboard_reports(spark: SparkSession, merchants: DataFrame, txns: DataFrame) -> dict[str, DataFrame]:

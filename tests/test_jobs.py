@@ -104,8 +104,11 @@ def test_month_layout_round_trip(spark, scratch, odd):
     back = maintenance.read_month_layout(spark, f"{scratch}/laid")
     assert back.exceptAll(t).count() == 0 and t.exceptAll(back).count() == 0
     assert len([d for d in os.listdir(f"{scratch}/laid") if d.startswith("month=")]) == counts.count()
-    plan = back.where("month = '2026-03'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "2026-03" in plan
+    recent = maintenance.read_month_layout(spark, f"{scratch}/laid", since="2026-03-15 00:00:00")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "2026-03" in plan
+    want = t.where(F.col("transaction_date") >= F.lit("2026-03-15 00:00:00").cast("timestamp"))
+    assert recent.exceptAll(want).count() == 0 and want.exceptAll(recent).count() == 0
 
 
 def test_enforce_outcomes_sum_to_rows(spark, scratch, odd):
