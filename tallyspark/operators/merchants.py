@@ -12,7 +12,7 @@ from ..functions.sqltext import exact_ratio_sql
 from ..schema import ACTIVE
 from .dedupe import distinct_txns
 from .ordering import global_positions
-from .skew import join_splitting_hot_keys
+from .skew import HOT_LIMIT, join_splitting_hot_keys
 from .summary import commission, merchant_txn_summary
 
 VOLUME = DecimalType(22, 2)
@@ -133,12 +133,18 @@ def revenue_concentration_curve(merchants: DataFrame, txns: DataFrame) -> DataFr
     ranked = global_positions(
         pop, [F.desc("total_volume"), F.asc("merchant_id")], position_col="revenue_rank"
     )
-    by_volume = pop.groupBy("total_volume").agg(F.sum("total_volume").alias("_tied_volume"))
+    by_volume = pop.groupBy("total_volume").agg(
+        F.sum("total_volume").alias("_tied_volume"), F.count(F.lit(1)).alias("_tied")
+    )
     cumulative = global_positions(
         by_volume, [F.desc("total_volume")], value="_tied_volume", running_col="_at_or_above"
     ).select("total_volume", "_at_or_above")
     total = pop.agg(F.sum("total_volume")).scalar()
-    joined = join_splitting_hot_keys(ranked, cumulative, "total_volume", "inner").withColumn("_total", total)
+    # The volumes shared by the most merchants are the heavy keys of the join back.
+    heavy = by_volume.orderBy(F.desc("_tied"), F.desc("total_volume")).limit(HOT_LIMIT).select("total_volume")
+    joined = join_splitting_hot_keys(ranked, cumulative, "total_volume", "inner", hot=heavy).withColumn(
+        "_total", total
+    )
     return joined.select(
         "merchant_id",
         "total_volume",

@@ -41,16 +41,23 @@ def join_splitting_hot_keys(
     key: str,
     how: str = "inner",
     hot_limit: int = HOT_LIMIT,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(dim, key, how)`` with the heaviest keys of ``large`` broadcast-joined.
 
     ``dim`` must hold at most one row per ``key``. ``how`` is one of ``inner``,
     ``left``, ``left_semi`` or ``left_anti``; the result has the same rows as the
-    plain join.
+    plain join. A caller that already knows the heavy keys passes them as
+    ``hot`` (one ``key`` column, at most ``hot_limit`` rows), which saves the
+    counting pass.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(large, key, hot_limit))
+    if hot is None:
+        hot = hot_keys(large, key, hot_limit)
+    else:
+        hot = hot.select(F.col(key).alias(_HOT)).limit(hot_limit)
+    hot = F.broadcast(hot)
     tagged = large.join(hot, large[key] == hot[_HOT], "left")
     hot_rows = tagged.where(F.col(_HOT).isNotNull()).drop(_HOT)
     cold_rows = tagged.where(F.col(_HOT).isNull()).drop(_HOT)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.skew import join_splitting_hot_keys
+from ..operators.skew import HOT_LIMIT, join_splitting_hot_keys
 from ..schema import TXN_REQUIRED, TXN_TYPES, TXNS_SCHEMA
 from .storage import write_parquet
 
@@ -24,7 +24,10 @@ def classify_txns(txns: DataFrame, merchants: DataFrame) -> DataFrame:
     """Distinct whole rows with ``copies`` and ``rule`` (NULL when the row breaks no rule)."""
     rows = txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     versions = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
-    with_versions = join_splitting_hot_keys(rows, versions, "id", "left")
+    # The ids with the most distinct versions are the only heavy keys of this
+    # join, and the version counts already name them.
+    heavy = versions.orderBy(F.desc("_versions"), F.asc("id")).limit(HOT_LIMIT).select("id")
+    with_versions = join_splitting_hot_keys(rows, versions, "id", "left", hot=heavy)
     known = merchants.select(F.col("id").alias("merchant_id"), F.lit(True).alias("_known"))
     checked = join_splitting_hot_keys(with_versions, known, "merchant_id", "left")
     missing = None
