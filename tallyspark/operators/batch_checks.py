@@ -187,7 +187,7 @@ SELECT batch_id, line_no, 'merchant_id' AS column_name, 'foreign_key' AS rule FR
 WHERE merchant_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM merchants m WHERE m.id = b.merchant_id)
 """
 
-INTEGRITY_SUMMARY_SQL = f"""
+BATCH_VIOLATIONS_SQL = f"""
 WITH v AS (
   SELECT 'merchant_batches' AS table_name, batch_id, line_no, split_part(e, ':', 1) AS column_name,
          split_part(e, ':', 2) AS rule FROM (SELECT batch_id, line_no, unnest(errors) AS e FROM {_M} m)
@@ -198,9 +198,12 @@ WITH v AS (
   UNION ALL SELECT * FROM ({CHECK_DOMAINS_SQL})
   UNION ALL SELECT 'txn_batches', * FROM ({CHECK_POSITIVE_AMOUNT_SQL})
   UNION ALL SELECT * FROM ({CHECK_PRIMARY_KEY_SQL})
-  UNION ALL SELECT 'txn_batches', * FROM ({CHECK_FOREIGN_KEY_SQL})),
-u AS (SELECT DISTINCT * FROM v)
+  UNION ALL SELECT 'txn_batches', * FROM ({CHECK_FOREIGN_KEY_SQL}))
+SELECT DISTINCT * FROM v
+"""
+
+INTEGRITY_SUMMARY_SQL = f"""
 SELECT table_name, column_name, rule, CAST(count(*) AS BIGINT) AS violations,
        CAST(count(DISTINCT batch_id) AS BIGINT) AS batches
-FROM u GROUP BY 1, 2, 3
+FROM ({BATCH_VIOLATIONS_SQL}) u GROUP BY 1, 2, 3
 """

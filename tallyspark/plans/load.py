@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..operators.batch_checks import BATCH_VIOLATIONS_SQL
 from ..schema import MERCHANTS_SCHEMA, TXNS_SCHEMA
 from ..sources.batches import MERCHANT_BATCHES, TXN_BATCHES
 from ..sources.tables import read_declared
@@ -216,3 +217,45 @@ def load_batches(
 
 def _staged_schema(schema: StructType) -> StructType:
     return StructType([StructField("batch_id", LongType())] + list(schema.fields))
+
+
+# Reference SQL (DuckDB, tables as views) for the per-batch outcome of a load
+# into the given stored tables. Batches are walked in ascending order with the
+# keys claimed by accepted batches so far; only keys the senders gave can be
+# shared, as new keys collide with nothing.
+
+
+def _load_sql(table: str) -> str:
+    return f"""
+WITH RECURSIVE base AS (
+  SELECT DISTINCT batch_id, line_no, column_name, rule FROM ({BATCH_VIOLATIONS_SQL}) x WHERE table_name = '{table}'),
+lines AS (
+  SELECT batch_id, line_no, CASE WHEN list_contains(omitted, 'id') THEN NULL ELSE id END AS id FROM {table}),
+b AS (
+  SELECT l.batch_id, CAST(count(*) AS BIGINT) AS lines,
+         coalesce(list(DISTINCT l.id) FILTER (WHERE l.id IS NOT NULL), CAST([] AS VARCHAR[])) AS keys,
+         NOT EXISTS (SELECT 1 FROM base WHERE base.batch_id = l.batch_id) AS ok
+  FROM lines l GROUP BY l.batch_id),
+o AS (SELECT *, row_number() OVER (ORDER BY batch_id) AS rn FROM b),
+walk(rn, claimed) AS (
+  SELECT CAST(0 AS BIGINT), CAST([] AS VARCHAR[])
+  UNION ALL
+  SELECT o.rn, CASE WHEN o.ok AND NOT list_has_any(o.keys, w.claimed) THEN list_concat(w.claimed, o.keys)
+                    ELSE w.claimed END
+  FROM walk w JOIN o ON o.rn = w.rn + 1),
+d AS (
+  SELECT o.batch_id, o.lines, o.ok AND NOT list_has_any(o.keys, w.claimed) AS accepted, w.claimed AS before
+  FROM o JOIN walk w ON w.rn = o.rn - 1),
+cross_batch AS (
+  SELECT l.batch_id, l.line_no, 'id' AS column_name, 'primary_key' AS rule
+  FROM lines l JOIN d ON d.batch_id = l.batch_id WHERE l.id IS NOT NULL AND list_contains(d.before, l.id)),
+every AS (SELECT * FROM base UNION SELECT * FROM cross_batch)
+SELECT d.batch_id, d.lines,
+       CAST((SELECT count(*) FROM every e WHERE e.batch_id = d.batch_id) AS BIGINT) AS violations,
+       d.accepted
+FROM d
+"""
+
+
+LOAD_TXN_BATCH_SQL = _load_sql("txn_batches")
+LOAD_MERCHANT_BATCH_SQL = _load_sql("merchant_batches")

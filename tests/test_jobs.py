@@ -216,3 +216,17 @@ def test_merchant_load_appends_typed_rows(spark, scratch):
     new = stored.where(F.col("id") != M1).collect()
     assert {r.signup_date.isoformat() for r in new} == {"2025-02-03", "2025-07-09"}
     assert all(r.status == "Active" and r.country == "US" and len(r.id) == 36 for r in new)
+
+
+def test_load_of_given_batches_matches_reference_sql(spark, scratch, odd):
+    from conftest import duck
+    from tallyspark.plans.load import LOAD_TXN_BATCH_SQL
+
+    t = Tables(spark, odd)
+    write_parquet(t.merchants, f"{scratch}/merchants")
+    write_parquet(t.txns, f"{scratch}/txns")
+    merchants = read_declared(spark, f"{scratch}/merchants", MERCHANTS_SCHEMA)
+    stored = read_declared(spark, f"{scratch}/txns", TXNS_SCHEMA)
+    v = BatchValidation(t.merchant_batches, t.txn_batches, merchants, stored)
+    got = sorted(tuple(r) for r in load_batches(spark, "txn_batches", v, f"{scratch}/txns", f"{scratch}/ledger").collect())
+    assert got == sorted(duck(odd).execute(LOAD_TXN_BATCH_SQL).fetchall())
