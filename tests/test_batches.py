@@ -182,3 +182,19 @@ def test_batch_checks_on_given_tables_match_brute_force(spark, odd):
     expected_dom = {(r.batch_id, r.line_no) for r in tb.itertuples() if kind_of(r) is not None and kind_of(r) not in allowed}
     got_dom = {(r.batch_id, r.line_no) for r in v.domains().collect() if r.table_name == "txn_batches"}
     assert got_dom == expected_dom
+
+
+def test_assigned_ids_on_given_tables_collide_with_nothing(spark, odd):
+    from tallyspark.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    keyed = BatchValidation(t.merchant_batches, t.txn_batches, t.merchants, t.txns).keyed
+    assert keyed.count() == t.merchant_batches.count() + t.txn_batches.count()
+    new = keyed.where("assigned")
+    assert new.where("id IS NULL").count() == 0
+    assert new.select("id").distinct().count() == new.count()
+    taken = (
+        t.merchants.select("id").unionByName(t.txns.select("id"))
+        .unionByName(t.merchant_batches.select("id")).unionByName(t.txn_batches.select("id"))
+    )
+    assert new.join(taken, "id", "left_semi").count() == 0
