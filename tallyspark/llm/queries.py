@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import language
+from tallyspark.llm import language, near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document and how sure the model is."""
     return language.language_of_documents(_table(spark, folder, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document, linking texts that share 85 % of their three-word runs."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=3, similar=85)
