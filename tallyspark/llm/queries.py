@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import language, near_duplicates
+from tallyspark.llm import language, near_duplicates, repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document, linking texts that share 85 % of their three-word runs."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=3, similar=85)
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of 50 words that an earlier document has are removed."""
+    return repeated_passages.removal_report(_table(spark, folder, "documents"))
