@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import language, near_duplicates, repeated_passages
+from tallyspark.llm import decontamination, language, near_duplicates, packing, repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages of 50 words that an earlier document has are removed."""
     return repeated_passages.removal_report(_table(spark, folder, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return decontamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in training sequences of 2,048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
