@@ -19,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,12 +57,12 @@ def _signatures(words: int, trees: int):
                 prints, bounds = _distinct_sets(texts, words)
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
-                rows = np.zeros((len(texts), len(factors)), dtype=np.uint32)
+                rows = np.zeros((len(texts), len(factors)), dtype=np.uint16)
                 keys = np.zeros((len(texts), 2), dtype=np.uint64)
                 if len(full):
                     first = bounds[:-1][full]
                     for k, factor in enumerate(factors):
-                        rows[full, k] = np.minimum.reduceat((prints * factor) >> np.uint64(32), first).astype(np.uint32)
+                        rows[full, k] = np.minimum.reduceat((prints * factor) >> np.uint64(32), first).astype(np.uint16)
                     for k, other in enumerate((mix(prints), mix(prints ^ np.uint64(0x5851F42D4C957F2D)))):
                         keys[full, k] = np.add.reduceat(other, first)
                 yield pa.RecordBatch.from_pydict({
@@ -76,28 +75,51 @@ def _signatures(words: int, trees: int):
     return sketch
 
 
-def _orders(trees: int):
-    """One row per tree and document: fingerprints of its prefixes at each depth, and its place within them."""
+def _prefixes(signatures: pa.Array, tree: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The signatures in one tree's order, and the fingerprints of their prefixes at each depth."""
+    rows = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(len(signatures), -1)
+    order = np.roll(rows, -tree * BLOCK, axis=1)[:, : max(DEPTHS)].astype(np.uint64)
+    value, found = np.full(len(order), tree + 1, dtype=np.uint64), {}
+    for depth in range(order.shape[1]):
+        value = mix(value + order[:, depth])
+        found[depth + 1] = value.view(np.int64)
+    return order, found
+
+
+def _first_blocks(trees: int):
+    """The least prefix of every document in every tree."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
-            rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32).reshape(len(ids), -1).astype(np.uint64)
-            for tree in range(trees):
-                order = np.roll(rows, -tree * BLOCK, axis=1)[:, : max(DEPTHS)]
-                value, prefixes = np.full(len(ids), tree + 1, dtype=np.uint64), {}
-                for depth in range(order.shape[1]):
-                    value = mix(value + order[:, depth])
-                    if depth + 1 in DEPTHS:
-                        prefixes[f"p{depth + 1}"] = pa.array(value.view(np.int64))
-                place = np.zeros(len(ids), dtype=np.uint64)
-                for depth in range(BLOCK, BLOCK + 8):
-                    place = (place << np.uint64(8)) | (mix(order[:, depth % order.shape[1]]) & np.uint64(255))
-                yield pa.RecordBatch.from_pydict({"doc_id": ids, **prefixes, "place": pa.array(place.view(np.int64))})
+            for tree in range(trees if len(batch) else 0):
+                prefix = _prefixes(batch.column("signature"), tree)[1][BLOCK]
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "tree": pa.array([tree] * len(prefix), pa.int16()), "prefix": pa.array(prefix)})
 
     return spread
 
 
+def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and listed tree: its prefixes at each depth, and its place within the least one."""
+    for batch in batches:
+        listed = [set(x) for x in batch.column("trees").to_pylist()]
+        for tree in sorted(set().union(*listed)):
+            part = batch.take(pa.array([i for i, x in enumerate(listed) if tree in x]))
+            order, prefixes = _prefixes(part.column("signature"), tree)
+            place = np.zeros(len(order), dtype=np.uint64)
+            for depth in range(BLOCK, BLOCK + 8):
+                place = (place << np.uint64(8)) | (mix(order[:, depth]) & np.uint64(255))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **{f"p{d}": pa.array(prefixes[d]) for d in DEPTHS}, "place": pa.array(place.view(np.int64))})
+
+
+def _in_company(signatures: DataFrame, trees: int) -> DataFrame:
+    """Rows of ``_orders`` for the trees in which a document shares its first block with another; most stand alone."""
+    blocks = signatures.mapInArrow(_first_blocks(trees), "doc_id long, tree short, prefix long")
+    shared = blocks.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    listed = blocks.join(shared, "prefix").groupBy("doc_id").agg(F.collect_list("tree").alias("trees"))
+    prefixes = ", ".join(f"p{d} long" for d in DEPTHS)
+    return signatures.join(listed, "doc_id").mapInArrow(_orders, f"doc_id long, {prefixes}, place long")
+
+
 def _regions(orders: DataFrame) -> DataFrame:
     """Each document's region in each tree, at the least depth where it holds at most REGION documents.
 
@@ -196,11 +218,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
     sketches = docs.select("doc_id", "text").mapInArrow(_signatures(words, trees), "doc_id long, n_shingles long, set_key binary, signature binary").checkpoint()
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    prefixes = ", ".join(f"p{d} long" for d in DEPTHS)
-    orders = distinct.select("doc_id", "signature").mapInArrow(_orders(trees), f"doc_id long, {prefixes}, place long").persist(StorageLevel.DISK_ONLY)
-    pairs = _candidates(_regions(orders)).checkpoint()
-    orders.unpersist()
+    distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").checkpoint()
+    pairs = _candidates(_regions(_in_company(distinct, trees).checkpoint())).checkpoint()
     joined = connected_components(_links(docs, pairs, words, similar).checkpoint())
     members = classes.join(joined, F.col("first_id") == F.col("node"), "left")
     members = members.select("set_key", F.coalesce("component", "first_id").alias("class_component"))
