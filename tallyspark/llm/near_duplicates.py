@@ -5,10 +5,15 @@ equal sets are merged first, so any number of exact copies costs one entry. Each
 remaining set gets a signature of minimum hash values, and the forest keeps
 several orders of it: tree t sorts the signatures from their t-th block on,
 round to the start. Documents with a long common prefix stand next to each other
-in some order; neighbours become candidates. A region (documents that agree on a
-prefix) that holds too many documents is split at a deeper prefix, so no task
-gets an unbounded group. Candidates are confirmed on whole texts, and links that
-could only join documents already joined are skipped.
+in some order, and such neighbours become candidates. Sorting by the whole
+signature goes as deep as each region needs: in a sparse region, neighbours
+share little more than a block, in a crowded one they share a long prefix.
+
+The search has two passes. The first looks at a few trees and joins most members
+of large groups. The second looks at all trees and, for each document, at the
+nearest ones that are not in its group yet, so it finds what is still apart and
+a large group adds no more candidates than its members need. Candidates are
+confirmed on whole texts.
 """
 
 from __future__ import annotations
@@ -26,8 +31,8 @@ from tallyspark.llm.components import connected_components
 from tallyspark.llm.words import groups, mix, read_words
 
 BLOCK = 4
-DEPTHS = (4, 8, 16)
-REGION = 200
+DEPTH = 16
+FIRST_TREES = 4
 NEIGHBOURS = 4
 CHUNK = 200
 
@@ -75,84 +80,74 @@ def _signatures(words: int, trees: int):
     return sketch
 
 
-def _prefixes(signatures: pa.Array, tree: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """The signatures in one tree's order, and the fingerprints of their prefixes at each depth."""
-    rows = np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(len(signatures), -1)
-    order = np.roll(rows, -tree * BLOCK, axis=1)[:, : max(DEPTHS)].astype(np.uint64)
-    value, found = np.full(len(order), tree + 1, dtype=np.uint64), {}
-    for depth in range(order.shape[1]):
-        value = mix(value + order[:, depth])
-        found[depth + 1] = value.view(np.int64)
-    return order, found
-
-
-def _first_blocks(trees: int):
-    """The least prefix of every document in every tree."""
+def _orders(trees: int):
+    """One row per tree and document: the tree's number and the signature in its order, as sortable bytes."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16).reshape(len(batch), -1) if len(batch) else []
             for tree in range(trees if len(batch) else 0):
-                prefix = _prefixes(batch.column("signature"), tree)[1][BLOCK]
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "tree": pa.array([tree] * len(prefix), pa.int16()), "prefix": pa.array(prefix)})
+                order = np.empty((len(rows), DEPTH + 1), dtype=">u2")
+                order[:, 0], order[:, 1:] = tree, np.roll(rows, -tree * BLOCK, axis=1)[:, :DEPTH]
+                yield pa.RecordBatch.from_pydict({"place": pa.array([x.tobytes() for x in order], pa.binary()), "doc_id": batch.column("doc_id"), "component": batch.column("component")})
 
     return spread
 
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and listed tree: its prefixes at each depth, and its place within the least one."""
-    for batch in batches:
-        listed = [set(x) for x in batch.column("trees").to_pylist()]
-        for tree in sorted(set().union(*listed)):
-            part = batch.take(pa.array([i for i, x in enumerate(listed) if tree in x]))
-            order, prefixes = _prefixes(part.column("signature"), tree)
-            place = np.zeros(len(order), dtype=np.uint64)
-            for depth in range(BLOCK, BLOCK + 8):
-                place = (place << np.uint64(8)) | (mix(order[:, depth]) & np.uint64(255))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **{f"p{d}": pa.array(prefixes[d]) for d in DEPTHS}, "place": pa.array(place.view(np.int64))})
-
-
-def _in_company(signatures: DataFrame, trees: int) -> DataFrame:
-    """Rows of ``_orders`` for the trees in which a document shares its first block with another; most stand alone."""
-    blocks = signatures.mapInArrow(_first_blocks(trees), "doc_id long, tree short, prefix long")
-    shared = blocks.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    listed = blocks.join(shared, "prefix").groupBy("doc_id").agg(F.collect_list("tree").alias("trees"))
-    prefixes = ", ".join(f"p{d} long" for d in DEPTHS)
-    return signatures.join(listed, "doc_id").mapInArrow(_orders, f"doc_id long, {prefixes}, place long")
+def _neighbours(nearest: int, ends: bool):
+    """Pairs (a, b) of documents of different components, close together in sorted rows that share a first block.
 
+    Each row is paired with up to ``nearest`` rows before it and with the last
+    one before it that has another component. With ``ends``, the rows at both
+    ends of the partition are returned too, to be compared across partitions.
+    """
 
-def _regions(orders: DataFrame) -> DataFrame:
-    """Each document's region in each tree, at the least depth where it holds at most REGION documents.
+    def out(a, b, places=None, components=None) -> pa.RecordBatch:
+        empty = [None] * len(a)
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in ((a, pa.int64()), (b, pa.int64()), (places or empty, pa.binary()), (components or empty, pa.int64()))], names=["a", "b", "place", "component"])
 
-    Documents that still share a crowded region at the greatest depth are dealt
-    out by id. Every document of a region that is split keeps the region's first
-    document as a candidate (``anchor``), so that parts of one group stay joined.
-    """
-    done, rest = [], orders.withColumn("anchor", F.lit(None).cast("long"))
-    for depth in DEPTHS:
-        key = f"p{depth}"
-        crowded = rest.groupBy(key).agg(F.count("*").alias("_n"), F.min("doc_id").alias("_first")).where(F.col("_n") > REGION)
-        split = rest.join(crowded, key, "left")
-        done.append(split.where("_n IS NULL").select("doc_id", F.col(key).alias("region"), "place", "anchor"))
-        rest = split.where("_n IS NOT NULL").withColumn("anchor", F.col("_first"))
-        if depth != DEPTHS[-1]:
-            rest = rest.drop("_n", "_first")
-    last = F.xxhash64(f"p{DEPTHS[-1]}", F.pmod(F.hash("doc_id"), F.ceil(F.col("_n") / REGION)))
-    done.append(rest.select("doc_id", last.alias("region"), "place", "anchor"))
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _candidates(regions: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of documents that stand close together in some region."""
-    ordered = Window.partitionBy("region").orderBy("place", "doc_id")
-    near = [F.lag("doc_id", k).over(ordered) for k in range(1, NEIGHBOURS + 1)]
-    first = F.first("doc_id").over(ordered)
-    beside = regions.select("doc_id", F.array(*near, first, F.col("anchor")).alias("others"))
-    pairs = beside.select("doc_id", F.explode(F.array_distinct("others")).alias("other"))
-    pairs = pairs.where("other IS NOT NULL AND other != doc_id")
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = 2 * (DEPTH + 1)
+        rows, ids, groups_ = np.zeros((0, width), dtype=np.uint8), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        opened = False
+        for batch in batches:
+            if not len(batch):
+                continue
+            old = len(ids)
+            rows = np.concatenate([rows, np.frombuffer(b"".join(batch.column("place").to_pylist()), dtype=np.uint8).reshape(-1, width)])
+            ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
+            groups_ = np.concatenate([groups_, batch.column("component").to_numpy()])
+            at = np.arange(len(ids))
+            region = np.cumsum(np.concatenate([[0], (rows[1:, : 2 * BLOCK + 2] != rows[:-1, : 2 * BLOCK + 2]).any(axis=1)]))
+            turn = np.concatenate([[True], groups_[1:] != groups_[:-1]])
+            other = np.maximum.accumulate(np.where(turn, at, 0)) - 1
+            found = []
+            for before in [*(at - k for k in range(1, nearest + 1)), other]:
+                ok = (at >= old) & (before >= 0)
+                ok[ok] = (region[at[ok]] == region[before[ok]]) & (groups_[at[ok]] != groups_[before[ok]])
+                found.append(np.stack([ids[at[ok]], ids[before[ok]]]))
+            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+            yield out(pairs[0], pairs[1])
+            if ends and not opened:
+                opened = True
+                yield out(ids[:nearest], [None] * len(ids[:nearest]), [x.tobytes() for x in rows[:nearest]], list(groups_[:nearest]))
+            last = max(0, len(ids) - nearest)
+            stay = np.concatenate([[other[-1]] if 0 <= other[-1] < last else [], at[last:]]).astype(np.int64)
+            rows, ids, groups_ = rows[stay], ids[stay], groups_[stay]
+        if ends and opened:
+            yield out(ids, [None] * len(ids), [x.tobytes() for x in rows], list(groups_))
+
+    return find
+
+
+def _candidates(signatures: DataFrame, trees: int, nearest: int) -> DataFrame:
+    """Distinct pairs of neighbours in any of the first ``trees`` orders of signatures (doc_id, signature, component)."""
+    columns = "a long, b long, place binary, component long"
+    orders = signatures.mapInArrow(_orders(trees), "place binary, doc_id long, component long")
+    found = orders.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id").mapInArrow(_neighbours(nearest, ends=True), columns).checkpoint()
+    ends = found.where("b IS NULL").select("place", F.col("a").alias("doc_id"), "component").distinct()
+    across = ends.coalesce(1).sortWithinPartitions("place", "doc_id").mapInArrow(_neighbours(nearest, ends=False), columns)
+    return found.where("b IS NOT NULL").unionByName(across).select("a", "b").distinct()
 
 
 def _confirm(words: int, similar: int):
@@ -193,10 +188,15 @@ def _confirm(words: int, similar: int):
 
 
 def _links(docs: DataFrame, pairs: DataFrame, words: int, similar: int) -> DataFrame:
-    """The confirmed pairs. Pairs are dealt to chunks of one candidate group each; a text goes once to each of its chunks."""
+    """The confirmed pairs.
+
+    Pairs are dealt to chunks by candidate group and, in large groups, by their
+    larger document, which has few smaller neighbours. A text goes once to each
+    of its chunks.
+    """
     group = connected_components(pairs)
     sizes = group.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("parts"))
-    placed = pairs.join(group.join(sizes, "component"), pairs.a == F.col("node")).select("a", "b", F.xxhash64("component", F.pmod(F.hash("a"), "parts")).alias("chunk"))
+    placed = pairs.join(group.join(sizes, "component"), pairs.a == F.col("node")).select("a", "b", F.xxhash64("component", F.pmod(F.hash("b"), "parts")).alias("chunk"))
     placed = placed.checkpoint()
     wanted = placed.select("chunk", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("chunk", "doc_id", F.lit(None).cast("long").alias("b"), "text")
@@ -219,8 +219,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").checkpoint()
-    pairs = _candidates(_regions(_in_company(distinct, trees).checkpoint())).checkpoint()
-    joined = connected_components(_links(docs, pairs, words, similar).checkpoint())
+
+    pairs = _candidates(distinct.withColumn("component", F.col("doc_id")), FIRST_TREES, 1).checkpoint()
+    links = _links(docs, pairs, words, similar).checkpoint()
+    joined = connected_components(links)
+    grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select("doc_id", "signature", F.coalesce("component", "doc_id").alias("component"))
+    pairs = _candidates(grouped, trees, NEIGHBOURS).checkpoint()
+    joined = connected_components(links.unionByName(_links(docs, pairs, words, similar)))
     members = classes.join(joined, F.col("first_id") == F.col("node"), "left")
     members = members.select("set_key", F.coalesce("component", "first_id").alias("class_component"))
     out = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(members, "set_key", "left")
