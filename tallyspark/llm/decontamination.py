@@ -14,18 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.expressions import let, words_of
+
 SHINGLE = 5
 SHARE = 80
 BROADCAST_ROWS = 500_000
 
 
-def let(value: Column, body) -> Column:
-    """body(value), with value computed once a row however often body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return words_of(F.lower(F.coalesce(text, F.lit(""))))
 
 
 def _shingles(text: Column, of) -> Column:

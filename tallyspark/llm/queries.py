@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import decontamination, language, near_duplicates, packing, repeated_passages
+from tallyspark.llm import decontamination, language, line_quality, near_duplicates, packing, repeated_passages, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,14 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it survives line-first cleaning."""
+    return line_quality.clean_lines(_table(spark, folder, "documents")).drop("clean_text")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL; the trees learn from page URLs labelled by known host names."""
+    pages = _table(spark, folder, "pages")
+    return url_filter.judge_urls(pages, url_filter.label_by_name(pages))
