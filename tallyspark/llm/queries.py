@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import decontamination, language, line_quality, near_duplicates, packing, repeated_passages, url_filter
+from tallyspark.llm import decontamination, language, line_quality, near_duplicates, packing, repeated_passages, url_filter, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL; the trees learn from page URLs labelled by known host names."""
     pages = _table(spark, folder, "pages")
     return url_filter.judge_urls(pages, url_filter.label_by_name(pages))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How every page is stored in the web archives written from ``pages``, as read back from them."""
+    return web_archive.archive_pages(_table(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
