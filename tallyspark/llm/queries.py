@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import decontamination, language, line_quality, near_duplicates, packing, repeated_passages, url_filter, web_archive
+from tallyspark.llm import decontamination, html_text, language, license_notices, line_quality, near_duplicates, packing, repeated_passages, url_filter, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,13 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """How every page is stored in the web archives written from ``pages``, as read back from them."""
     return web_archive.archive_pages(_table(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.visible_text(_table(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return license_notices.license_notices(_table(spark, folder, "documents"))
