@@ -24,8 +24,9 @@ import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyspark.llm.words import Words, groups, mix, read_words
+from tallyspark.llm.words import Words, compress_texts, decompress_texts, groups, mix, read_words
 
 WINDOW = 50
 KMER = 8
@@ -82,7 +83,7 @@ def _find_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of the listed paths of each text, once per document."""
     for batch in batches:
-        for at, texts in groups(batch.column("text")):
+        for at, texts in groups(decompress_texts(batch.column("text"))):
             words = read_words(texts)
             paths = batch.column("paths").slice(at, len(texts))
             owners = np.repeat(np.arange(len(texts)), paths.value_lengths().to_numpy())
@@ -114,7 +115,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     whole = placed.where("copied").select("doc_id", "start", "windows")
     listed = placed.where("NOT copied").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("paths"))
-    windows = texts.join(listed, "doc_id").mapInArrow(_find_windows, "doc_id long, start int, window long, check long").checkpoint()
+    windows = compress_texts(texts).join(listed, "doc_id").mapInArrow(_find_windows, "doc_id long, start int, window long, check long")
     earliest = windows.groupBy("window", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last")).where("first_id < last").drop("last")
     single = windows.join(earliest, ["window", "check"]).where("doc_id > first_id").select("doc_id", "start", F.lit(1).alias("windows"))
     return whole.unionByName(single)
@@ -133,13 +134,13 @@ def _covered(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 def _with_spans(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
-    return docs.join(spans, docs["doc_id"] == F.col("_id"), "left").drop("_id")
+    return compress_texts(docs).join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(batch.column("text"), batch.column("_spans")):
+        for text, spans in zip(decompress_texts(batch.column("text")), batch.column("_spans")):
             words = (text.as_py() or "").encode().split()
             runs = _covered(spans.as_py())
             total = len(words)
@@ -184,12 +185,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", _cut(batch.column("text"), batch.column("_spans")))
+            texts = _cut(decompress_texts(batch.column("text")), batch.column("_spans"))
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
     marked = _with_spans(docs)
-    changed = marked.where("_spans IS NOT NULL")
-    out = changed.mapInArrow(cut, changed.schema).drop("_spans")
+    schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in marked.schema])
+    out = marked.mapInArrow(cut, schema)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns).unionByName(marked.where("_spans IS NULL").select(docs.columns))
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(recounted))
+    return out.select(docs.columns)
