@@ -27,11 +27,12 @@ def global_positions(
 
     ``order`` must be a total order (end it with a unique key) so that positions
     are unique and repeatable. The running total sums ``value`` over all rows up
-    to and including this one.
+    to and including this one. The ranges are checkpointed, so that positions and
+    offsets come from the same partitioning.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy(_PART).orderBy(*order)
     running_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local_pos", F.row_number().over(local_w))

@@ -48,15 +48,15 @@ def join_splitting_hot_keys(
     ``dim`` must hold at most one row per ``key``. ``how`` is one of ``inner``,
     ``left``, ``left_semi`` or ``left_anti``; the result has the same rows as the
     plain join. A caller that already knows the heavy keys passes them as
-    ``hot`` (one ``key`` column, at most ``hot_limit`` rows), which saves the
-    counting pass.
+    ``hot`` (one ``key`` column, distinct), which saves the counting pass. That
+    list is used whole and broadcast, so the caller must bound it.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     if hot is None:
         hot = hot_keys(large, key, hot_limit)
     else:
-        hot = hot.select(F.col(key).alias(_HOT)).limit(hot_limit)
+        hot = hot.select(F.col(key).alias(_HOT))
     hot = F.broadcast(hot)
     tagged = large.join(hot, large[key] == hot[_HOT], "left")
     hot_rows = tagged.where(F.col(_HOT).isNotNull()).drop(_HOT)

@@ -6,17 +6,19 @@ is one more primary-key violation. That dependency is resolved with per-key
 minimums over the batches that share keys, repeated until every such batch is
 decided; no step pairs batches with each other.
 
-Restarts are safe. The decisions are written to a ledger before anything is
-appended and reused by a rerun; a batch is marked appended only after its rows
-are committed, and a rerun that finds a decided batch's keys already in the
-target marks it appended instead of writing it again.
+Restarts are safe. Each attempt writes its rows, with new keys, to a ledger
+under a token of its own; the decisions come last and name the token, so what a
+stopped attempt left behind is never read. A rerun reuses the decisions and
+appends exactly the decided rows whose keys the target doesn't have yet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.batch_checks import BATCH_VIOLATIONS_SQL
 from ..schema import MERCHANTS_SCHEMA, TXNS_SCHEMA
@@ -132,16 +134,27 @@ def _append_batches(
     marks = pending.checkpoint()
     todo = staged.join(marks, "batch_id", "left_semi")
     if exists(spark, target_path):
-        # Staged rows already in the target were committed by a run that
-        # stopped before marking them; their keys are the staged keys.
+        # No accepted key was in the target when it was decided, so a staged key
+        # found there now was appended by a run that stopped before the mark.
         stored_ids = read_declared(spark, target_path, target_schema, verify=False).select("id")
         present = stored_ids.join(todo.select("id"), "id", "left_semi").distinct()
-        committed = todo.join(present, "id", "left_semi").select("batch_id").distinct()
-        todo = todo.join(committed, "batch_id", "left_anti")
+        todo = todo.join(present, "id", "left_anti").checkpoint()
     write_parquet(todo.select(*[f.name for f in target_schema.fields]), target_path, mode="append")
     write_parquet(marks, appended_path, mode="append")
 
 
+def read_ledger(spark: SparkSession, ledger_dir: str, part: str, schema: StructType | str) -> DataFrame:
+    """Rows of ``violations``, ``staged`` or ``decided_lines`` that belong to a decision.
+
+    ``schema`` is theirs without the token; rows of stopped attempts are left out.
+    """
+    token = "batch_id bigint, attempt string"
+    decided = read_or_empty(spark, f"{ledger_dir}/decisions", token).select("batch_id", "attempt")
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = read_or_empty(spark, f"{ledger_dir}/{part}", StructType([*fields.fields, StructField("attempt", StringType())]))
+    return rows.join(decided, ["batch_id", "attempt"], "left_semi").select(*[f.name for f in fields.fields])
+
+
 def load_batches(
     spark: SparkSession,
     table: str,
@@ -171,13 +184,10 @@ def load_batches(
         raise ValueError(f"unknown batch table {table}")
     columns = [f.name for f in schema.fields]
     decisions_path = f"{ledger_dir}/decisions"
-    violations_path = f"{ledger_dir}/violations"
-    staged_path = f"{ledger_dir}/staged"
-    decided_lines_path = f"{ledger_dir}/decided_lines"
     batch_ids = lines.select("batch_id").distinct()
-    decision_schema = "batch_id bigint, lines bigint, violations bigint, accepted boolean"
+    decision_schema = "batch_id bigint, lines bigint, violations bigint, accepted boolean, attempt string"
     known = read_or_empty(spark, decisions_path, decision_schema)
-    decided_lines = read_or_empty(spark, decided_lines_path, "batch_id bigint, line_no int")
+    decided_lines = read_ledger(spark, ledger_dir, "decided_lines", "batch_id bigint, line_no int")
     late = (
         lines.join(known.select("batch_id"), "batch_id", "left_semi")
         .join(decided_lines, ["batch_id", "line_no"], "left_anti")
@@ -186,6 +196,7 @@ def load_batches(
         write_parquet(late.select("batch_id", "line_no", *columns), f"{ledger_dir}/late_lines", mode="append")
     new_lines = lines.join(known.select("batch_id"), "batch_id", "left_anti")
     if new_lines.limit(1).count() > 0:
+        attempt = F.lit(uuid.uuid4().hex).alias("attempt")
         violations = validation.violations().where(F.col("table_name") == table)
         new_violations = violations.join(known.select("batch_id"), "batch_id", "left_anti")
         summary, every = decide(new_lines.select("batch_id", "line_no", "id"), new_violations)
@@ -193,25 +204,23 @@ def load_batches(
         rejected = summary.where(~F.col("accepted")).select("batch_id")
         write_parquet(
             every.join(rejected, "batch_id", "left_semi").select(
-                "batch_id", "line_no", F.col("column_name").alias("column"), "rule"
+                "batch_id", "line_no", F.col("column_name").alias("column"), "rule", attempt
             ),
-            violations_path,
+            f"{ledger_dir}/violations",
             mode="append",
         )
         accepted = summary.where("accepted").select("batch_id")
         write_parquet(
-            new_lines.join(accepted, "batch_id", "left_semi").select("batch_id", *columns), staged_path, mode="append"
+            new_lines.join(accepted, "batch_id", "left_semi").select("batch_id", *columns, attempt),
+            f"{ledger_dir}/staged",
+            mode="append",
         )
-        write_parquet(new_lines.select("batch_id", "line_no"), decided_lines_path, mode="append")
-        write_parquet(summary, decisions_path, mode="append")
+        write_parquet(new_lines.select("batch_id", "line_no", attempt), f"{ledger_dir}/decided_lines", mode="append")
+        write_parquet(summary.select("*", attempt), decisions_path, mode="append")
     decisions = read_or_empty(spark, decisions_path, decision_schema)
-    # One decision per batch even if a stop fell between two ledger writes.
-    decisions = decisions.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("batch_id").orderBy("violations"))
-    ).where("_n = 1").drop("_n")
     mine = decisions.join(batch_ids, "batch_id", "left_semi")
-    staged = read_or_empty(spark, staged_path, _staged_schema(schema))
-    _append_batches(spark, staged.distinct(), mine, target_path, schema, ledger_dir)
+    staged = read_ledger(spark, ledger_dir, "staged", _staged_schema(schema))
+    _append_batches(spark, staged, mine, target_path, schema, ledger_dir)
     return mine.select(*SUMMARY_COLUMNS)
 
 

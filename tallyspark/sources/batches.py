@@ -103,16 +103,15 @@ def assign_ids(
     txn_lines: DataFrame,
     existing_ids: DataFrame,
     seed: int = ID_SEED,
-    attempts: int = 3,
 ) -> DataFrame:
     """Gives every line that omitted ``id`` a new UUID-form key; other lines keep their id.
 
     Candidates depend only on (table, batch, line, attempt, seed), so a rerun
     gives the same keys. A candidate is dropped if it equals any existing key
-    (``existing_ids``: one ``id`` column, the stored and given keys) or another
-    candidate; each line takes its first surviving attempt. Three independent
-    128-bit draws make a line without a surviving candidate practically
-    impossible; such a line would keep a NULL key and fail the not-null check.
+    (``existing_ids``: one ``id`` column, the stored and given keys), a key given
+    to another line before, or another candidate. Lines whose candidate is
+    dropped try again until every line has a key; with 128-bit candidates the
+    first attempt nearly always settles all.
 
     Returns ``table_name, batch_id, line_no, id, assigned``.
     """
@@ -124,21 +123,25 @@ def assign_ids(
         )
     )
     keys = ["table_name", "batch_id", "line_no"]
-    candidates = lines.where("assigned").select(
-        *keys, F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("_attempt")
-    ).withColumn(
-        "_cand",
-        uuid_form(F.lit(seed), F.col("table_name"), F.col("batch_id"), F.col("line_no"), F.col("_attempt")),
-    )
-    # Probe the (large) key set with the candidates rather than the reverse, so
-    # Spark can broadcast the candidates when they are few.
-    taken = existing_ids.where(F.col("id").isNotNull()).select(F.col("id").alias("_cand"))
-    collisions = taken.join(candidates.select("_cand"), "_cand", "left_semi").distinct()
-    repeated = candidates.groupBy("_cand").count().where(F.col("count") > 1).select("_cand")
-    free = candidates.join(collisions, "_cand", "left_anti").join(repeated, "_cand", "left_anti")
-    chosen = free.groupBy(*keys).agg(F.min(F.struct("_attempt", "_cand")).alias("_pick")).select(
-        *keys, F.col("_pick._cand").alias("_new_id")
-    )
+    taken = existing_ids.where(F.col("id").isNotNull()).select(F.col("id").alias("_new_id"))
+    waiting, chosen, attempt = lines.where("assigned").select(*keys), None, 0
+    while True:
+        candidates = waiting.withColumn(
+            "_new_id",
+            uuid_form(F.lit(seed), F.col("table_name"), F.col("batch_id"), F.col("line_no"), F.lit(attempt)),
+        )
+        # Probe the (large) key set with the candidates rather than the reverse,
+        # so Spark can broadcast the candidates when they are few.
+        collisions = taken.join(candidates.select("_new_id"), "_new_id", "left_semi").distinct()
+        repeated = candidates.groupBy("_new_id").count().where(F.col("count") > 1).select("_new_id")
+        dropped = collisions.unionByName(repeated).distinct().withColumn("_dropped", F.lit(True))
+        tried = candidates.join(dropped, "_new_id", "left").checkpoint()
+        free = tried.where("_dropped IS NULL").select(*keys, "_new_id")
+        chosen = free if chosen is None else chosen.unionByName(free)
+        waiting = tried.where("_dropped").select(*keys)
+        if waiting.isEmpty():
+            break
+        taken, attempt = taken.unionByName(free.select("_new_id")), attempt + 1
     return (
         lines.join(chosen, keys, "left")
         .select(*keys, F.when(F.col("assigned"), F.col("_new_id")).otherwise(F.col("id")).alias("id"), "assigned")
@@ -153,7 +156,10 @@ def _decimal(text: Column, places: int, limit: int, name: str, dtype: DecimalTyp
     """(value, error) for decimal text: rounded half away from zero, 'type' or 'overflow'."""
     t = F.trim(text)
     is_number = t.rlike(_NUMBER)
-    wide = F.when(is_number, t.try_cast(DecimalType(38, 18)))
+    # Half away from zero depends on the first dropped digit alone; cutting the
+    # text there keeps the cast from rounding a first time.
+    digits = F.regexp_replace(t, rf"(\.[0-9]{{{places + 1}}})[0-9]+$", "$1")
+    wide = F.when(is_number, digits.try_cast(DecimalType(38, 18)))
     rounded = F.round(wide, places)
     overflow = is_number & (wide.isNull() | (F.abs(rounded) >= F.lit(limit)))
     value = F.when(is_number & ~overflow, rounded.cast(dtype))

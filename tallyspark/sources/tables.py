@@ -1,15 +1,20 @@
 """Typed scans of the payments tables.
 
 Each scan applies the declared schema instead of an inferred one and refuses a
-table whose files lack a declared column or store it with another type. The
-footer check merges the schemas of all files in a distributed job, so it reads
-metadata only; the data scan itself keeps Parquet filter pushdown and column
-pruning.
+table in which any file lacks a declared column or stores it with another type.
+The check reads the footers of all files in distributed jobs; the data scan
+itself keeps Parquet filter pushdown and column pruning.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from ..functions.dates import ensure_utc
@@ -32,6 +37,9 @@ def _same_type(stored, declared) -> bool:
     return stored == declared
 
 
+#: Stores that tasks can open without Spark.
+_OPEN_STORES = ("file", "gs", "hdfs", "s3", "s3a")
+
 _VERIFIED: dict[tuple, bool] = {}
 
 
@@ -62,6 +70,39 @@ def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
         _VERIFIED[key] = True
 
 
+def _file_columns(batches):
+    """Column names of each listed file, read from its footer on an executor."""
+    for batch in batches:
+        columns = []
+        for name in batch.column("file").to_pylist():
+            filesystem, inner = fs.FileSystem.from_uri(name.replace("s3a://", "s3://", 1))
+            with filesystem.open_input_file(inner) as file:
+                folders = [x.partition("=")[0] for x in inner.split("/") if "=" in x]
+                columns.append(pq.read_schema(file).names + folders)
+        yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(columns, pa.list_(pa.string()))], names=["file", "columns"])
+
+
+def _incomplete_files(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    """Up to five files that lack a declared column, with the columns they lack.
+
+    A merged schema can't show them: one complete file hides the others. Columns
+    kept in folder names count as present. In stores only Spark can open, it
+    reads the files' schemas one by one.
+    """
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    if len(files) < 2:
+        return []
+    if urlparse(files[0]).scheme in _OPEN_STORES:
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+        found = listed.mapInArrow(_file_columns, "file string, columns array<string>")
+    else:
+        one_by_one = [(f, spark.read.option("basePath", path).parquet(unquote(f)).columns) for f in files]
+        found = spark.createDataFrame(one_by_one, "file string, columns array<string>")
+    wanted = F.array(*[F.lit(f.name) for f in declared.fields])
+    lacking = found.select("file", F.array_except(wanted, "columns").alias("lacking"))
+    return [f"missing column {', '.join(r.lacking)} in {r.file}" for r in lacking.where(F.size("lacking") > 0).limit(5).collect()]
+
+
 def _check_footers(spark: SparkSession, path: str, declared: StructType) -> None:
     try:
         stored = spark.read.option("mergeSchema", "true").parquet(path).schema
@@ -76,6 +117,8 @@ def _check_footers(spark: SparkSession, path: str, declared: StructType) -> None
             problems.append(f"missing column {field.name}")
         elif not _same_type(found[field.name], field.dataType):
             problems.append(f"{field.name} is {found[field.name].simpleString()}, declared {field.dataType.simpleString()}")
+    if not problems:
+        problems = _incomplete_files(spark, path, declared)
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 

@@ -11,10 +11,12 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import as_collected, frames, merchant, txn
 from tallyspark.plans.validate import BatchValidation
 from tallyspark.schema import MERCHANT_BATCHES_SCHEMA, TXN_BATCHES_SCHEMA
+from tallyspark.sources.batches import conform_txn_batch
 
 M1 = "11111111-1111-4111-8111-111111111111"
 T_OMIT = ["id", "created_at"]
@@ -198,3 +200,23 @@ def test_assigned_ids_on_given_tables_collide_with_nothing(spark, odd):
         .unionByName(t.merchant_batches.select("id")).unionByName(t.txn_batches.select("id"))
     )
     assert new.join(taken, "id", "left_semi").count() == 0
+
+
+def test_amounts_round_once_from_the_full_text(spark):
+    texts = {"1.0049999999999999999": "1.00", "0.0049999999999999999999": "0.00", "1.005": "1.01", "-2.00500000000000000000001": "-2.01", "7": "7.00"}
+    rows = [txn_line(1, n, amount=text) for n, text in enumerate(texts, 1)]
+    df = spark.createDataFrame(rows, TXN_BATCHES_SCHEMA)
+    got = [str(r.amount) for r in conform_txn_batch(df.withColumn("created_at", F.lit(None).cast("string"))).orderBy("line_no").collect()]
+    assert got == list(texts.values())
+
+
+def test_lines_whose_candidates_are_taken_still_get_keys(spark):
+    from tallyspark.sources import batches
+
+    line = txn_line(1, 1)
+    lines = spark.createDataFrame([line], TXN_BATCHES_SCHEMA)
+    none = spark.createDataFrame([], MERCHANT_BATCHES_SCHEMA)
+    parts = [F.lit(batches.ID_SEED), F.lit("txn_batches"), F.lit(1).cast("bigint"), F.lit(1)]
+    taken = spark.range(5).select(batches.uuid_form(*parts, F.col("id").cast("int")).alias("id")).checkpoint()
+    (row,) = batches.assign_ids(none, lines, taken).collect()
+    assert row.id is not None and row.id not in {r.id for r in taken.collect()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import frames, merchant, txn
@@ -172,13 +173,49 @@ def test_load_recovers_from_a_stop_after_the_data_commit(spark, scratch):
     assert read_declared(spark, txns_path, TXNS_SCHEMA).count() == 3
     # A ledger holding the decisions but not the "appended" marks is what a
     # stop between the data commit and the mark leaves behind.
-    for part in ["decisions", "staged", "violations"]:
+    for part in ["decisions", "staged", "violations", "decided_lines"]:
         write_parquet(spark.read.parquet(f"{scratch}/ledger/{part}"), f"{scratch}/stopped/{part}")
     assert run(f"{scratch}/stopped") == first
     assert read_declared(spark, txns_path, TXNS_SCHEMA).count() == 3
     assert spark.read.parquet(f"{scratch}/stopped/appended").collect()[0].batch_id == 1
 
 
+@pytest.mark.parametrize("stop_after", ["violations", "staged", "decided_lines", "decisions", "some rows"])
+def test_load_is_exact_after_a_stop_at_any_write(spark, scratch, monkeypatch, stop_after):
+    from tallyspark.plans import load
+
+    merchants, txns_path = _stored(spark, scratch, [txn(M1, "5.00", tid="old")])
+    lines = [txn_line(1, 1), txn_line(1, 2), txn_line(1, 3), txn_line(2, 1, amount="n/a"), txn_line(3, 1)]
+    tb = spark.createDataFrame(lines, TXN_BATCHES_SCHEMA)
+    mb = spark.createDataFrame([], MERCHANT_BATCHES_SCHEMA)
+    write = load.write_parquet
+
+    class Stopped(Exception):
+        pass
+
+    def run(load_time):
+        stored = read_declared(spark, txns_path, TXNS_SCHEMA)
+        v = BatchValidation(mb, tb, merchants, stored, load_time=load_time)
+        return load_batches(spark, "txn_batches", v, txns_path, f"{scratch}/ledger").collect()
+
+    def stopping(df, path, **options):
+        if stop_after == "some rows" and path == txns_path:
+            write(df.orderBy("id").limit(1), path, **options)
+            raise Stopped
+        write(df, path, **options)
+        if path.endswith(f"/{stop_after}"):
+            raise Stopped
+
+    monkeypatch.setattr(load, "write_parquet", stopping)
+    with pytest.raises(Stopped):
+        run("2026-05-01 00:00:00")
+    monkeypatch.setattr(load, "write_parquet", write)
+    assert {r.batch_id: r.accepted for r in run("2026-05-02 00:00:00")} == {1: True, 2: False, 3: True}
+    ids = [r.id for r in read_declared(spark, txns_path, TXNS_SCHEMA).collect()]
+    assert len(ids) == len(set(ids)) == 5
+    assert load.read_ledger(spark, f"{scratch}/ledger", "violations", "batch_id bigint, rule string").count() == 1
+
+
 def test_failed_publication_leaves_the_previous_one(spark, scratch):
     from tallyspark.plans.storage import replace_table
 

@@ -38,3 +38,11 @@ def test_files_that_disagree_are_refused(spark, scratch, sf001):
     write_parquet(good.withColumn("amount", F.col("amount").cast("double")), f"{scratch}/t/part=b")
     with pytest.raises(SchemaMismatch):
         scan_txns(spark, f"{scratch}/t")
+
+
+def test_one_incomplete_file_is_refused_and_named(spark, scratch, sf001):
+    good = spark.read.parquet(f"{sf001}/txns.parquet")
+    write_parquet(good, f"{scratch}/t")
+    write_parquet(good.drop("commission_rate"), f"{scratch}/t", mode="append")
+    with pytest.raises(SchemaMismatch, match="missing column commission_rate in .*parquet"):
+        scan_txns(spark, f"{scratch}/t")

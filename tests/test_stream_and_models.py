@@ -175,3 +175,15 @@ def test_stream_loader_replay_appends_nothing_twice(spark, scratch):
     assert spark.read.parquet(f"{scratch}/txns").count() == 3
     late = spark.read.parquet(f"{scratch}/ledger/late_lines").collect()
     assert [(r.batch_id, r.line_no) for r in late] == [(1, 3)]
+
+
+def test_positions_of_many_rows_with_a_carried_column(spark):
+    df = spark.range(300_000).select(F.xxhash64("id").alias("v"), F.col("id").alias("k"), F.repeat(F.lit("x"), F.col("id").cast("int") % 50).alias("carried"))
+    got = global_positions(df, [F.asc("v")], partitions=9).toPandas().sort_values("v")
+    assert (got["position"].to_numpy() == range(1, 300_001)).all()
+
+
+def test_every_listed_heavy_key_is_joined(spark):
+    facts = spark.range(3_000).select(F.col("id").alias("k"))
+    dim = facts.withColumn("name", F.col("k").cast("string"))
+    assert join_splitting_hot_keys(facts, dim, "k", "inner", hot=facts).count() == 3_000
