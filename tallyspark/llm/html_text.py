@@ -28,6 +28,8 @@ IN_HEAD = frozenset("base link meta noscript script style template title".split(
 PARAGRAPHS = frozenset("blockquote dl fieldset figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
 LINES = frozenset("address article aside body caption dd details div dt figcaption footer form header html legend li main nav option section summary tr".split())
 
+TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+
 #: What an opening tag ends, and the elements that shield what lies outside them.
 _ROWS, _CELLS = frozenset({"tr", "td", "th"}), frozenset({"td", "th"})
 ENDS = {
@@ -98,6 +100,8 @@ def build_tree(html: str) -> Node:
         if tag in ("html", "body"):
             close(frozenset({"head"}), frozenset())
             continue
+        if tag in TABLE_PARTS and not any(n.tag == "table" for n in stack):
+            continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
             stack.pop()
         if tag in ENDS:

@@ -9,11 +9,11 @@ in some order, and such neighbours become candidates. Sorting by the whole
 signature goes as deep as each region needs: in a sparse region, neighbours
 share little more than a block, in a crowded one they share a long prefix.
 
-The search has two passes. The first looks at a few trees and joins most members
-of large groups. The second looks at all trees and, for each document, at the
-nearest ones that are not in its group yet, so it finds what is still apart and
-a large group adds no more candidates than its members need. Candidates are
-confirmed on whole texts.
+The search has several passes. The first looks at the next neighbours in a few
+trees and joins most members of large groups. Each later pass looks farther, but
+only at documents that are not in the same group yet, so it finds what is still
+apart, and a large group adds no more candidates than its members need.
+Candidates are confirmed on whole texts.
 """
 
 from __future__ import annotations
@@ -28,12 +28,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.words import groups, mix, read_words
+from tallyspark.llm.words import compress_texts, decompress_texts, groups, mix, read_words
 
 BLOCK = 4
 DEPTH = 16
 FIRST_TREES = 4
-NEIGHBOURS = 4
+#: Neighbours looked at in each pass.
+PASSES = (1, 2, 40)
+#: Values of the 16 in a tree's order, the shared block included, that a pair must have in common. A pair at a
+#: similarity of 0.8 has fewer in 7 % of the trees in which it shares a block.
+AGREEING = BLOCK + 8
 CHUNK = 200
 
 
@@ -117,7 +121,7 @@ def _neighbours(nearest: int, ends: bool):
             rows = np.concatenate([rows, np.frombuffer(b"".join(batch.column("place").to_pylist()), dtype=np.uint8).reshape(-1, width)])
             ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
             groups_ = np.concatenate([groups_, batch.column("component").to_numpy()])
-            at = np.arange(len(ids))
+            at, values = np.arange(len(ids)), rows.view(np.uint16)
             region = np.cumsum(np.concatenate([[0], (rows[1:, : 2 * BLOCK + 2] != rows[:-1, : 2 * BLOCK + 2]).any(axis=1)]))
             turn = np.concatenate([[True], groups_[1:] != groups_[:-1]])
             other = np.maximum.accumulate(np.where(turn, at, 0)) - 1
@@ -125,6 +129,7 @@ def _neighbours(nearest: int, ends: bool):
             for before in [*(at - k for k in range(1, nearest + 1)), other]:
                 ok = (at >= old) & (before >= 0)
                 ok[ok] = (region[at[ok]] == region[before[ok]]) & (groups_[at[ok]] != groups_[before[ok]])
+                ok[ok] = (values[at[ok]] == values[before[ok]]).sum(axis=1) >= AGREEING + 1
                 found.append(np.stack([ids[at[ok]], ids[before[ok]]]))
             pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
             yield out(pairs[0], pairs[1])
@@ -159,7 +164,7 @@ def _confirm(words: int, similar: int):
         links = table.filter(pc.is_valid(table["b"]))
         place = {x: i for i, x in enumerate(texts["doc_id"].to_pylist())}
         sets: list[np.ndarray] = []
-        for _, part in groups(texts["text"].combine_chunks()):
+        for _, part in groups(decompress_texts(texts["text"])):
             prints, bounds = _distinct_sets(part, words)
             sets += np.split(prints, bounds[1:-1])
         leader = list(range(len(place)))
@@ -199,8 +204,8 @@ def _links(docs: DataFrame, pairs: DataFrame, words: int, similar: int) -> DataF
     placed = pairs.join(group.join(sizes, "component"), pairs.a == F.col("node")).select("a", "b", F.xxhash64("component", F.pmod(F.hash("b"), "parts")).alias("chunk"))
     placed = placed.checkpoint()
     wanted = placed.select("chunk", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("chunk", "doc_id", F.lit(None).cast("long").alias("b"), "text")
-    rows = texts.unionByName(placed.select("chunk", F.col("a").alias("doc_id"), "b", F.lit(None).cast("string").alias("text")))
+    texts = compress_texts(docs.select("doc_id", "text")).join(wanted, "doc_id").select("chunk", "doc_id", F.lit(None).cast("long").alias("b"), "text")
+    rows = texts.unionByName(placed.select("chunk", F.col("a").alias("doc_id"), "b", F.lit(None).cast("binary").alias("text")))
     return rows.groupBy("chunk").applyInArrow(_confirm(words, similar), "a long, b long")
 
 
@@ -220,12 +225,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").checkpoint()
 
-    pairs = _candidates(distinct.withColumn("component", F.col("doc_id")), FIRST_TREES, 1).checkpoint()
-    links = _links(docs, pairs, words, similar).checkpoint()
-    joined = connected_components(links)
-    grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select("doc_id", "signature", F.coalesce("component", "doc_id").alias("component"))
-    pairs = _candidates(grouped, trees, NEIGHBOURS).checkpoint()
-    joined = connected_components(links.unionByName(_links(docs, pairs, words, similar)))
+    links, grouped = None, distinct.withColumn("component", F.col("doc_id"))
+    for number, nearest in enumerate(PASSES):
+        pairs = _candidates(grouped, trees if number else FIRST_TREES, nearest).checkpoint()
+        found = _links(docs, pairs, words, similar).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        joined = connected_components(links)
+        grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select("doc_id", "signature", F.coalesce("component", "doc_id").alias("component"))
     members = classes.join(joined, F.col("first_id") == F.col("node"), "left")
     members = members.select("set_key", F.coalesce("component", "first_id").alias("class_component"))
     out = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(members, "set_key", "left")
