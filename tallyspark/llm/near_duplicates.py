@@ -38,7 +38,7 @@ PASSES = (1, 2, 40)
 #: Values of the 16 in a tree's order, the shared block included, that a pair must have in common. A pair at a
 #: similarity of 0.8 has fewer in 7 % of the trees in which it shares a block.
 AGREEING = BLOCK + 8
-CHUNK = 200
+CHUNK = 1000
 
 
 def trees_for(threshold: float) -> int:
