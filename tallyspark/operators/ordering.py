@@ -59,3 +59,44 @@ def global_positions(
         out = out.withColumn(running_col, F.col("_local_sum") + F.col("_sum_before"))
         drop += ["_local_sum", "_sum_before"]
     return out.drop(*drop)
+
+
+def running_within(
+    df: DataFrame, group: list[str], order: list[str], sums: dict[str, Column] | None = None, latest: dict[str, Column] | None = None
+) -> DataFrame:
+    """Adds running sums (``sums``) and running maxima (``latest``) over the rows of each group up to and including each row.
+
+    ``group`` and ``order`` together must be unique per row. A group may hold any
+    share of all rows: rows are dealt to ranges of (group, order), and each range
+    takes over the totals of its first group from the ranges before. No other
+    group of a range began earlier, so at most one row per range is broadcast.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sums, latest = sums or {}, latest or {}
+    ranged = df.repartitionByRange(n, *group, *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
+    totals = [F.sum(c).alias(k) for k, c in sums.items()] + [F.max(c).alias(k) for k, c in latest.items()]
+    before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(_PART, *group)
+        .agg(*totals)
+        .select(
+            _PART,
+            *group,
+            F.count(F.lit(1)).over(before).alias("_ranges_before"),
+            *[F.sum(k).over(before).alias(f"_before_{k}") for k in sums],
+            *[F.max(k).over(before).alias(f"_before_{k}") for k in latest],
+        )
+        .where("_ranges_before > 0")
+        .drop("_ranges_before")
+    )
+    here = Window.partitionBy(_PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(
+        "*", *[F.sum(c).over(here).alias(k) for k, c in sums.items()], *[F.max(c).over(here).alias(k) for k, c in latest.items()]
+    )
+    joined = local.join(F.broadcast(carried), [_PART, *group], "left")
+    return joined.select(
+        *df.columns,
+        *[(F.col(k) + F.coalesce(f"_before_{k}", F.lit(0))).alias(k) for k in sums],
+        *[F.greatest(k, f"_before_{k}").alias(k) for k in latest],
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, channels, cohorts, integrity, merchants, revenue, risk
+from ..operators import approx, channels, cohorts, integrity, merchants, revenue, risk, statements
 from ..sources.tables import Tables
 
 
@@ -199,3 +199,23 @@ def scan_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).txns
+
+
+def merchant_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statements.merchant_ledger(Tables(spark, tables_dir).txns)
+
+
+def refund_lag_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statements.refund_lag_days(Tables(spark, tables_dir).txns)
+
+
+def unusual_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statements.unusual_payments(Tables(spark, tables_dir).txns)
+
+
+def revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statements.revenue_movements(Tables(spark, tables_dir).txns)
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statements.revenue_restatements(Tables(spark, tables_dir).txns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from tallyspark.operators import batch_checks, channels, cohorts, integrity, merchants, revenue, risk
+from tallyspark.operators import batch_checks, channels, cohorts, integrity, merchants, revenue, risk, statements
 from tallyspark.plans import batch_jobs, enforce, jobs, maintenance, reports
 from tallyspark.sources import batches as batch_sources
 from tallyspark.sources import tables
@@ -48,6 +48,11 @@ CASES = [
     ("duplicate_txns", integrity.DUPLICATE_TXNS_SQL, False),
     ("orphan_txns", integrity.ORPHAN_TXNS_SQL, False),
     ("txns_before_signup", integrity.TXNS_BEFORE_SIGNUP_SQL, False),
+    ("merchant_ledger", statements.MERCHANT_LEDGER_SQL, False),
+    ("refund_lag_days", statements.REFUND_LAG_DAYS_SQL, False),
+    ("unusual_payments", statements.UNUSUAL_PAYMENTS_SQL, False),
+    ("revenue_movements", statements.REVENUE_MOVEMENTS_SQL, False),
+    ("revenue_restatements", statements.REVENUE_RESTATEMENTS_SQL, False),
     ("scan_merchants", tables.SCAN_MERCHANTS_SQL, False),
     ("scan_txns", tables.SCAN_TXNS_SQL, False),
 ]
