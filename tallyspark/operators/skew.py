@@ -59,8 +59,10 @@ def join_splitting_hot_keys(
         hot = hot.select(F.col(key).alias(_HOT))
     hot = F.broadcast(hot)
     tagged = large.join(hot, large[key] == hot[_HOT], "left")
-    hot_rows = tagged.where(F.col(_HOT).isNotNull()).drop(_HOT)
-    cold_rows = tagged.where(F.col(_HOT).isNull()).drop(_HOT)
+    # Rows without a key match nothing; beside the heavy keys they stay where they are instead of meeting in one task.
+    apart = F.col(_HOT).isNotNull() | F.col(key).isNull()
+    hot_rows = tagged.where(apart).drop(_HOT)
+    cold_rows = tagged.where(~apart).drop(_HOT)
     hot_dim = dim.join(hot, dim[key] == hot[_HOT], "left_semi")
     hot_part = hot_rows.join(F.broadcast(hot_dim), key, how)
     cold_part = cold_rows.join(dim, key, how)

@@ -22,10 +22,10 @@ KEPT, DUPLICATE = "kept", "duplicate"
 
 def classify_txns(txns: DataFrame, merchants: DataFrame) -> DataFrame:
     """Distinct whole rows with ``copies`` and ``rule`` (NULL when the row breaks no rule)."""
-    rows = txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    versions = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
-    # The ids with the most distinct versions are the only heavy keys of this
-    # join, and the version counts already name them.
+    rows = txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    versions = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_versions")).where("_versions > 1").checkpoint()
+    # Few ids have more than one version, and those with the most are the only
+    # heavy keys of this join.
     heavy = versions.orderBy(F.desc("_versions"), F.asc("id")).limit(HOT_LIMIT).select("id")
     with_versions = join_splitting_hot_keys(rows, versions, "id", "left", hot=heavy)
     known = merchants.select(F.col("id").alias("merchant_id"), F.lit(True).alias("_known"))

@@ -1,9 +1,10 @@
-"""Jobs that write tables: generation, deletes, layout, constraint enforcement,
-publication and the churn model.
+"""Jobs that write tables: loading, generation, deletes, layout, constraint
+enforcement, publication, the nightly refresh and the churn model.
 
 Each takes a session and the folder of input tables. Outputs go to a new folder
-under the cluster's shared checkpoint directory (``spark.checkpoint.dir``),
-never to the inputs; the returned DataFrame reports what was written.
+under the cluster's shared checkpoint directory (``spark.checkpoint.dir``), and
+publications to the catalog, never to the inputs; the returned DataFrame reports
+what was written.
 """
 
 from __future__ import annotations
@@ -11,10 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import Tables
-from . import churn_model, enforce, generate, maintenance
+from ..sources.batches import DEFAULT_LOAD_TIME, MERCHANT_BATCHES, TXN_BATCHES
+from . import churn_model, enforce, generate, maintenance, refresh
+from .load import load_batches
 from .storage import work_dir, write_parquet
+from .validate import BatchValidation
 
 GENERATE_SEED = 42
+DASHBOARD_DATABASE = "dashboard"
+REFRESH_DATABASE = "payments"
+
+
+def _load(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = work_dir(spark, f"load-{table}")
+    validation = BatchValidation(t.merchant_batches, t.txn_batches, t.merchants, t.txns, DEFAULT_LOAD_TIME)
+    return load_batches(spark, table, validation, f"{out}/accepted", f"{out}/ledger")
+
+
+def load_txn_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the waiting transaction batches; accepted rows go to a folder to be read with the stored table."""
+    return _load(spark, tables_dir, TXN_BATCHES)
+
+
+def load_merchant_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the waiting merchant batches; accepted rows go to a folder to be read with the stored table."""
+    return _load(spark, tables_dir, MERCHANT_BATCHES)
 
 
 def generate_txns(spark: SparkSession, tables_dir: str, seed: int = GENERATE_SEED) -> DataFrame:
@@ -44,10 +67,13 @@ def enforce_txn_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enforce.enforce_txn_constraints(t.txns, t.merchants, f"{out}/txns", f"{out}/quarantine")
 
 
-def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_dashboard_tables(spark: SparkSession, tables_dir: str, database: str = DASHBOARD_DATABASE) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = work_dir(spark, "dashboard")
-    return maintenance.publish_dashboard(spark, t.merchants, t.txns, out)
+    return maintenance.publish_dashboard(spark, t.merchants, t.txns, database)
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, database: str = REFRESH_DATABASE) -> DataFrame:
+    return refresh.nightly_refresh(Tables(spark, tables_dir), database, work_dir(spark, "refresh"))
 
 
 def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ..operators import channels, cohorts, merchants as merchant_reports, revenu
 from ..operators.skew import join_splitting_hot_keys
 from ..operators.summary import merchant_month_facts, summary_from_facts
 from ..schema import TXNS_SCHEMA
-from .storage import replace_table, write_parquet
+from .storage import publish_tables, write_parquet
 
 DASHBOARD_REPORTS = [
     "monthly_revenue",
@@ -113,7 +113,7 @@ def dashboard_reports(spark: SparkSession, merchants: DataFrame, txns: DataFrame
     type facts (checkpointed); every report is derived from those facts.
     """
     facts = merchant_month_facts(txns).checkpoint()
-    summary = summary_from_facts(facts)
+    summary = summary_from_facts(facts).checkpoint()
     return {
         "monthly_revenue": revenue.monthly_revenue_from_pivot(revenue.monthly_pivot_from_facts(facts)),
         "channel_performance": channels.channel_performance(merchants, txns, summary),
@@ -124,22 +124,14 @@ def dashboard_reports(spark: SparkSession, merchants: DataFrame, txns: DataFrame
     }
 
 
-def publish_dashboard(
-    spark: SparkSession, merchants: DataFrame, txns: DataFrame, target_dir: str, fmt: str = "parquet"
-) -> DataFrame:
-    """Computes the six reports and publishes each as its own folder under ``target_dir``.
+def publish_dashboard(spark: SparkSession, merchants: DataFrame, txns: DataFrame, database: str) -> DataFrame:
+    """Computes the six reports and publishes each as ``database.<report>``; returns ``report, rows``.
 
-    The transactions are read and de-duplicated once for all six reports. Each
-    report replaces its previous publication only after it has been written in
-    full, so a failing report leaves the last good one readable. Returns
-    ``report, rows``.
+    The transactions are read and de-duplicated once for all six reports. A
+    failing report leaves the earlier publication of all six readable.
     """
-    counts = []
-    for name, df in dashboard_reports(spark, merchants, txns).items():
-        path = f"{target_dir.rstrip('/')}/{name}"
-        replace_table(df, path, fmt)
-        counts.append((name, spark.read.format(fmt).option("header", "true").load(path).count()))
-    return spark.createDataFrame(counts, "report string, rows bigint")
+    counts = publish_tables(dashboard_reports(spark, merchants, txns), database)
+    return spark.createDataFrame(list(counts.items()), "report string, rows bigint")
 
 
 # Reference SQL (DuckDB, tables as views) for the reports these jobs return.

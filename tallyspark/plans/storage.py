@@ -1,10 +1,8 @@
-"""Writing and replacing tables on the shared file system.
+"""Writing tables on the shared file system and publishing them in the catalog.
 
 Timestamps are written as microsecond ``TIMESTAMP_MICROS`` columns, whose
 min/max statistics Parquet readers can use for skipping (the legacy INT96
-encoding has none). Replacing a published table stages the new version next to
-the old one and swaps folder names, so a failed job never leaves readers
-without a table.
+encoding has none).
 """
 
 from __future__ import annotations
@@ -26,13 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame with ``schema`` if there is none."""
     if exists(spark, path):
@@ -57,23 +48,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
-    """Writes ``df`` as the new content of ``path`` without a window where ``path`` is missing
-    or partial.
+def publish_tables(tables: dict[str, DataFrame], database: str) -> dict[str, int]:
+    """Publishes each DataFrame in the catalog as ``database.name`` and returns its row count.
 
-    The new version is written to a staging folder first; only when that job
-    has succeeded is the old folder renamed aside and the staging folder
-    renamed into place. Returns where the previous version now lives, if any;
-    it is kept, not deleted.
+    Every version is a table of its own, and the published name is a view of the
+    newest. All versions are written before the first view is switched, so a
+    failure leaves the earlier publication as it was, and a reader sees an old
+    or a new version in full. Earlier versions stay, for readers that have begun
+    on them, until their owner drops them.
     """
-    spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{token}"
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    df.write.mode("errorifexists").format(fmt).option("header", "true").save(staging)
-    previous = None
-    if exists(spark, path):
-        previous = f"{path.rstrip('/')}.previous-{token}"
-        rename(spark, path, previous)
-    rename(spark, staging, path)
-    return previous
+    version = uuid.uuid4().hex[:12]
+    counts = {}
+    for name, df in tables.items():
+        spark = df.sparkSession
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        stored = f"`{database}`.`{name}__{version}`"
+        df.write.format("parquet").saveAsTable(stored)
+        counts[name] = spark.table(stored).count()
+    for name, df in tables.items():
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM `{database}`.`{name}__{version}`")
+    return counts

@@ -184,13 +184,14 @@ def start_batch_loader(
     checkpoint_dir: str,
     load_time,
     trigger_once: bool = False,
+    stored_txns: DataFrame | None = None,
 ) -> StreamingQuery:
     """Validates and loads transaction insert batches as their files land.
 
     Each increment runs the same all-or-nothing load as the batch job against
     the current target table, so keys of batches accepted earlier count as
-    stored keys. The load's ledger makes a replayed increment append nothing
-    twice.
+    stored keys, as do those of ``stored_txns``, rows kept outside the target.
+    The load's ledger makes a replayed increment append nothing twice.
     """
     from ..plans.load import load_batches
     from ..plans.validate import BatchValidation
@@ -202,6 +203,8 @@ def start_batch_loader(
         batch = batch.checkpoint()
         merchants = read_declared(spark, merchants_path, MERCHANTS_SCHEMA)
         stored = read_or_empty(spark, target_txns_path, TXNS_SCHEMA)
+        if stored_txns is not None:
+            stored = stored.unionByName(stored_txns)
         no_merchant_lines = spark.createDataFrame([], MERCHANT_BATCHES_SCHEMA)
         validation = BatchValidation(no_merchant_lines, batch, merchants, stored, load_time)
         load_batches(spark, TXN_BATCHES, validation, target_txns_path, ledger_dir)

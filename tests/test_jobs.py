@@ -139,15 +139,34 @@ def test_enforce_rule_order(spark, scratch):
     assert out == {"kept": 1, "duplicate": 1, "positive": 1, "domain": 1, "foreign_key": 1, "primary_key": 2}
 
 
-def test_publish_replaces_previous_publication(spark, scratch, sf001):
-    t = Tables(spark, sf001)
-    first = {r.report: r.rows for r in maintenance.publish_dashboard(spark, t.merchants, t.txns, scratch).collect()}
-    second = {r.report: r.rows for r in maintenance.publish_dashboard(spark, t.merchants, t.txns, scratch).collect()}
+def test_publish_replaces_previous_publication(spark, sf001):
+    from tallyspark.plans import jobs
+
+    first = {r.report: r.rows for r in jobs.publish_dashboard_tables(spark, sf001).collect()}
+    second = {r.report: r.rows for r in jobs.publish_dashboard_tables(spark, sf001).collect()}
     assert first == second and len(first) == 6
-    assert spark.read.parquet(f"{scratch}/monthly_revenue").count() == first["monthly_revenue"]
+    assert {name: spark.table(f"dashboard.{name}").count() for name in first} == first
     assert first["net_revenue_scorecard"] == 1
 
 
+def test_nightly_refresh_publishes_clean_tables_and_reports(spark, sf001):
+    from tallyspark.plans import jobs
+
+    first = {r.table_name: r.rows for r in jobs.nightly_refresh(spark, sf001, "refreshed").collect()}
+    merchants, txns = spark.table("refreshed.merchants"), spark.table("refreshed.transactions")
+    before = merchants.collect()
+    t = Tables(spark, sf001)
+    assert len(first) == 10 and first["merchants"] == merchants.count() and first["transactions"] == txns.count()
+    assert txns.select("id").distinct().count() == txns.count()
+    assert txns.join(merchants, txns.merchant_id == merchants.id, "left_anti").count() == 0
+    assert merchants.join(t.merchant_deletions, merchants.id == F.col("merchant_id"), "left_semi").count() == 0
+    direct = maintenance.dashboard_reports(spark, merchants, txns)
+    for name, report in direct.items():
+        assert sorted(map(str, spark.table(f"refreshed.{name}").collect())) == sorted(map(str, report.collect())), name
+    assert {r.table_name: r.rows for r in jobs.nightly_refresh(spark, sf001, "refreshed").collect()} == first
+    assert sorted(map(str, spark.table("refreshed.merchants").collect())) == sorted(map(str, before))
+
+
 def test_dashboard_reports_from_facts_equal_the_reports(spark, sf01):
     from tallyspark.plans import reports
 
@@ -216,21 +235,18 @@ def test_load_is_exact_after_a_stop_at_any_write(spark, scratch, monkeypatch, st
     assert load.read_ledger(spark, f"{scratch}/ledger", "violations", "batch_id bigint, rule string").count() == 1
 
 
-def test_failed_publication_leaves_the_previous_one(spark, scratch):
-    from tallyspark.plans.storage import replace_table
+def test_failed_publication_leaves_the_previous_one(spark):
+    from tallyspark.plans.storage import publish_tables
 
     good = spark.range(5).withColumnRenamed("id", "n")
-    replace_table(good, f"{scratch}/report")
+    assert publish_tables({"first": good, "second": good}, "trial") == {"first": 5, "second": 5}
     failing = spark.range(5).select(F.when(F.col("id") >= 0, F.raise_error(F.lit("report failed"))).alias("n"))
-    try:
-        replace_table(failing, f"{scratch}/report")
-    except Exception:
-        pass
-    else:
-        raise AssertionError("the failing report should have raised")
-    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/report").collect()) == [0, 1, 2, 3, 4]
-    replace_table(spark.range(2).withColumnRenamed("id", "n"), f"{scratch}/report")
-    assert spark.read.parquet(f"{scratch}/report").count() == 2
+    with pytest.raises(Exception, match="report failed"):
+        publish_tables({"first": spark.range(2), "second": failing}, "trial")
+    for name in ("first", "second"):
+        assert sorted(r.n for r in spark.table(f"trial.{name}").collect()) == [0, 1, 2, 3, 4]
+    publish_tables({"first": spark.range(2)}, "trial")
+    assert spark.table("trial.first").columns == ["id"] and spark.table("trial.first").count() == 2
 
 
 def test_merchant_load_appends_typed_rows(spark, scratch):
