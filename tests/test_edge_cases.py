@@ -200,3 +200,16 @@ def test_scorecard_relates_to_monthly_revenue(spark, sf01):
     monthly = revenue.monthly_revenue(t, since="1970-01-01").agg(F.sum("net_revenue"), F.sum("chargebacks")).collect()[0]
     score = revenue.net_revenue_scorecard(t).collect()[0].net_revenue
     assert score == monthly[0] + monthly[1]
+
+
+def test_running_totals_of_a_group_that_spans_all_ranges(spark):
+    from tallyspark.operators.ordering import running_within
+
+    rows = spark.range(50_000).selectExpr("IF(id % 10 = 0, concat('g', id % 70), 'large') AS g", "id AS n", "id * 7919 % 101 AS v")
+    got = running_within(rows, ["g"], ["n"], {"total": F.col("v")}, {"most": F.when(F.col("v") < 100, F.col("n"))})
+    total, most, wrong = {}, {}, 0
+    for r in sorted(got.collect(), key=lambda r: r.n):
+        total[r.g] = total.get(r.g, 0) + r.v
+        most[r.g] = r.n if r.v < 100 else most.get(r.g)
+        wrong += (r.total, r.most) != (total[r.g], most[r.g])
+    assert sum(1 for _ in total) == 8 and wrong == 0
