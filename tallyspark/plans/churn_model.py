@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from ..operators.summary import SUMMARY_COLUMNS, txn_measures
 from ..schema import CHURNED
 
 FOLDS = 5
+#: Width of the hashed channel and business type, however many free-text types there are.
+HASHED_WIDTH = 256
 NUMERIC = [
     "log_txns",
     "log_payments",
@@ -82,12 +84,10 @@ def merchant_features(merchants: DataFrame, txns: DataFrame) -> DataFrame:
 
 def _pipeline() -> Pipeline:
     stages = [
-        StringIndexer(inputCol="channel", outputCol="channel_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="business_kind", outputCol="kind_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["channel_ix", "kind_ix"], outputCols=["channel_oh", "kind_oh"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["channel", "business_kind"], outputCol="kinds", numFeatures=HASHED_WIDTH),
         VectorAssembler(inputCols=NUMERIC, outputCol="numeric"),
         StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["numeric_scaled", "channel_oh", "kind_oh"], outputCol="features"),
+        VectorAssembler(inputCols=["numeric_scaled", "kinds"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ]
     return Pipeline(stages=stages)
