@@ -1,4 +1,4 @@
-"""Near-duplicate documents by a MinHash LSH forest, confirmed on the full shingle sets.
+"""Near-duplicate documents: a MinHash LSH forest joins most of them, an exact search on rare shingles the rest.
 
 A document's set holds its distinct runs of consecutive words. Documents with
 equal sets are merged first, so any number of exact copies costs one entry. Each
@@ -9,16 +9,18 @@ in some order, and such neighbours become candidates. Sorting by the whole
 signature goes as deep as each region needs: in a sparse region, neighbours
 share little more than a block, in a crowded one they share a long prefix.
 
-The search has several passes. The first looks at the next neighbours in a few
-trees and joins most members of large groups. Each later pass looks farther, but
-only at documents that are not in the same group yet, so it finds what is still
-apart, and a large group adds no more candidates than its members need.
-Candidates are confirmed on whole texts.
+The forest joins most members of large groups in two cheap passes, but in a
+crowded region a partner can stand far away in every order. So a last search
+compares all documents that are still apart and share a rare shingle. Shingles
+have one common order, the rare ones first. Two similar documents differ in so few
+shingles that the first one they share is near the start of both, so looking
+at those starts finds every pair. What many documents have in common, such as a
+template, comes last and makes no candidates. Candidates are confirmed on whole
+texts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,18 +34,18 @@ from tallyspark.llm.words import compress_texts, decompress_texts, groups, mix,
 
 BLOCK = 4
 DEPTH = 16
-FIRST_TREES = 4
-#: Neighbours looked at in each pass.
-PASSES = (1, 2, 40)
-#: Values of the 16 in a tree's order, the shared block included, that a pair must have in common. A pair at a
-#: similarity of 0.8 has fewer in 7 % of the trees in which it shares a block.
+#: Trees and neighbours looked at in each pass of the forest.
+PASSES = ((4, 1), (8, 2))
+TREES = max(trees for trees, _ in PASSES)
+#: Values of the 16 in a tree's order, the shared block included, that neighbours must have in common to be compared.
 AGREEING = BLOCK + 8
 CHUNK = 1000
-
-
-def trees_for(threshold: float) -> int:
-    """Orders needed so that a pair at the threshold shares a first block in one of them, but for one in a million."""
-    return math.ceil(math.log(1e-6) / math.log(1 - threshold**BLOCK))
+#: One document in so many is read to learn which shingles are common, and so many of these are told apart.
+SAMPLED = 16
+COMMON = 1 << 19
+#: Bits in the digest of a document's set.
+BITS = 512
+PAIRS_AT_ONCE = 1 << 17
 
 
 def _distinct_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +58,49 @@ def _distinct_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
     return prints[new], np.searchsorted(owners[new], np.arange(len(texts) + 1))
 
 
-def _signatures(words: int, trees: int):
+def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample have, sorted, and their ranks from 1, the most common last.
+
+    They only set the order in which shingles are looked at: a better sample makes
+    the search faster, and any sample gives the same pairs.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in groups(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(_distinct_sets(texts, words)[0].view(np.int64))], names=["shingle"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text").mapInArrow(read, "shingle long")
+    found = sample.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
+    shingles = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], len(shingles) - order
+
+
+def _rarest(prints: np.ndarray, bounds: np.ndarray, common: tuple[np.ndarray, np.ndarray], similar: int) -> pa.Array:
+    """The start of each set in the common order, long enough to hold the first shingle shared with any similar set."""
+    sizes = np.diff(bounds)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    ranks = np.zeros(len(prints), dtype=np.int64)
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], prints), len(common[0]) - 1)
+        ranks = np.where(common[0][at] == prints, common[1][at], 0)
+    rare, known = np.flatnonzero(ranks == 0), np.flatnonzero(ranks)
+    order = np.concatenate([rare, known[np.lexsort((ranks[known], owners[known]))]])
+    order = order[np.argsort(owners[order], kind="stable")]
+    lengths = np.where(sizes > 0, sizes - -(-similar * sizes // 100) + 1, 0)
+    kept = order[np.arange(len(prints)) - bounds[owners] < lengths[owners]]
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(prints[kept].view(np.int64)))
+
+
+def _digests(prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, whether the number of its shingles in each of BITS classes is odd. Sets differ in at least as many shingles as their digests in bits."""
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    counts = np.bincount(rows * BITS + (prints >> np.uint64(20)).astype(np.int64) % BITS, minlength=(len(bounds) - 1) * BITS)
+    return np.packbits((counts & 1).astype(np.uint8).reshape(-1, BITS), axis=1)
+
+
+def _signatures(words: int, trees: int, similar: int, common: tuple[np.ndarray, np.ndarray]):
     rng = np.random.default_rng(7)
     factors = rng.integers(1, 2**63, trees * BLOCK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -79,6 +123,8 @@ def _signatures(words: int, trees: int):
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_key": pa.array([x.tobytes() for x in keys], pa.binary()),
                     "signature": pa.array([x.tobytes() for x in rows], pa.binary()),
+                    "digest": pa.array([x.tobytes() for x in _digests(prints, bounds)], pa.binary()),
+                    "rarest": _rarest(prints, bounds, common, similar),
                 })
 
     return sketch
@@ -148,13 +194,77 @@ def _neighbours(nearest: int, ends: bool):
 def _candidates(signatures: DataFrame, trees: int, nearest: int) -> DataFrame:
     """Distinct pairs of neighbours in any of the first ``trees`` orders of signatures (doc_id, signature, component)."""
     columns = "a long, b long, place binary, component long"
-    orders = signatures.mapInArrow(_orders(trees), "place binary, doc_id long, component long")
+    orders = signatures.select("doc_id", "signature", "component").mapInArrow(_orders(trees), "place binary, doc_id long, component long")
     found = orders.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id").mapInArrow(_neighbours(nearest, ends=True), columns).checkpoint()
     ends = found.where("b IS NULL").select("place", F.col("a").alias("doc_id"), "component").distinct()
     across = ends.coalesce(1).sortWithinPartitions("place", "doc_id").mapInArrow(_neighbours(nearest, ends=False), columns)
     return found.where("b IS NOT NULL").unionByName(across).select("a", "b").distinct()
 
 
+def _similar_enough(similar: int):
+    """Pairs (a, b) of documents of different components that share a shingle and whose sizes and digests allow a link.
+
+    Rows come sorted by shingle and part, the part's own rows before its visitors.
+    Each row is paired with the own rows before it.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("shingle", "part", "visitor", "doc_id", "component", "n_shingles", "early")
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            new = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
+            new.append(np.frombuffer(b"".join(batch.column("digest").to_pylist()), dtype=np.uint64).reshape(len(batch), -1))
+            rows = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            shingle, part, visitor, ids, component, sizes, early, digests = rows
+            old, at = len(ids) - len(batch), np.arange(len(ids))
+            starts = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (part[1:] != part[:-1])])
+            first = np.maximum.accumulate(np.where(starts, at, 0))
+            own = np.concatenate([[0], np.cumsum(~visitor)])
+            counts = np.where(at >= old, own[at] - own[first], 0)
+            ends = np.cumsum(counts)
+            done = 0
+            while done < len(ids):
+                to = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + PAIRS_AT_ONCE, side="right")))
+                n = counts[done:to]
+                b = np.repeat(at[done:to], n)
+                a = first[b] + np.arange(len(b)) - np.repeat(np.cumsum(n) - n, n)
+                small = np.where(sizes[a] < sizes[b], a, b)
+                total, least = sizes[a] + sizes[b], sizes[small]
+                ok = (component[a] != component[b]) & (early[small] | (sizes[a] == sizes[b])) & (100 * least >= similar * (total - least))
+                a, b, total = a[ok], b[ok], total[ok]
+                apart = np.bitwise_count(digests[a] ^ digests[b]).sum(axis=1, dtype=np.int64)
+                ok = apart <= total - 2 * -(-similar * total // (100 + similar))
+                pairs = np.unique(np.sort(np.stack([ids[a[ok]], ids[b[ok]]]), axis=0), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in pairs], names=["a", "b"])
+                done = to
+            stay = np.flatnonzero((at >= first[-1]) & ~visitor)
+            held = [x[stay] for x in rows]
+
+    return find
+
+
+def _apart(cards: DataFrame, similar: int) -> DataFrame:
+    """Every pair of similar documents of different components, and few others.
+
+    cards has doc_id, component, n_shingles, digest and rarest. Shingles that only
+    one component has are left out first. The documents of a very common shingle
+    are dealt to parts; those outside its largest component visit all parts.
+    """
+    n = F.col("n_shingles")
+    early = F.col("at") <= n - F.ceil(2 * similar * n / (100 + similar))
+    starts = cards.select("doc_id", "component", "n_shingles", F.posexplode("rarest").alias("at", "shingle")).select("doc_id", "component", "n_shingles", "shingle", early.alias("early"))
+    shared = starts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("reached")).where("low < high AND reached").select("shingle")
+    rows = starts.join(shared, "shingle").checkpoint()
+    sizes = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.ceil(F.sum("count") / CHUNK).cast("int").alias("parts"))
+    own = F.pmod(F.hash("doc_id"), "parts")
+    parts = F.when(F.col("component") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = rows.join(sizes, "shingle").join(cards.select("doc_id", "digest"), "doc_id").withColumn("own", own).withColumn("part", F.explode(parts)).withColumn("visitor", F.col("part") != F.col("own"))
+    dealt = dealt.select("shingle", "part", "visitor", "doc_id", "component", "n_shingles", "early", "digest")
+    return dealt.repartition("shingle", "part").sortWithinPartitions("shingle", "part", "visitor").mapInArrow(_similar_enough(similar), "a long, b long").distinct()
+
+
 def _confirm(words: int, similar: int):
     """Links of one chunk whose full sets are similar enough; pairs already joined by found links are skipped."""
 
@@ -219,19 +329,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
     component_id (the smallest doc_id of the group) and kept (whether that is
     the document itself).
     """
-    trees = trees_for(similar / 100)
-    sketches = docs.select("doc_id", "text").mapInArrow(_signatures(words, trees), "doc_id long, n_shingles long, set_key binary, signature binary").checkpoint()
+    common = _common_shingles(docs, words)
+    schema = "doc_id long, n_shingles long, set_key binary, signature binary, digest binary, rarest array<long>"
+    sketches = docs.select("doc_id", "text").mapInArrow(_signatures(words, TREES, similar, common), schema).checkpoint()
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").checkpoint()
+    distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").drop("set_key").checkpoint()
 
     links, grouped = None, distinct.withColumn("component", F.col("doc_id"))
-    for number, nearest in enumerate(PASSES):
-        pairs = _candidates(grouped, trees if number else FIRST_TREES, nearest).checkpoint()
+    for trees, nearest in (*PASSES, (0, 0)):
+        pairs = (_candidates(grouped, trees, nearest) if trees else _apart(grouped, similar)).checkpoint()
         found = _links(docs, pairs, words, similar).checkpoint()
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links)
-        grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select("doc_id", "signature", F.coalesce("component", "doc_id").alias("component"))
+        grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select(*distinct.columns, F.coalesce("component", "doc_id").alias("component"))
     members = classes.join(joined, F.col("first_id") == F.col("node"), "left")
     members = members.select("set_key", F.coalesce("component", "first_id").alias("class_component"))
     out = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(members, "set_key", "left")

@@ -46,6 +46,18 @@ def test_near_duplicates_equal_all_pairs(documents):
         assert [tuple(r) for r in got] == plain_groups(texts, k, similar)
 
 
+def test_pairs_are_found_among_many_documents_with_the_same_template(documents):
+    template, texts, pairs = prose(1, 185), [], {}
+    for s in range(2000):
+        own = prose(s + 10, 14)
+        texts.append(" ".join([*template, *own]))
+        if s % 20 == 0:
+            pairs[len(texts) - 1] = len(texts)
+            texts.append(" ".join([*template, *own[:2], *prose(s + 9000, 12)]))
+    got = near_duplicates.near_duplicate_groups(documents(texts), 3, 88).where("NOT kept").collect()
+    assert {r.component_id: r.doc_id for r in got} == pairs
+
+
 def test_only_the_first_of_a_group_stays(documents):
     docs = documents([" ".join(prose(1, 50))] * 3 + ["other words here", None])
     kept = near_duplicates.drop_near_duplicates(docs)
