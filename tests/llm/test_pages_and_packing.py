@@ -23,6 +23,11 @@ def test_page_is_laid_out_as_shown():
     assert shown == "Head\n\none\n\na bc\n\nx &\ny\n\n- first\n- second\n  3. inner\n\nName   Qty\napple  10\n\nk\n  v\n\n1 < 2"
 
 
+@pytest.mark.parametrize("tag", ['<a href="x"">', "<a title=Bob's>", '<a "x>', "<a x=1'/>", '<a b="1"c=\'>\'>', "<a b = '>' c=>", "<a href=/x/?a=\"b>"])
+def test_stray_quotes_end_with_their_tag(tag):
+    assert html_text.render(html_text.build_tree(f"one {tag}two</a> three")) == "one two three"
+
+
 def test_odd_pages_give_defined_text(spark):
     html = [None, "", "plain", "<p", "</div></td>x", "<td>a<td>b", "<div>" * 5000 + "deep", "<!-- a > b -->z", "<ul>loose<li>"]
     pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string")
