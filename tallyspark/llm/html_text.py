@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>))|(?!\s*+=))"""
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.S)
 _OPENS = re.compile(r"/?[a-zA-Z]|[!?]")
-_UNSEEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_START = re.compile(r"""\sstart\s*=\s*["']?(\d{1,9})""", re.I)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_USED = re.compile("hidden|style|start", re.I)
+_UNSEEN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_START = re.compile(r"\s*(\d{1,9})")
 
 DEEPEST = 512
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -42,6 +44,16 @@ ENDS = {
 }
 
 
+def read_attributes(source: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated name, the first counts."""
+    found = {}
+    for m in _ATTRIBUTES.finditer(source):
+        rest, _, value = m[0][1:].partition("=")
+        value = value.lstrip()
+        found.setdefault((m[0][0] + rest.rstrip()).lower(), unescape(value[1:-1] if value[:1] in ("'", '"') else value))
+    return found
+
+
 class Node:
     """An element with its children: nodes and pieces of text."""
 
@@ -49,8 +61,9 @@ class Node:
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.children = tag, []
-        self.seen = tag not in NOT_SHOWN and not (attributes and _UNSEEN.search(attributes))
-        self.start = int(m[1]) if tag == "ol" and (m := _START.search(attributes)) else 1
+        values = read_attributes(attributes) if _USED.search(attributes) else {}
+        self.seen = tag not in NOT_SHOWN and "hidden" not in values and not _UNSEEN.search(values.get("style", ""))
+        self.start = int(m[1]) if tag == "ol" and (m := _START.match(values.get("start", ""))) else 1
 
 
 def build_tree(html: str) -> Node:

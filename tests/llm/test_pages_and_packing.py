@@ -28,6 +28,12 @@ def test_stray_quotes_end_with_their_tag(tag):
     assert html_text.render(html_text.build_tree(f"one {tag}two</a> three")) == "one two three"
 
 
+def test_only_the_attributes_themselves_hide_an_element():
+    shown = ['title="a hidden gem"', 'data-style="display:none"', "class=hidden", 'title="style=display:none"']
+    unseen = ["hidden", 'HIDDEN=""', "a=1 hidden=hidden", "style='color: red; display : none'", "style=visibility:hidden"]
+    assert [html_text.render(html_text.build_tree(f"<div {x}><b>text</b></div>")) for x in shown + unseen] == ["text"] * 4 + [""] * 5
+
+
 def test_odd_pages_give_defined_text(spark):
     html = [None, "", "plain", "<p", "</div></td>x", "<td>a<td>b", "<div>" * 5000 + "deep", "<!-- a > b -->z", "<ul>loose<li>"]
     pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string")
