@@ -1,6 +1,7 @@
 """Line-first cleaning: bad lines go first, then the documents that lose too much with them.
 
-A line fails when no sentence ends in it, when it is a navigation bar, when it
+A line fails when no sentence ends in it, when most of it is a
+navigation bar, when it
 is full of symbols, or when it is a short stock phrase of web pages. Everything is
 built from Spark's own functions, one row per document and without a shuffle.
 """
@@ -21,7 +22,11 @@ MOST_SYMBOLS = 5
 
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*(?:\s|$)"""
 SEPARATOR = "[|›»•·]"
-NAVIGATION = r"(?:^|\s)[|›»•·](?:\s+\S+){1,3}\s+[|›»•·](?:\s|$)"
+QUOTED = "«([^«»]*)»"
+_WORD = r"(?![|›»•·](?:\s|$))\S+"
+#: Separators with one to three words between them, and as many words at both ends.
+NAVIGATION = rf"(?<!\S)(?:{_WORD}\s+){{0,3}}[|›»•·](?:(?:\s+{_WORD}){{1,3}}\s+[|›»•·](?!\S))+(?:\s+{_WORD}){{0,3}}"
+MOST_NAVIGATION = 50
 STOCK_LENGTH = 300
 STOCK_PHRASE = r"(?i)\b(?:all rights reserved|privacy policy|terms of (?:use|service)|accept (?:all )?cookies|enable javascript|skip to (?:main )?content|sign up for our newsletter)\b"
 
@@ -43,7 +48,8 @@ def _repeated_words(words: Column) -> Column:
 
 def _passes(line: Column) -> Column:
     """Cheap tests come first; each later one only sees the lines that need it."""
-    navigation = line.rlike(SEPARATOR) & line.rlike(NAVIGATION)
+    rest = F.length(F.regexp_replace(F.regexp_replace(line, QUOTED, "$1"), NAVIGATION, ""))
+    navigation = line.rlike(SEPARATOR) & (rest * 100 < F.length(line) * (100 - MOST_NAVIGATION))
     stock = (F.length(line) <= STOCK_LENGTH) & line.rlike(STOCK_PHRASE)
     symbols = F.regexp_count(line, F.lit(SYMBOL)) * 100 > F.length(line) * MOST_SYMBOLS
     return line.rlike(SENTENCE_END) & ~navigation & ~stock & ~symbols

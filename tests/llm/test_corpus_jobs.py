@@ -129,6 +129,14 @@ def test_quality_measures_and_verdicts(documents):
     assert rows[-1].clean_text == sentence
 
 
+def test_only_lines_that_are_mostly_menu_fail(documents):
+    long = " ".join(prose(1, 40))
+    good = ["Il faut répondre « oui » ou « non » selon la question posée dans le texte.", f"{long} | a | b | {long}.", "Il a dit « oui » et puis « non » ou « peut-être »."]
+    menus = ["Home | About us | Contact | Help.", "Start » Shop » Garden tools » Spades.", "| One | Two | Three |."]
+    rows = line_quality.clean_lines(documents(["\n".join([*good, *menus])])).collect()
+    assert rows[0].clean_text.split("\n") == good
+
+
 def test_languages_of_held_out_texts(documents):
     words = {"en": "the of and that with this from have", "de": "der und nicht mit auch einer über schön", "fr": "les des une dans pour être déjà où"}
     texts, langs = [], []
