@@ -1,38 +1,53 @@
 """License notices in documents, found by how well a known wording helps to compress them.
 
-Lines that speak of licensing are compressed twice: alone, and with each known
-wording as a zstandard raw dictionary. A wording that occurs in the line saves
+The words around each mention of licensing, across lines, are compressed twice: alone, and with each known
+wording as a zstandard raw dictionary. A wording that occurs there saves
 most of its own length. The wordings are ranked by that saving, and the first
-one whose words the line really has is reported with its exact differences.
+one whose words the text really has is reported with its exact differences.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CUE = r"(?i)licen[cs]e|all rights reserved|permission is hereby|redistribution and use|free software"
+CUE = r"(?i)licen[cs]e|all\W+rights\W+reserved|permission\W+is\W+hereby|hereby\W+granted|redistribution\W+and\W+use|free\W+software|unencumbered"
+
+_GNU = (("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"), ("LGPL-2.0", "GNU Library General Public License", "2"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "GNU Affero General Public License", "3"))
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
 #: Names of licenses (SPDX where there is one) and wordings that declare them.
 WORDINGS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("BSD", "Released under the BSD License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "This program is made available under the terms of the Eclipse Public License 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
+    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("all rights reserved", "All rights reserved."),
+    *((f"{name}-only", f"Licensed under the {title}, version {version}.") for name, title, version in _GNU),
+    *((f"{name}-or-later", f"Licensed under the {title}, version {version} or later.") for name, title, version in _GNU),
+    *((f"{name}-or-later", f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, title, version in _GNU),
+    *((f"CC-{code}-{version}", f"Licensed under a Creative Commons {title} {version} {kind} License.") for code, title in _CREATIVE_COMMONS.items() for version, kind in (("3.0", "Unported"), ("4.0", "International"))),
+    *((f"CC-{code}-{version}", f"Licensed under CC {code} {version}.") for code in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
 )
 MOST_DIFFERENT = 0.2
+#: Words that tell licenses apart. A notice has exactly those of its wording.
+TELLING = re.compile(r"v?\d[\d.]*|apache|mit|bsd|isc|gnu|[al]?gpl\S*|lesser|library|affero|general|documentation|mozilla|eclipse|boost|creative|commons|cc0?|by-\S+|attribution\S*|non-?commercial\S*|share-?alike|no-?deriv\S*|later|not")
+_CUE, _EDGES = re.compile(CUE), re.compile(r"^\W+|\W+$")
 _RESULT = "doc_id long, line int, license string, saved_bytes int, missing_words array<string>, added_words array<string>"
 
 
@@ -46,30 +61,41 @@ def differences(wording: list[str], words: list[str]) -> tuple[list[str], list[s
     return [w for k, w in enumerate(wording) if k not in has], [words[k] for k in range(blocks[0].b, blocks[-1].b + blocks[-1].size) if k not in used]
 
 
-def _blocks(line: str, longest: int) -> list[str]:
-    """The line itself, or the surroundings of each cue if the line is much longer than any wording."""
-    words = line.split()
-    if len(words) <= 3 * longest:
-        return [line]
-    text, blocks, before, at = " ".join(words), [], 0, 0
-    for m in re.finditer(CUE, text):
-        at += text.count(" ", before, m.start())
-        before = m.start()
-        blocks.append(" ".join(words[max(0, at - longest) : at + longest]))
-    return blocks
+def plain_words(text: str) -> list[str]:
+    """The words in lower case, without the punctuation around them; comment signs and the like are no words."""
+    return [w for x in text.lower().split() if (w := _EDGES.sub("", x))]
+
+
+def _notices(text: str, alone, known) -> Iterator[tuple]:
+    """Every notice of a text, with the line it begins in. Notices may run over any number of lines."""
+    words, lines = [], []
+    for number, line in enumerate(text.split("\n")):
+        found = plain_words(line)
+        words += found
+        lines += [number] * len(found)
+    longest = max(len(wording) for _, wording, _ in known) * 5 // 4
+    starts = list(accumulate((len(w) + 1 for w in words), initial=0))
+    taken = 0
+    for m in _CUE.finditer(" ".join(words)):
+        cue = bisect_right(starts, m.start()) - 1
+        if cue < taken:
+            continue
+        first = max(taken, cue - longest)
+        if found := _best(words[first : cue + longest], cue - first, alone, known):
+            start, end, *notice = found
+            yield lines[first + start], *notice
+            taken = first + end
 
 
 def _scan(wordings: tuple[tuple[str, str], ...]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alone = zstandard.ZstdCompressor(level=3)
-        known = [(name, text.lower().split(), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in wordings]
-        longest, cue = max(len(words) for _, words, _ in known), re.compile(CUE)
+        alone, known = zstandard.ZstdCompressor(level=3), []
+        for name, text in wordings:
+            words = plain_words(text)
+            dictionary = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=dictionary)))
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                for number, line in enumerate(text.as_py().split("\n")):
-                    if cue.search(line):
-                        rows += [(doc_id, number, *found) for block in _blocks(line, longest) if (found := _best(block.lower(), alone, known))]
+            rows = [(doc_id, *found) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")) for found in _notices(text.as_py(), alone, known)]
             columns = list(zip(*rows)) or [()] * 6
             types = [pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "line", "license", "saved_bytes", "missing_words", "added_words"])
@@ -77,24 +103,35 @@ def _scan(wordings: tuple[tuple[str, str], ...]):
     return scan
 
 
-def _best(block: str, alone, known) -> tuple | None:
-    data, words = block.encode(), block.split()
+def _best(words: list[str], cue: int, alone, known) -> tuple | None:
+    """The notice around the word at ``cue``: its first word, its end, its license and how its wording differs."""
+    data, there = " ".join(words).encode(), set(words)
     size = len(alone.compress(data))
-    ranked = sorted(((size - len(with_.compress(data)), k) for k, (_, _, with_) in enumerate(known)), reverse=True)
-    for saved, k in ranked:
+    likely = [k for k, (_, wording, _) in enumerate(known) if sum(w not in there for w in wording) <= MOST_DIFFERENT * len(wording)]
+    for saved, k in sorted(((size - len(known[k][2].compress(data)), k) for k in likely), reverse=True):
         name, wording, _ = known[k]
         if saved <= 0:
             return None
-        missing, added = differences(wording, words)
-        if len(missing) + len(added) <= MOST_DIFFERENT * len(wording):
-            return name, saved, missing, added
+        reach = len(wording) * 5 // 4
+        first = max(0, cue - reach)
+        near = words[first : cue + reach]
+        m = SequenceMatcher(None, wording, near, autojunk=False).find_longest_match()
+        slack = len(wording) // 5
+        first += max(0, m.b - m.a - slack)
+        near = words[first : first + len(wording) + 2 * slack]
+        blocks = [b for b in SequenceMatcher(None, wording, near, autojunk=False).get_matching_blocks() if b.size]
+        if not blocks or not first + blocks[0].b <= cue < first + blocks[-1].b + blocks[-1].size:
+            continue
+        missing, added = differences(wording, near)
+        if len(missing) + len(added) <= MOST_DIFFERENT * len(wording) and not any(TELLING.fullmatch(w) for w in missing + added):
+            return first + blocks[0].b, first + blocks[-1].b + blocks[-1].size, name, saved, missing, added
     return None
 
 
 def license_notices(docs: DataFrame, wordings: tuple[tuple[str, str], ...] = WORDINGS) -> DataFrame:
     """License notices of all documents: where they stand, what they declare and how their wording differs.
 
-    Lines are counted from 0. Letter case doesn't count. Documents without a
+    Lines are counted from 0. Letter case and punctuation around words don't count. Documents without a
     notice, null and empty texts give no row; a repeated notice is found each time.
     """
-    return docs.select("doc_id", "text").where(F.col("text").rlike(CUE)).mapInArrow(_scan(wordings), _RESULT).distinct()
+    return docs.select("doc_id", "text").where(F.col("text").rlike(CUE)).mapInArrow(_scan(wordings), _RESULT)

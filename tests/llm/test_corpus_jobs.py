@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import re
+import textwrap
 
 import pytest
 from llm_texts import prose
@@ -159,8 +160,17 @@ def test_license_notices_and_their_differences(documents):
     texts = [*ODD, "Some text.\nReleased under the MIT License.", "licensed under the apache license, version 2.0.", " ".join([*prose(1, 500), "Licensed under CC BY-NC 4.0.", *prose(2, 500)]), "A driving licence is needed.",
              "This work is licensed under the GNU General Public License, version 2."]
     rows = license_notices.license_notices(documents(texts)).orderBy("doc_id").collect()
-    assert [(r.doc_id - len(ODD), r.line, r.license) for r in rows] == [(0, 1, "MIT"), (1, 0, "Apache-2.0"), (2, 0, "CC-BY-NC-4.0"), (4, 0, "GPL-3.0-only")]
-    assert (rows[-1].missing_words, rows[0].missing_words) == (["3."], [])
+    assert [(r.doc_id - len(ODD), r.line, r.license) for r in rows] == [(0, 1, "MIT"), (1, 0, "Apache-2.0"), (2, 0, "CC-BY-NC-4.0"), (4, 0, "GPL-2.0-only")]
+    assert all(r.missing_words == r.added_words == [] for r in rows)
+
+
+def test_notices_that_run_over_lines(documents):
+    mit = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy'
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    texts = ["Title\n" + "\n".join(f"{sign}{x}" for x in textwrap.wrap(t, 70)) for t, sign in ((mit, ""), (bsd, " * "), (gpl, "# "))]
+    rows = license_notices.license_notices(documents(texts)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.line, r.license) for r in rows] == [(0, 1, "MIT"), (1, 1, "BSD"), (2, 1, "GPL-2.0-or-later")]
 
 
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicate_groups, repeated_passages.removal_report, repeated_passages.remove_repeated_passages, line_quality.clean_lines, language.language_of_documents, language.keep_identified, license_notices.license_notices])
