@@ -173,6 +173,12 @@ def test_notices_that_run_over_lines(documents):
     assert [(r.doc_id, r.line, r.license) for r in rows] == [(0, 1, "MIT"), (1, 1, "BSD"), (2, 1, "GPL-2.0-or-later")]
 
 
+def test_every_notice_of_a_line_is_found(documents):
+    line = "Released under the MIT License. Licensed under the Apache License, Version 2.0. All rights reserved. Released under the MIT License."
+    found = [r.license for r in license_notices.license_notices(documents([line])).collect()]
+    assert sorted(found) == ["Apache-2.0", "MIT", "MIT", "all rights reserved"]
+
+
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicate_groups, repeated_passages.removal_report, repeated_passages.remove_repeated_passages, line_quality.clean_lines, language.language_of_documents, language.keep_identified, license_notices.license_notices])
 def test_empty_table(documents, job):
     assert job(documents(["x"]).where("false")).collect() == []
