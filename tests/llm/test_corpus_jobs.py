@@ -179,6 +179,19 @@ def test_every_notice_of_a_line_is_found(documents):
     assert sorted(found) == ["Apache-2.0", "MIT", "MIT", "all rights reserved"]
 
 
+def test_the_deciding_words_decide(documents):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1-only",
+        "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        "Licensed under the Apache License, Version 1.1.": None,
+    }
+    found = {r.doc_id: r.license for r in license_notices.license_notices(documents(list(notices))).collect()}
+    assert [found.get(k) for k in range(len(notices))] == list(notices.values())
+
+
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicate_groups, repeated_passages.removal_report, repeated_passages.remove_repeated_passages, line_quality.clean_lines, language.language_of_documents, language.keep_identified, license_notices.license_notices])
 def test_empty_table(documents, job):
     assert job(documents(["x"]).where("false")).collect() == []
