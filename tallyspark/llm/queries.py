@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm import decontamination, html_text, language, license_notices, line_quality, near_duplicates, packing, repeated_passages, url_filter, web_archive
+from tallyspark.llm import decontamination, html_text, language, license_notices, line_quality, near_duplicates, packing, preference_quality, repeated_passages, source_divergence, url_filter, web_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in the documents."""
     return license_notices.license_notices(_table(spark, folder, "documents"))
+
+
+def document_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from pairs of labelled ones."""
+    return preference_quality.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
