@@ -272,7 +272,7 @@ def test_merchant_load_appends_typed_rows(spark, scratch):
 
 
 def test_load_of_given_batches_matches_reference_sql(spark, scratch, odd):
-    from conftest import duck
+    from sql_check import duck
     from tallyspark.plans.load import LOAD_TXN_BATCH_SQL
 
     t = Tables(spark, odd)

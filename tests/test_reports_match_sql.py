@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from tallyspark.operators import batch_checks, channels, cohorts, integrity, merchants, revenue, risk, statements
 from tallyspark.plans import batch_jobs, enforce, jobs, maintenance, reports
 from tallyspark.sources import batches as batch_sources

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from tallyspark.operators import approx, revenue
 from tallyspark.operators.ordering import global_positions
 from tallyspark.operators.skew import join_splitting_hot_keys
