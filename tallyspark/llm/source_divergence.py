@@ -81,10 +81,15 @@ def _price_column(count: Column, n: Column, v: Column) -> Column:
     return F.call_function("div", wide, (n + SMOOTHING * v).cast("decimal(20,0)")) + 1
 
 
+def _numbers(table: pa.Table, column: str) -> np.ndarray:
+    """The array in the only row of a table; a table without rows has an empty one."""
+    return table[column][0].values.to_numpy() if table.num_rows else np.zeros(0, dtype=np.int64)
+
+
 def _merge(left: pa.Table, right: pa.Table) -> pa.Table:
     """Price differences of one pair of sources over one block of terms."""
-    about = (left if left.num_rows else right).slice(0, 1).to_pylist()[0]
-    ids, counts = zip(*((np.array(t["ids"][0].as_py() if t.num_rows else [], np.int64), np.array(t["counts"][0].as_py() if t.num_rows else [], np.int64)) for t in (left, right)))
+    about = (left if left.num_rows else right).select(["lang", "a", "b", "n_a", "n_b", "v"]).to_pylist()[0]
+    ids, counts = zip(*((_numbers(t, "ids"), _numbers(t, "counts")) for t in (left, right)))
     totals = [about["n_a"] + SMOOTHING * about["v"], about["n_b"] + SMOOTHING * about["v"]]
     short, long = (0, 1) if len(ids[0]) <= len(ids[1]) else (1, 0)
     # Sorted keys let each search begin where the one before ended.
@@ -138,10 +143,13 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     """
     named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counted = named.mapInArrow(_count_terms, "lang string, source string, term string, count long, docs long")
-    grouped = counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")).checkpoint()
-    kept = grouped.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("docs")).where(F.col("docs") >= LEAST_DOCUMENTS)
-    kept = global_positions(kept.drop("docs"), [F.col("lang"), F.col("term")], position_col="term_id").checkpoint()
-    counts = grouped.drop("docs").join(kept, ["lang", "term"]).checkpoint()
+    # Tasks have added up most counts already, so one shuffle by term serves the groups and the language alike.
+    grouped = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    all_sources = Window.partitionBy("lang", "term")
+    grouped = grouped.select("lang", "source", "term", "count", F.sum("count").over(all_sources).alias("lang_count"), F.sum("docs").over(all_sources).alias("docs"))
+    common = grouped.where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs").checkpoint()
+    kept = global_positions(common.select("lang", "term", "lang_count").distinct(), [F.col("lang"), F.col("term")], position_col="term_id").checkpoint()
+    counts = common.drop("lang_count").join(kept, ["lang", "term"]).checkpoint()
 
     of_lang = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_count").alias("lang_n"))
     of_group = counts.groupBy("lang", "source").agg(F.sum("count").alias("n"))
