@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.expressions import let, words_of
+from tallyspark.llm.expressions import let, unused, words_of
 
 SHINGLE = 5
 SHARE = 80
@@ -72,5 +72,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """docs without those that contain a benchmark item."""
-    found = _small(contaminated_documents(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct().checkpoint())
-    return docs.join(found, docs["doc_id"] == F.col("_found"), "left_anti")
+    name = unused(docs, "found")
+    found = _small(contaminated_documents(docs, benchmark).select(F.col("doc_id").alias(name)).distinct().checkpoint())
+    return docs.join(found, docs["doc_id"] == F.col(name), "left_anti")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.expressions import unused
 from tallyspark.llm.words import groups
 
 BUCKETS = 1 << 16
@@ -150,6 +151,7 @@ def language_of_documents(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language the model recognises with at least even odds, columns unchanged."""
     model = train(docs.where(~held_out()))
-    tagged = predict(docs.sparkSession, docs.withColumnsRenamed({c: f"_{c}" for c in docs.columns if c in ("lang_pred", "score")}), model)
+    names = {c: unused(docs, c) if c.lower() in ("lang_pred", "score") else c for c in docs.columns}
+    tagged = predict(docs.sparkSession, docs.withColumnsRenamed(names), model)
     kept = tagged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= REJECT_BELOW))
-    return kept.select(*[F.col(f"_{c}" if c in ("lang_pred", "score") else c).alias(c) for c in docs.columns])
+    return kept.select(*[F.col(name).alias(c) for c, name in names.items()])

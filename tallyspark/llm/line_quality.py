@@ -1,8 +1,7 @@
 """Line-first cleaning: bad lines go first, then the documents that lose too much with them.
 
-A line fails when no sentence ends in it, when most of it is a
-navigation bar, when it
-is full of symbols, or when it is a short stock phrase of web pages. Everything is
+A line fails when no sentence ends in it or goes on in the next line, when most
+of it is a navigation bar, when it is full of symbols, or when it is a short stock phrase of web pages. Everything is
 built from Spark's own functions, one row per document and without a shuffle.
 """
 
@@ -20,12 +19,13 @@ MOST_REPEATED = 20
 MOST_LOST = 50
 MOST_SYMBOLS = 5
 
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*(?:\s|$)"""
-SEPARATOR = "[|›»•·]"
+SENTENCE_END = r"""[.!?:;…。！？।॥؟۔]["'”’»)\]]*(?:\s|$)"""
+#: The next line goes on with the sentence: it begins with a small letter, or one of a script without capitals.
+GOES_ON = r"^\s*[\p{Ll}\p{Lo}]"
+SEPARATOR = r"(?:^|\s)[|›»•·](?=\s|$)"
 QUOTED = "«([^«»]*)»"
-_WORD = r"(?![|›»•·](?:\s|$))\S+"
-#: Separators with one to three words between them, and as many words at both ends.
-NAVIGATION = rf"(?<!\S)(?:{_WORD}\s+){{0,3}}[|›»•·](?:(?:\s+{_WORD}){{1,3}}\s+[|›»•·](?!\S))+(?:\s+{_WORD}){{0,3}}"
+#: What stands between two separators of a navigation bar: up to three words.
+ENTRY = r"^\s*+\S++(?:\s++\S++){0,2}\s*+$"
 MOST_NAVIGATION = 50
 STOCK_LENGTH = 300
 STOCK_PHRASE = r"(?i)\b(?:all rights reserved|privacy policy|terms of (?:use|service)|accept (?:all )?cookies|enable javascript|skip to (?:main )?content|sign up for our newsletter)\b"
@@ -46,13 +46,21 @@ def _repeated_words(words: Column) -> Column:
     return let(prints, lambda p: F.when(F.size(F.array_distinct(p)) == F.size(p), F.lit(0)).otherwise(covered(p)))
 
 
-def _passes(line: Column) -> Column:
+def _navigation(line: Column) -> Column:
+    """Whether most of the line is short entries between separators. Splitting copes with any number of entries, which one pattern for a whole bar does not."""
+    def mostly_entries(parts: Column) -> Column:
+        entries = F.length(F.array_join(F.filter(parts, lambda x: x.rlike(ENTRY)), ""))
+        return (F.size(parts) > 2) & (entries * 100 > F.length(F.array_join(parts, "")) * MOST_NAVIGATION)
+
+    return line.rlike(SEPARATOR) & let(F.split(F.regexp_replace(line, QUOTED, "$1"), SEPARATOR), mostly_entries)
+
+
+def _passes(line: Column, following: Column) -> Column:
     """Cheap tests come first; each later one only sees the lines that need it."""
-    rest = F.length(F.regexp_replace(F.regexp_replace(line, QUOTED, "$1"), NAVIGATION, ""))
-    navigation = line.rlike(SEPARATOR) & (rest * 100 < F.length(line) * (100 - MOST_NAVIGATION))
+    sentence = line.rlike(SENTENCE_END) | F.coalesce(following.rlike(GOES_ON), F.lit(False))
     stock = (F.length(line) <= STOCK_LENGTH) & line.rlike(STOCK_PHRASE)
     symbols = F.regexp_count(line, F.lit(SYMBOL)) * 100 > F.length(line) * MOST_SYMBOLS
-    return line.rlike(SENTENCE_END) & ~navigation & ~stock & ~symbols
+    return sentence & ~_navigation(line) & ~stock & ~symbols
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     by_line = let(lines, lambda x: F.struct(
         (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         F.length(F.array_join(x, "")).alias("chars"),
-        F.filter(x, _passes).alias("good"),
+        F.filter(x, lambda line, i: _passes(line, F.get(x, i + 1))).alias("good"),
     ))
     found = texts.select("doc_id", by_word.alias("w"), by_line.alias("l"), F.regexp_count("text", F.lit(SYMBOL)).alias("n_symbols"))
     failed = (F.col("w.n_words") < LEAST_WORDS) | (F.col("w.n_repeat_words") * 100 > F.col("w.n_words") * MOST_REPEATED)

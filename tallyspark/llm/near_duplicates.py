@@ -25,11 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
+from tallyspark.llm.expressions import unused
 from tallyspark.llm.words import compress_texts, decompress_texts, groups, mix, read_words
 
 BLOCK = 4
@@ -40,6 +40,9 @@ TREES = max(trees for trees, _ in PASSES)
 #: Values of the 16 in a tree's order, the shared block included, that neighbours must have in common to be compared.
 AGREEING = BLOCK + 8
 CHUNK = 1000
+#: Shingles of the sets that a chunk of candidates holds, and texts that it unpacks at a time.
+CHUNK_SHINGLES = 1 << 21
+TEXTS_AT_ONCE = 64
 #: One document in so many is read to learn which shingles are common, and so many of these are told apart.
 SAMPLED = 16
 COMMON = 1 << 19
@@ -266,57 +269,65 @@ def _apart(cards: DataFrame, similar: int) -> DataFrame:
 
 
 def _confirm(words: int, similar: int):
-    """Links of one chunk whose full sets are similar enough; pairs already joined by found links are skipped."""
-
-    def check(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        texts = table.filter(pc.is_valid(table["text"]))
-        links = table.filter(pc.is_valid(table["b"]))
-        place = {x: i for i, x in enumerate(texts["doc_id"].to_pylist())}
-        sets: list[np.ndarray] = []
-        for _, part in groups(decompress_texts(texts["text"])):
-            prints, bounds = _distinct_sets(part, words)
-            sets += np.split(prints, bounds[1:-1])
-        leader = list(range(len(place)))
+    """Links whose full sets are similar enough; pairs that found links of the chunk already join are skipped.
+
+    Rows come sorted by chunk. In each, texts without others come first, and
+    their sets are held. Every later text is compared with those of its others
+    and let go, so that memory follows the first kind, which is bounded.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, sets, leader = None, {}, {}
 
         def top(i: int) -> int:
-            while leader[i] != i:
+            while leader.setdefault(i, i) != i:
                 leader[i] = leader[leader[i]]
                 i = leader[i]
             return i
 
-        found = []
-        for a, b in zip(links["doc_id"].to_pylist(), links["b"].to_pylist()):
-            i, j = place[a], place[b]
-            if top(i) == top(j):
-                continue
-            small, large = sorted((len(sets[i]), len(sets[j])))
-            if 100 * small < similar * large:
-                continue
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= similar * (small + large - both):
-                leader[top(i)] = top(j)
-                found.append((a, b))
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+        for batch in batches:
+            found = []
+            chunks, ids, others = (batch.column(c).to_pylist() for c in ("chunk", "doc_id", "others"))
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                for at, part in groups(decompress_texts(batch.column("text").slice(first, TEXTS_AT_ONCE))):
+                    prints, bounds = _distinct_sets(part, words)
+                    for k in range(len(part)):
+                        row, own = first + at + k, prints[bounds[k] : bounds[k + 1]]
+                        if chunks[row] != chunk:
+                            chunk, sets, leader = chunks[row], {}, {}
+                        if others[row] is None:
+                            sets[ids[row]] = own.copy()
+                            continue
+                        for b in others[row]:
+                            i, j = top(ids[row]), top(b)
+                            small, large = sorted((len(own), len(sets[b])))
+                            if i == j or 100 * small < similar * large:
+                                continue
+                            both = len(np.intersect1d(own, sets[b], assume_unique=True))
+                            if 100 * both >= similar * (small + large - both):
+                                leader[i] = j
+                                found.append((ids[row], b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return check
 
 
-def _links(docs: DataFrame, pairs: DataFrame, words: int, similar: int) -> DataFrame:
+def _links(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, words: int, similar: int) -> DataFrame:
     """The confirmed pairs.
 
     Pairs are dealt to chunks by candidate group and, in large groups, by their
-    larger document, which has few smaller neighbours. A text goes once to each
-    of its chunks.
+    larger document, which has few smaller neighbours. A chunk holds the sets of
+    its larger documents, CHUNK_SHINGLES on average at most, and reads the texts
+    of the smaller ones one after another. sizes has doc_id and n_shingles.
     """
-    group = connected_components(pairs)
-    sizes = group.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("parts"))
-    placed = pairs.join(group.join(sizes, "component"), pairs.a == F.col("node")).select("a", "b", F.xxhash64("component", F.pmod(F.hash("b"), "parts")).alias("chunk"))
-    placed = placed.checkpoint()
-    wanted = placed.select("chunk", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = compress_texts(docs.select("doc_id", "text")).join(wanted, "doc_id").select("chunk", "doc_id", F.lit(None).cast("long").alias("b"), "text")
-    rows = texts.unionByName(placed.select("chunk", F.col("a").alias("doc_id"), "b", F.lit(None).cast("binary").alias("text")))
-    return rows.groupBy("chunk").applyInArrow(_confirm(words, similar), "a long, b long")
+    group = connected_components(pairs).join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    parts = group.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).alias("parts"))
+    placed = pairs.join(group.join(parts, "component"), pairs.b == F.col("node")).select("a", "b", F.xxhash64("component", F.pmod(F.hash("b"), "parts")).alias("chunk")).checkpoint()
+    held = placed.select("chunk", F.col("b").alias("doc_id"), F.lit(None).cast("array<long>").alias("others")).distinct()
+    read = placed.groupBy("chunk", F.col("a").alias("doc_id")).agg(F.collect_list("b").alias("others"))
+    rows = compress_texts(docs.select("doc_id", "text")).join(held.unionByName(read), "doc_id").select("chunk", "doc_id", "others", "text")
+    sorted_rows = rows.repartition("chunk").sortWithinPartitions("chunk", F.col("others").isNotNull())
+    return sorted_rows.mapInArrow(_confirm(words, similar), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) -> DataFrame:
@@ -339,7 +350,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
     links, grouped = None, distinct.withColumn("component", F.col("doc_id"))
     for trees, nearest in (*PASSES, (0, 0)):
         pairs = (_candidates(grouped, trees, nearest) if trees else _apart(grouped, similar)).checkpoint()
-        found = _links(docs, pairs, words, similar).checkpoint()
+        found = _links(docs, distinct, pairs, words, similar).checkpoint()
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links)
         grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select(*distinct.columns, F.coalesce("component", "doc_id").alias("component"))
@@ -351,6 +362,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one document, that of the smallest id, of each near-duplicate group."""
-    others = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(others, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """docs with one document, that of the smallest id, of each near-duplicate group. Null and empty texts are all kept."""
+    name = unused(docs, "dropped")
+    others = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias(name))
+    return docs.join(others, docs["doc_id"] == F.col(name), "left_anti")

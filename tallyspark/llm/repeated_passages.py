@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyspark.llm.expressions import unused
 from tallyspark.llm.words import Words, compress_texts, decompress_texts, groups, mix, read_words
 
 WINDOW = 50
@@ -133,14 +134,16 @@ def _covered(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
-    return compress_texts(docs).join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    """docs with compressed texts and, as last column, the repeated spans of each."""
+    key, name = unused(docs, "span_id"), unused(docs, "spans")
+    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.struct("start", "windows")).alias(name))
+    return compress_texts(docs).join(spans, F.col("doc_id") == F.col(key), "left").drop(key)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(decompress_texts(batch.column("text")), batch.column("_spans")):
+        for text, spans in zip(decompress_texts(batch.column("text")), batch.column(batch.num_columns - 1)):
             words = (text.as_py() or "").encode().split()
             runs = _covered(spans.as_py())
             total = len(words)
@@ -185,7 +188,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = _cut(decompress_texts(batch.column("text")), batch.column("_spans"))
+            texts = _cut(decompress_texts(batch.column("text")), batch.column(batch.num_columns - 1))
             yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
     marked = _with_spans(docs)
@@ -193,5 +196,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     out = marked.mapInArrow(cut, schema)
     if "n_chars" in docs.columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(recounted))
+        out = out.withColumn("n_chars", F.when(F.col(marked.columns[-1]).isNull(), F.col("n_chars")).otherwise(recounted))
     return out.select(docs.columns)

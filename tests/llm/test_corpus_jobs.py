@@ -195,3 +195,14 @@ def test_the_deciding_words_decide(documents):
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicate_groups, repeated_passages.removal_report, repeated_passages.remove_repeated_passages, line_quality.clean_lines, language.language_of_documents, language.keep_identified, license_notices.license_notices])
 def test_empty_table(documents, job):
     assert job(documents(["x"]).where("false")).collect() == []
+
+
+def test_long_menus_fail_and_sentences_of_other_scripts_or_over_many_lines_pass(documents):
+    menu = " | ".join(f"Item {k}" for k in range(100_000))
+    hindi = "यह एक साफ़ वाक्य है जो पढ़ा जा सकता है।\nदूसरी पंक्ति में भी एक पूरा वाक्य लिखा हुआ है।"
+    wrapped = textwrap.fill(" ".join(prose(5, 60)) + " end.", 50)
+    titles = "\n".join(w.capitalize() for w in prose(6, 60))
+    texts = [menu, hindi, wrapped, titles, f"{wrapped}\n| Home | About us | Contact |"]
+    got = line_quality.clean_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.kept for r in got] == [False, True, True, False, True]
+    assert got[4].clean_text == wrapped
