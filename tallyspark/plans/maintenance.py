@@ -113,14 +113,22 @@ def dashboard_reports(spark: SparkSession, merchants: DataFrame, txns: DataFrame
     type facts (checkpointed); every report is derived from those facts.
     """
     facts = merchant_month_facts(txns).checkpoint()
-    summary = summary_from_facts(facts).checkpoint()
+    return reports_from_totals(spark, merchants, facts, facts)
+
+
+def reports_from_totals(spark: SparkSession, merchants: DataFrame, by_merchant: DataFrame, by_month: DataFrame) -> dict[str, DataFrame]:
+    """The six dashboard reports from totals per merchant and type and per month and type.
+
+    Both have the measures of ``merchant_month_facts`` and may be split further.
+    """
+    summary = summary_from_facts(by_merchant).checkpoint()
     return {
-        "monthly_revenue": revenue.monthly_revenue_from_pivot(revenue.monthly_pivot_from_facts(facts)),
-        "channel_performance": channels.channel_performance(merchants, txns, summary),
+        "monthly_revenue": revenue.monthly_revenue_from_pivot(revenue.monthly_pivot_from_facts(by_month)),
+        "channel_performance": channels.channel_performance(merchants, None, summary),
         "monthly_churn": cohorts.monthly_churn(spark, merchants),
-        "top_merchants": merchant_reports.top_merchants(merchants, txns, summary=summary),
-        "revenue_leakage": risk.revenue_leakage(merchants, txns, summary=summary),
-        "net_revenue_scorecard": revenue.net_revenue_from_facts(facts),
+        "top_merchants": merchant_reports.top_merchants(merchants, None, summary=summary),
+        "revenue_leakage": risk.revenue_leakage(merchants, None, summary=summary),
+        "net_revenue_scorecard": revenue.net_revenue_from_facts(by_month),
     }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -48,24 +49,54 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: View in each database that names the version readers see of every published table.
+VERSIONS = "published_versions"
+
+
+def published_versions(spark: SparkSession, database: str) -> dict[str, str]:
+    """The current version of each table published in ``database``."""
+    if not spark.catalog.tableExists(f"`{database}`.`{VERSIONS}`"):
+        return {}
+    return {r.table_name: r.version for r in spark.table(f"`{database}`.`{VERSIONS}`").collect()}
+
+
+def read_version(spark: SparkSession, database: str, name: str, version: str) -> DataFrame:
+    """One version of a published table, current or not."""
+    return spark.table(f"`{database}`.`{name}__versions`").where(F.col("version") == version).drop("version")
+
+
 def publish_tables(tables: dict[str, DataFrame], database: str) -> dict[str, int]:
     """Publishes each DataFrame in the catalog as ``database.name`` and returns its row count.
 
-    Every version is a table of its own, and the published name is a view of the
-    newest. All versions are written before the first view is switched, so a
-    failure leaves the earlier publication as it was, and a reader sees an old
-    or a new version in full. Earlier versions stay, for readers that have begun
-    on them, until their owner drops them.
+    The rows go to a new partition ``version`` of ``name__versions``, and the
+    published name is a view of the version that ``published_versions`` names.
+    That one view is replaced after all tables are written. So readers see all
+    tables of one publication, never a mixture, and a failure leaves the earlier one
+    as it was. Tables published by others in the same database keep their
+    version; only one publication may run in a database at a time. Earlier
+    versions stay for readers that have begun on them. Their owner drops them with
+    ``ALTER TABLE name__versions DROP PARTITION`` or by deleting their folder.
     """
-    version = uuid.uuid4().hex[:12]
+    spark = next(iter(tables.values())).sparkSession
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    version = f"v{uuid.uuid4().hex[:12]}"
     counts = {}
     for name, df in tables.items():
-        spark = df.sparkSession
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        stored = f"`{database}`.`{name}__{version}`"
-        df.write.format("parquet").saveAsTable(stored)
-        counts[name] = spark.table(stored).count()
-    for name, df in tables.items():
-        df.sparkSession.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM `{database}`.`{name}__{version}`")
+        stored = f"`{database}`.`{name}__versions`"
+        df.withColumn("version", F.lit(version)).write.format("parquet").mode("append").partitionBy("version").saveAsTable(stored)
+        counts[name] = read_version(spark, database, name, version).count()
+    current = published_versions(spark, database)
+    _point_to(spark, database, current | dict.fromkeys(tables, version))
+    for name in tables.keys() - current.keys():
+        columns = ", ".join(f"`{c}`" for c in tables[name].columns)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM `{database}`.`{name}__versions` "
+            f"WHERE version = (SELECT max(version) FROM `{database}`.`{VERSIONS}` WHERE table_name = '{name}')"
+        )
     return counts
+
+
+def _point_to(spark: SparkSession, database: str, versions: dict[str, str]) -> None:
+    rows = ", ".join(f"('{name}', '{version}')" for name, version in sorted(versions.items()))
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{VERSIONS}` AS SELECT * FROM VALUES {rows} AS t(table_name, version)")
