@@ -41,7 +41,7 @@ TREES = max(trees for trees, _ in PASSES)
 AGREEING = BLOCK + 8
 CHUNK = 1000
 #: Shingles of the sets that a chunk of candidates holds, and texts that it unpacks at a time.
-CHUNK_SHINGLES = 1 << 21
+CHUNK_SHINGLES = 1 << 19
 TEXTS_AT_ONCE = 64
 #: One document in so many is read to learn which shingles are common, and so many of these are told apart.
 SAMPLED = 16
@@ -315,14 +315,18 @@ def _confirm(words: int, similar: int):
 def _links(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, words: int, similar: int) -> DataFrame:
     """The confirmed pairs.
 
-    Pairs are dealt to chunks by candidate group and, in large groups, by their
-    larger document, which has few smaller neighbours. A chunk holds the sets of
+    Pairs are dealt to chunks by the smallest partner of their larger document, which
+    most members of a group have in common, and in large groups by the larger
+    document itself. A chunk holds the sets of
     its larger documents, CHUNK_SHINGLES on average at most, and reads the texts
     of the smaller ones one after another. sizes has doc_id and n_shingles.
     """
-    group = connected_components(pairs).join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    parts = group.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).alias("parts"))
-    placed = pairs.join(group.join(parts, "component"), pairs.b == F.col("node")).select("a", "b", F.xxhash64("component", F.pmod(F.hash("b"), "parts")).alias("chunk")).checkpoint()
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    first = both.groupBy("a").agg(F.min("b").alias("first")).select(F.col("a").alias("b"), F.least("a", "first").alias("first"))
+    group = pairs.join(first, "b").groupBy("b").agg(F.min("first").alias("group")).join(sizes.select(F.col("doc_id").alias("b"), "n_shingles"), "b").checkpoint()
+    parts = group.groupBy("group").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).alias("parts"))
+    chunks = group.join(parts, "group").select("b", F.xxhash64("group", F.pmod(F.hash("b"), "parts")).alias("chunk"))
+    placed = pairs.join(chunks, "b").select("a", "b", "chunk").checkpoint()
     held = placed.select("chunk", F.col("b").alias("doc_id"), F.lit(None).cast("array<long>").alias("others")).distinct()
     read = placed.groupBy("chunk", F.col("a").alias("doc_id")).agg(F.collect_list("b").alias("others"))
     rows = compress_texts(docs.select("doc_id", "text")).join(held.unionByName(read), "doc_id").select("chunk", "doc_id", "others", "text")
