@@ -17,6 +17,7 @@ from ..sources.batches import (
     MERCHANT_BATCHES,
     TXN_BATCHES,
 )
+from .skew import join_splitting_hot_keys
 
 def _conform_failed(column: str):
     """True when conforming reported the column as unparsable or overflowing."""
@@ -61,7 +62,7 @@ def check_foreign_key(txn_lines: DataFrame, merchants: DataFrame) -> DataFrame:
         named.select("merchant_id"), "merchant_id", "left_semi"
     ).distinct()
     return (
-        named.join(found, "merchant_id", "left_anti")
+        join_splitting_hot_keys(named, found, "merchant_id", "left_anti")
         .select(
             F.lit(TXN_BATCHES).alias("table_name"),
             "batch_id",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import Tables
 from ..sources.batches import DEFAULT_LOAD_TIME, MERCHANT_BATCHES, TXN_BATCHES
-from . import churn_model, enforce, generate, maintenance, refresh
+from . import churn_model, enforce, generate, maintenance, refresh, retry, volume_forecast
 from .load import load_batches
 from .storage import work_dir, write_parquet
 from .validate import BatchValidation
@@ -40,6 +40,12 @@ def load_merchant_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, MERCHANT_BATCHES)
 
 
+def retry_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorts the lines of rejected batches; both kinds go to a new folder."""
+    t = Tables(spark, tables_dir)
+    return retry.retry_rejected_lines(BatchValidation(t.merchant_batches, t.txn_batches, t.merchants, t.txns, DEFAULT_LOAD_TIME), work_dir(spark, "retry"))
+
+
 def generate_txns(spark: SparkSession, tables_dir: str, seed: int = GENERATE_SEED) -> DataFrame:
     """Generates transactions for the merchants table, writes them as a txns table and reads it back."""
     out = work_dir(spark, "generated-txns")
@@ -79,3 +85,8 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, database: str = REFRES
 def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return churn_model.churn_propensity(t.merchants, t.txns)
+
+
+def merchant_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return volume_forecast.merchant_volume_forecast(t.merchants, t.txns)

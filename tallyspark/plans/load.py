@@ -2,9 +2,7 @@
 
 A batch is appended only if none of its lines breaks a rule. Batches are taken
 in ascending ``batch_id``, so a key already claimed by an earlier accepted batch
-is one more primary-key violation. That dependency is resolved with per-key
-minimums over the batches that share keys, repeated until every such batch is
-decided; no step pairs batches with each other.
+is one more primary-key violation (see ``shared_keys``).
 
 Restarts are safe. Each attempt writes its rows, with new keys, to a ledger
 under a token of its own; the decisions come last and name the token, so what a
@@ -21,65 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.batch_checks import BATCH_VIOLATIONS_SQL
+from ..operators.skew import join_splitting_hot_keys
 from ..schema import MERCHANTS_SCHEMA, TXNS_SCHEMA
 from ..sources.batches import MERCHANT_BATCHES, TXN_BATCHES
 from ..sources.tables import read_declared
+from .shared_keys import resolve_shared_keys
 from .storage import exists, read_or_empty, write_parquet
 from .validate import BatchValidation
 
 SUMMARY_COLUMNS = ["batch_id", "lines", "violations", "accepted"]
 
 
-def resolve_shared_keys(line_keys: DataFrame, base_ok: DataFrame) -> DataFrame:
-    """Which batches survive the "key of an earlier accepted batch" rule.
-
-    ``line_keys``: ``batch_id, id`` of every keyed line; ``base_ok``:
-    ``batch_id, ok`` for every batch, ``ok`` meaning no other violation.
-    Returns ``batch_id, accepted`` for every batch. Batches sharing no key with
-    another batch are decided at once; the rest are settled in rounds, each of
-    which decides at least the earliest undecided batch.
-    """
-    keys = line_keys.where(F.col("id").isNotNull()).select("batch_id", "id").distinct()
-    shared = keys.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-    contested_keys = keys.join(shared, "id", "left_semi")
-    contested = contested_keys.select("batch_id").distinct()
-    # status: 1 accepted, 0 rejected, NULL undecided
-    status = (
-        base_ok.join(contested.withColumn("_contested", F.lit(True)), "batch_id", "left")
-        .select(
-            "batch_id",
-            F.when(~F.col("ok"), F.lit(0))
-            .when(F.col("_contested").isNull(), F.lit(1))
-            .alias("status"),
-        )
-        .checkpoint()
-    )
-    while status.where(F.col("status").isNull()).limit(1).count() > 0:
-        live = contested_keys.join(status, "batch_id").where(F.col("status").isNull() | (F.col("status") == 1))
-        per_key = live.groupBy("id").agg(
-            F.min(F.when(F.col("status") == 1, F.col("batch_id"))).alias("_first_accepted"),
-            F.min("batch_id").alias("_first_live"),
-        )
-        undecided = contested_keys.join(status.where(F.col("status").isNull()), "batch_id", "left_semi")
-        votes = (
-            undecided.join(per_key, "id", "left")
-            .groupBy("batch_id")
-            .agg(
-                F.max(F.coalesce(F.col("_first_accepted") < F.col("batch_id"), F.lit(False))).alias("_claimed"),
-                F.min(F.coalesce(F.col("_first_live") >= F.col("batch_id"), F.lit(True))).alias("_first"),
-            )
-        )
-        decided = votes.select(
-            "batch_id", F.when(F.col("_claimed"), F.lit(0)).when(F.col("_first"), F.lit(1)).alias("_new")
-        )
-        status = (
-            status.join(decided, "batch_id", "left")
-            .select("batch_id", F.coalesce("status", "_new").alias("status"))
-            .checkpoint()
-        )
-    return status.select("batch_id", (F.col("status") == 1).alias("accepted"))
-
-
 def decide(lines: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-batch summary and the full violation list, cross-batch key rule included.
 
@@ -100,7 +50,7 @@ def decide(lines: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFram
         .agg(F.min("batch_id").alias("_claimed_by"))
     )
     claimed = (
-        lines.join(first_accepted, "id")
+        join_splitting_hot_keys(lines, first_accepted, "id")
         .where(F.col("_claimed_by") < F.col("batch_id"))
         .select("batch_id", "line_no", F.lit("id").alias("column_name"), F.lit("primary_key").alias("rule"))
     )
@@ -234,7 +184,7 @@ def _staged_schema(schema: StructType) -> StructType:
 # shared, as new keys collide with nothing.
 
 
-def _load_sql(table: str) -> str:
+def _decisions_sql(table: str) -> str:
     return f"""
 WITH RECURSIVE base AS (
   SELECT DISTINCT batch_id, line_no, column_name, rule FROM ({BATCH_VIOLATIONS_SQL}) x WHERE table_name = '{table}'),
@@ -258,7 +208,12 @@ d AS (
 cross_batch AS (
   SELECT l.batch_id, l.line_no, 'id' AS column_name, 'primary_key' AS rule
   FROM lines l JOIN d ON d.batch_id = l.batch_id WHERE l.id IS NOT NULL AND list_contains(d.before, l.id)),
-every AS (SELECT * FROM base UNION SELECT * FROM cross_batch)
+every AS (SELECT * FROM base UNION SELECT batch_id, line_no, column_name, rule FROM cross_batch)
+"""
+
+
+def _load_sql(table: str) -> str:
+    return f"""{_decisions_sql(table)}
 SELECT d.batch_id, d.lines,
        CAST((SELECT count(*) FROM every e WHERE e.batch_id = d.batch_id) AS BIGINT) AS violations,
        d.accepted
@@ -266,5 +221,23 @@ FROM d
 """
 
 
+def retry_sql(table: str) -> str:
+    """The lines of rejected batches of one table with the reasons that keep each from loading."""
+    return f"""
+SELECT * FROM ({_decisions_sql(table)},
+taken AS (SELECT DISTINCT l.id FROM lines l JOIN d USING (batch_id) WHERE d.accepted AND l.id IS NOT NULL),
+own AS (SELECT batch_id, line_no, list(DISTINCT column_name || ':' || rule) AS own FROM every GROUP BY ALL),
+unloaded AS (
+  SELECT l.*, coalesce(own.own, CAST([] AS VARCHAR[])) AS own, l.id IS NOT NULL AND l.id IN (FROM taken) AS taken
+  FROM lines l JOIN d USING (batch_id) LEFT JOIN own USING (batch_id, line_no) WHERE NOT d.accepted),
+r AS (
+  SELECT *, taken OR (id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM unloaded e WHERE e.id = u.id AND len(e.own) = 0 AND NOT e.taken AND (e.batch_id, e.line_no) < (u.batch_id, u.line_no))) AS late
+  FROM unloaded u),
+x AS (SELECT *, list_sort(list_distinct(own || CASE WHEN late THEN ['id:primary_key'] ELSE CAST([] AS VARCHAR[]) END)) AS reasons FROM r)
+SELECT '{table}' AS table_name, batch_id, line_no, len(reasons) = 0 AS fit, reasons FROM x)
+"""
+
+
 LOAD_TXN_BATCH_SQL = _load_sql("txn_batches")
 LOAD_MERCHANT_BATCH_SQL = _load_sql("merchant_batches")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, channels, cohorts, integrity, merchants, revenue, risk, statements
+from ..operators import approx, channels, cohorts, cube, integrity, merchants, revenue, risk, risk_history, settlements, statements, survival
 from ..sources.tables import Tables
 
 
@@ -219,3 +219,23 @@ def revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.revenue_restatements(Tables(spark, tables_dir).txns)
+
+
+def merchant_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return settlements.merchant_settlements(t.merchants, t.txns)
+
+
+def cohort_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return survival.cohort_survival(t.merchants, t.txns)
+
+
+def risk_flag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return risk_history.risk_flag_history(t.merchants, t.txns)
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cube.dashboard_cube(t.merchants, t.txns)

@@ -11,7 +11,8 @@ from builders import frames, merchant, txn
 from test_batches import M1, txn_line
 from tallyspark.operators import integrity
 from tallyspark.plans import enforce, generate, maintenance
-from tallyspark.plans.load import decide, load_batches, resolve_shared_keys
+from tallyspark.plans.load import decide, load_batches
+from tallyspark.plans.shared_keys import resolve_shared_keys
 from tallyspark.plans.storage import write_parquet
 from tallyspark.plans.validate import BatchValidation
 from tallyspark.schema import MERCHANT_BATCHES_SCHEMA, MERCHANTS_SCHEMA, TXN_BATCHES_SCHEMA, TXNS_SCHEMA

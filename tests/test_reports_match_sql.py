@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sql_check import assert_same_rows, duck
-from tallyspark.operators import batch_checks, channels, cohorts, integrity, merchants, revenue, risk, statements
+from tallyspark.operators import batch_checks, channels, cohorts, cube, integrity, merchants, revenue, risk, risk_history, settlements, statements, survival
 from tallyspark.plans import batch_jobs, enforce, jobs, maintenance, reports
 from tallyspark.sources import batches as batch_sources
 from tallyspark.sources import tables
@@ -53,6 +53,10 @@ CASES = [
     ("unusual_payments", statements.UNUSUAL_PAYMENTS_SQL, False),
     ("revenue_movements", statements.REVENUE_MOVEMENTS_SQL, False),
     ("revenue_restatements", statements.REVENUE_RESTATEMENTS_SQL, False),
+    ("merchant_settlements", settlements.MERCHANT_SETTLEMENTS_SQL, False),
+    ("cohort_survival", survival.COHORT_SURVIVAL_SQL, False),
+    ("risk_flag_history", risk_history.RISK_FLAG_HISTORY_SQL, False),
+    ("dashboard_cube", cube.DASHBOARD_CUBE_SQL, False),
     ("scan_merchants", tables.SCAN_MERCHANTS_SQL, False),
     ("scan_txns", tables.SCAN_TXNS_SQL, False),
 ]
