@@ -21,6 +21,7 @@ texts.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -334,6 +335,12 @@ def _links(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, words: int, simi
     return sorted_rows.mapInArrow(_confirm(words, similar), "a long, b long")
 
 
+def _free_shuffles(docs: DataFrame) -> None:
+    """Lets Spark delete the shuffle files of finished steps, which it does only when the driver collects garbage."""
+    gc.collect()
+    docs.sparkSession.sparkContext._jvm.System.gc()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) -> DataFrame:
     """Groups of documents that are linked, directly or through others.
 
@@ -353,7 +360,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
 
     links, grouped = None, distinct.withColumn("component", F.col("doc_id"))
     for trees, nearest in (*PASSES, (0, 0)):
+        _free_shuffles(docs)
         pairs = (_candidates(grouped, trees, nearest) if trees else _apart(grouped, similar)).checkpoint()
+        _free_shuffles(docs)
         found = _links(docs, distinct, pairs, words, similar).checkpoint()
         links = found if links is None else links.unionByName(found)
         joined = connected_components(links)
