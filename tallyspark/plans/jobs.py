@@ -11,33 +11,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..schema import SCHEMAS
 from ..sources.tables import Tables
 from ..sources.batches import DEFAULT_LOAD_TIME, MERCHANT_BATCHES, TXN_BATCHES
-from . import churn_model, enforce, generate, maintenance, refresh, retry, volume_forecast
+from . import churn_model, email_reports as mail, enforce, generate, maintenance, refresh, retry, volume_forecast
 from .load import load_batches
-from .storage import work_dir, write_parquet
+from .storage import read_or_empty, work_dir, write_parquet
 from .validate import BatchValidation
 
 GENERATE_SEED = 42
 DASHBOARD_DATABASE = "dashboard"
 REFRESH_DATABASE = "payments"
+LOAD_TARGET = "spark.tallyspark.load.target"
 
 
-def _load(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def loaded(spark: SparkSession, stored: DataFrame, target: str, name: str) -> DataFrame:
+    """A stored table together with the rows that loads into ``target`` have added to it."""
+    return stored.unionByName(read_or_empty(spark, f"{target}/{name}.parquet", SCHEMAS[name]))
+
+
+def _load(spark: SparkSession, tables_dir: str, table: str, target: str | None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    out = work_dir(spark, f"load-{table}")
-    validation = BatchValidation(t.merchant_batches, t.txn_batches, t.merchants, t.txns, DEFAULT_LOAD_TIME)
-    return load_batches(spark, table, validation, f"{out}/accepted", f"{out}/ledger")
+    target = target or spark.conf.get(LOAD_TARGET, None) or work_dir(spark, f"load-{table}")
+    merchants, txns = (loaded(spark, stored, target, name) for stored, name in ((t.merchants, "merchants"), (t.txns, "txns")))
+    validation = BatchValidation(t.merchant_batches, t.txn_batches, merchants, txns, DEFAULT_LOAD_TIME)
+    name = "txns" if table == TXN_BATCHES else "merchants"
+    return load_batches(spark, table, validation, f"{target}/{name}.parquet", f"{target}/ledger/{table}")
+
 
+def load_txn_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Loads the waiting transaction batches into ``<target>/txns.parquet``.
 
-def load_txn_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the waiting transaction batches; accepted rows go to a folder to be read with the stored table."""
-    return _load(spark, tables_dir, TXN_BATCHES)
+    ``target`` is by default the folder that the session's setting
+    ``spark.tallyspark.load.target`` names, or else a new one. Batches loaded there
+    before are not loaded again. ``loaded`` reads the stored table with them.
+    """
+    return _load(spark, tables_dir, TXN_BATCHES, target)
 
 
-def load_merchant_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the waiting merchant batches; accepted rows go to a folder to be read with the stored table."""
-    return _load(spark, tables_dir, MERCHANT_BATCHES)
+def load_merchant_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Loads the waiting merchant batches into ``<target>/merchants.parquet``; see ``load_txn_batch``."""
+    return _load(spark, tables_dir, MERCHANT_BATCHES, target)
 
 
 def retry_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +104,9 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return volume_forecast.merchant_volume_forecast(t.merchants, t.txns)
+
+
+def email_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one message per channel, with the merchants that need attention, to a new folder."""
+    t = Tables(spark, tables_dir)
+    return mail.write_email_reports(spark, t.merchants, t.txns, work_dir(spark, "email"))

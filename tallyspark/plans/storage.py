@@ -25,6 +25,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Writes one small file; fails if it exists."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame with ``schema`` if there is none."""
     if exists(spark, path):
