@@ -115,6 +115,6 @@ def incremental_refresh(merchants: DataFrame, txns: DataFrame, database: str, un
     now = published_versions(spark, database)
     changes = []
     for name in DASHBOARD_REPORTS:
-        old = read_version(spark, database, name, before[name]) if name in before else None
-        changes.append((name, counts[name], *_changes(read_version(spark, database, name, now[name]), old)))
+        old = read_version(spark, database, before[name]) if name in before else None
+        changes.append((name, counts[name], *_changes(read_version(spark, database, now[name]), old)))
     return spark.createDataFrame(changes, "report string, rows bigint, added_rows bigint, removed_rows bigint")

@@ -7,9 +7,11 @@ encoding has none).
 
 from __future__ import annotations
 
+import time
 import uuid
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,50 +65,59 @@ def work_dir(spark: SparkSession, name: str) -> str:
 VERSIONS = "published_versions"
 
 
-def published_versions(spark: SparkSession, database: str) -> dict[str, str]:
-    """The current version of each table published in ``database``."""
+def published_versions(spark: SparkSession, database: str) -> dict[str, Row]:
+    """The current version of each table published in ``database``: table_name, stored and version."""
+    return {r.table_name: r for r in sorted(_versions(spark, database), key=lambda r: r.version)}
+
+
+def _versions(spark: SparkSession, database: str) -> list[Row]:
     if not spark.catalog.tableExists(f"`{database}`.`{VERSIONS}`"):
-        return {}
-    return {r.table_name: r.version for r in spark.table(f"`{database}`.`{VERSIONS}`").collect()}
+        return []
+    return spark.table(f"`{database}`.`{VERSIONS}`").collect()
 
 
-def read_version(spark: SparkSession, database: str, name: str, version: str) -> DataFrame:
+def read_version(spark: SparkSession, database: str, published: Row) -> DataFrame:
     """One version of a published table, current or not."""
-    return spark.table(f"`{database}`.`{name}__versions`").where(F.col("version") == version).drop("version")
+    return spark.table(f"`{database}`.`{published.stored}`").where(F.col("version") == published.version).drop("version")
 
 
 def publish_tables(tables: dict[str, DataFrame], database: str) -> dict[str, int]:
     """Publishes each DataFrame in the catalog as ``database.name`` and returns its row count.
 
-    The rows go to a new partition ``version`` of ``name__versions``, and the
+    The rows go to a new partition ``version`` of a stored table, and the
     published name is a view of the version that ``published_versions`` names.
     That one view is replaced after all tables are written. So readers see all
     tables of one publication, never a mixture, and a failure leaves the earlier one
-    as it was. Tables published by others in the same database keep their
-    version; only one publication may run in a database at a time. Earlier
-    versions stay for readers that have begun on them. Their owner drops them with
-    ``ALTER TABLE name__versions DROP PARTITION`` or by deleting their folder.
+    as it was. A table whose columns change gets a new stored table, and its view
+    follows right after. Tables published by others in the same database keep
+    their version; only one publication may run in a database at a time. Earlier
+    versions stay for readers that have begun on them; their owner drops them.
     """
     spark = next(iter(tables.values())).sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    version = f"v{uuid.uuid4().hex[:12]}"
-    counts = {}
+    before = _versions(spark, database)
+    version = f"v{time.time_ns():020d}"
+    new, counts = [], {}
     for name, df in tables.items():
-        stored = f"`{database}`.`{name}__versions`"
-        df.withColumn("version", F.lit(version)).write.format("parquet").mode("append").partitionBy("version").saveAsTable(stored)
-        counts[name] = read_version(spark, database, name, version).count()
-    current = published_versions(spark, database)
-    _point_to(spark, database, current | dict.fromkeys(tables, version))
-    for name in tables.keys() - current.keys():
-        columns = ", ".join(f"`{c}`" for c in tables[name].columns)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM `{database}`.`{name}__versions` "
-            f"WHERE version = (SELECT max(version) FROM `{database}`.`{VERSIONS}` WHERE table_name = '{name}')"
-        )
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+        published = Row(table_name=name, stored=f"{name}__{zlib.crc32(columns.encode()):08x}", version=version)
+        df.withColumn("version", F.lit(version)).write.format("parquet").mode("append").partitionBy("version").saveAsTable(f"`{database}`.`{published.stored}`")
+        counts[name] = read_version(spark, database, published).count()
+        new.append(published)
+    replaced = {r.stored for r in new}
+    _point_to(spark, database, [r for r in before if r.stored not in replaced] + new)
+    shown = {r.table_name: r.stored for r in sorted(before, key=lambda r: r.version)}
+    for r in new:
+        if shown.get(r.table_name) != r.stored:
+            columns = ", ".join(f"`{c}`" for c in tables[r.table_name].columns)
+            spark.sql(
+                f"CREATE OR REPLACE VIEW `{database}`.`{r.table_name}` AS SELECT {columns} FROM `{database}`.`{r.stored}` "
+                f"WHERE version = (SELECT max(version) FROM `{database}`.`{VERSIONS}` WHERE stored = '{r.stored}')"
+            )
     return counts
 
 
-def _point_to(spark: SparkSession, database: str, versions: dict[str, str]) -> None:
-    rows = ", ".join(f"('{name}', '{version}')" for name, version in sorted(versions.items()))
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{VERSIONS}` AS SELECT * FROM VALUES {rows} AS t(table_name, version)")
+def _point_to(spark: SparkSession, database: str, versions: list[Row]) -> None:
+    rows = ", ".join(f"('{r.table_name}', '{r.stored}', '{r.version}')" for r in versions)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{VERSIONS}` AS SELECT * FROM VALUES {rows} AS t(table_name, stored, version)")

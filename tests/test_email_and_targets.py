@@ -34,9 +34,9 @@ def test_messages_hold_the_figures_and_name_the_lists(spark, sf001, scratch):
 
 
 def test_second_load_into_a_folder_adds_nothing(spark, sf01, scratch):
-    first = sorted(map(tuple, jobs.load_txn_batch(spark, sf01, scratch).collect()))
-    stored = Tables(spark, sf01).txns
-    rows = jobs.loaded(spark, stored, scratch, "txns").count()
+    first = sorted(map(tuple, jobs.load_merchant_batch(spark, sf01, scratch).collect()))
+    stored = Tables(spark, sf01).merchants
+    rows = jobs.loaded(spark, stored, scratch, "merchants").count()
     assert rows == stored.count() + sum(r[1] for r in first if r[3])
-    assert sorted(map(tuple, jobs.load_txn_batch(spark, sf01, scratch).collect())) == first
-    assert jobs.loaded(spark, stored, scratch, "txns").count() == rows > stored.count()
+    assert sorted(map(tuple, jobs.load_merchant_batch(spark, sf01, scratch).collect())) == first
+    assert jobs.loaded(spark, stored, scratch, "merchants").count() == rows > stored.count()
