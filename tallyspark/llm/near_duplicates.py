@@ -9,7 +9,7 @@ in some order, and such neighbours become candidates. Sorting by the whole
 signature goes as deep as each region needs: in a sparse region, neighbours
 share little more than a block, in a crowded one they share a long prefix.
 
-The forest joins most members of large groups in two cheap passes, but in a
+The forest joins most members of large groups in one cheap pass, but in a
 crowded region a partner can stand far away in every order. So a last search
 compares all documents that are still apart and share a rare shingle. Shingles
 have one common order, the rare ones first. Two similar documents differ in so few
@@ -21,7 +21,6 @@ texts.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,15 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.components import connected_components
+from tallyspark.llm.components import connected_components, free_shuffles
 from tallyspark.llm.expressions import unused
 from tallyspark.llm.words import compress_texts, decompress_texts, groups, mix, read_words
 
 BLOCK = 4
 DEPTH = 16
-#: Trees and neighbours looked at in each pass of the forest.
-PASSES = ((4, 1), (8, 2))
-TREES = max(trees for trees, _ in PASSES)
+#: Orders of the forest, and rows before each that it is compared with in every order.
+TREES, NEAREST = 8, 1
 #: Values of the 16 in a tree's order, the shared block included, that neighbours must have in common to be compared.
 AGREEING = BLOCK + 8
 CHUNK = 1000
@@ -328,19 +326,14 @@ def _links(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, words: int, simi
     parts = group.groupBy("group").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).alias("parts"))
     chunks = group.join(parts, "group").select("b", F.xxhash64("group", F.pmod(F.hash("b"), "parts")).alias("chunk"))
     placed = pairs.join(chunks, "b").select("a", "b", "chunk").checkpoint()
-    held = placed.select("chunk", F.col("b").alias("doc_id"), F.lit(None).cast("array<long>").alias("others")).distinct()
-    read = placed.groupBy("chunk", F.col("a").alias("doc_id")).agg(F.collect_list("b").alias("others"))
-    rows = compress_texts(docs.select("doc_id", "text")).join(held.unionByName(read), "doc_id").select("chunk", "doc_id", "others", "text")
+    ends = F.explode(F.array(F.struct(F.col("a").alias("doc_id"), F.col("b").alias("other")), F.struct(F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("other"))))
+    uses = placed.select("chunk", ends.alias("end")).groupBy("chunk", "end.doc_id", F.isnull("end.other").alias("held")).agg(F.collect_list("end.other").alias("others"))
+    uses = uses.select("chunk", "doc_id", F.when(~F.col("held"), F.col("others")).alias("others"))
+    rows = compress_texts(docs.select("doc_id", "text")).join(uses, "doc_id").select("chunk", "doc_id", "others", "text")
     sorted_rows = rows.repartition("chunk").sortWithinPartitions("chunk", F.col("others").isNotNull())
     return sorted_rows.mapInArrow(_confirm(words, similar), "a long, b long")
 
 
-def _free_shuffles(docs: DataFrame) -> None:
-    """Lets Spark delete the shuffle files of finished steps, which it does only when the driver collects garbage."""
-    gc.collect()
-    docs.sparkSession.sparkContext._jvm.System.gc()
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) -> DataFrame:
     """Groups of documents that are linked, directly or through others.
 
@@ -358,15 +351,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").drop("set_key").checkpoint()
 
-    links, grouped = None, distinct.withColumn("component", F.col("doc_id"))
-    for trees, nearest in (*PASSES, (0, 0)):
-        _free_shuffles(docs)
-        pairs = (_candidates(grouped, trees, nearest) if trees else _apart(grouped, similar)).checkpoint()
-        _free_shuffles(docs)
-        found = _links(docs, distinct, pairs, words, similar).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        joined = connected_components(links)
-        grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select(*distinct.columns, F.coalesce("component", "doc_id").alias("component"))
+    alone = distinct.withColumn("component", F.col("doc_id"))
+    near = _candidates(alone, TREES, NEAREST).checkpoint()
+    free_shuffles(docs.sparkSession)
+    joined = connected_components(_links(docs, distinct, near, words, similar).checkpoint())
+    free_shuffles(docs.sparkSession)
+    grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select(*distinct.columns, F.coalesce("component", "doc_id").alias("component"))
+    rest = _apart(grouped, similar).checkpoint()
+    free_shuffles(docs.sparkSession)
+    found = _links(docs, distinct, rest, words, similar).unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    joined = connected_components(found.checkpoint())
     members = classes.join(joined, F.col("first_id") == F.col("node"), "left")
     members = members.select("set_key", F.coalesce("component", "first_id").alias("class_component"))
     out = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(members, "set_key", "left")
