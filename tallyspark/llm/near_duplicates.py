@@ -9,7 +9,7 @@ in some order, and such neighbours become candidates. Sorting by the whole
 signature goes as deep as each region needs: in a sparse region, neighbours
 share little more than a block, in a crowded one they share a long prefix.
 
-The forest joins most members of large groups in one cheap pass, but in a
+The forest joins most members of large groups in two cheap passes, but in a
 crowded region a partner can stand far away in every order. So a last search
 compares all documents that are still apart and share a rare shingle. Shingles
 have one common order, the rare ones first. Two similar documents differ in so few
@@ -34,8 +34,9 @@ from tallyspark.llm.words import compress_texts, decompress_texts, groups, mix,
 
 BLOCK = 4
 DEPTH = 16
-#: Orders of the forest, and rows before each that it is compared with in every order.
-TREES, NEAREST = 8, 1
+#: Orders and neighbours looked at in each pass of the forest.
+PASSES = ((4, 1), (8, 2))
+TREES = max(trees for trees, _ in PASSES)
 #: Values of the 16 in a tree's order, the shared block included, that neighbours must have in common to be compared.
 AGREEING = BLOCK + 8
 CHUNK = 1000
@@ -351,16 +352,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     distinct = some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").drop("set_key").checkpoint()
 
-    alone = distinct.withColumn("component", F.col("doc_id"))
-    near = _candidates(alone, TREES, NEAREST).checkpoint()
-    free_shuffles(docs.sparkSession)
-    joined = connected_components(_links(docs, distinct, near, words, similar).checkpoint())
-    free_shuffles(docs.sparkSession)
-    grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select(*distinct.columns, F.coalesce("component", "doc_id").alias("component"))
-    rest = _apart(grouped, similar).checkpoint()
-    free_shuffles(docs.sparkSession)
-    found = _links(docs, distinct, rest, words, similar).unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    joined = connected_components(found.checkpoint())
+    joined, grouped = None, distinct.withColumn("component", F.col("doc_id"))
+    for trees, nearest in (*PASSES, (0, 0)):
+        pairs = (_candidates(grouped, trees, nearest) if trees else _apart(grouped, similar)).checkpoint()
+        free_shuffles(docs.sparkSession)
+        found = _links(docs, distinct, pairs, words, similar)
+        if joined is not None:
+            found = found.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        joined = connected_components(found.checkpoint())
+        free_shuffles(docs.sparkSession)
+        grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select(*distinct.columns, F.coalesce("component", "doc_id").alias("component"))
     members = classes.join(joined, F.col("first_id") == F.col("node"), "left")
     members = members.select("set_key", F.coalesce("component", "first_id").alias("class_component"))
     out = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(members, "set_key", "left")
