@@ -24,6 +24,9 @@ CUE = r"(?i)licen[cs]e|all\W+rights\W+reserved|permission\W+is\W+hereby|hereby\W
 _GNU = (("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"), ("LGPL-2.0", "GNU Library General Public License", "2"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "GNU Affero General Public License", "3"))
 _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
+#: Identifiers that stand alone after "License:" and the like.
+_IDENTIFIERS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "EPL-2.0", "ISC", "MIT", "MPL-2.0", "Unlicense")
+
 #: Names of licenses (SPDX where there is one) and wordings that declare them.
 WORDINGS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -43,11 +46,18 @@ WORDINGS = (
     *((f"{name}-or-later", f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, title, version in _GNU),
     *((f"CC-{code}-{version}", f"Licensed under a Creative Commons {title} {version} {kind} License.") for code, title in _CREATIVE_COMMONS.items() for version, kind in (("3.0", "Unported"), ("4.0", "International"))),
     *((f"CC-{code}-{version}", f"Licensed under CC {code} {version}.") for code in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"BSD-{n}-Clause", text) for n in (2, 3) for text in (f"{n}-clause BSD license", f"BSD {n}-clause license")),
+    *((name, f"{label}: {name}") for name in _IDENTIFIERS for label in ("SPDX-License-Identifier", "License")),
+    *((f"{name}-{kind}", f"{label}: {name}{end}") for name, _, _ in _GNU for kind, end in (("only", "-only"), ("only", ""), ("or-later", "-or-later"), ("or-later", "+")) for label in ("SPDX-License-Identifier", "License")),
+    *((f"{name}-{kind}", f"Licensed under {article}{name.split('-')[0]}v{version}{end}") for name, _, version in _GNU for kind, end in (("only", ""), ("or-later", "+")) for article in ("", "the ")),
 )
 MOST_DIFFERENT = 0.2
 #: Words that tell licenses apart. A notice has exactly those of its wording.
-TELLING = re.compile(r"v?\d[\d.]*|apache|mit|bsd|isc|gnu|[al]?gpl\S*|lesser|library|affero|general|documentation|mozilla|eclipse|boost|creative|commons|cc0?|by-\S+|attribution\S*|non-?commercial\S*|share-?alike|no-?deriv\S*|later|not")
-_CUE, _EDGES = re.compile(CUE), re.compile(r"^\W+|\W+$")
+TELLING = re.compile(r"v?\d[\d.]*\+?|\d-clause|apache|mit|bsd|isc|gnu|[al]?gpl\S*|lesser|library|affero|general|documentation|mozilla|eclipse|boost|creative|commons|cc0?|by-\S+|attribution\S*|non-?commercial\S*|share-?alike|no-?deriv\S*|later|not")
+_CUE, _EDGES = re.compile(CUE), re.compile(r"^\W+|(?<=[\w+])[^\w+]\W*+$")
+#: Words after a version that also allow later ones, and words before a notice that deny it.
+_LATER = re.compile(r"(?:of the licen[cs]e )?(?:or|and) (?:at your option )?(?:any )?(?:later|newer|higher|above)(?: versions?)?(?= |$)")
+_DENIED = re.compile(r"(?:^| )(?:not|never|no longer|cannot|\w+n['\u2019]t)(?: (?:be|been|being|currently|yet|available|distributed|licensed|offered|released))*$")
 _RESULT = "doc_id long, line int, license string, saved_bytes int, missing_words array<string>, added_words array<string>"
 
 
@@ -62,7 +72,7 @@ def differences(wording: list[str], words: list[str]) -> tuple[list[str], list[s
 
 
 def plain_words(text: str) -> list[str]:
-    """The words in lower case, without the punctuation around them; comment signs and the like are no words."""
+    """The words in lower case, without the punctuation around them but for a plus at the end; comment signs and the like are no words."""
     return [w for x in text.lower().split() if (w := _EDGES.sub("", x))]
 
 
@@ -82,9 +92,14 @@ def _notices(text: str, alone, known) -> Iterator[tuple]:
             continue
         first = max(taken, cue - longest)
         if found := _best(words[first : cue + longest], cue - first, alone, known):
-            start, end, *notice = found
-            yield lines[first + start], *notice
+            start, end, name, saved, missing, added = found
             taken = first + end
+            if _DENIED.search(" ".join(words[max(0, first + start - 5) : first + start])):
+                continue
+            if name.endswith("-only") and (m := _LATER.match(" ".join(words[taken : taken + 12]))):
+                more = m[0].split()
+                name, added, taken = f"{name.removesuffix('-only')}-or-later", added + more, taken + len(more)
+            yield lines[first + start], name, saved, missing, added
 
 
 def _scan(wordings: tuple[tuple[str, str], ...]):
@@ -123,7 +138,7 @@ def _best(words: list[str], cue: int, alone, known) -> tuple | None:
         if not blocks or not first + blocks[0].b <= cue < first + blocks[-1].b + blocks[-1].size:
             continue
         missing, added = differences(wording, near)
-        if len(missing) + len(added) <= MOST_DIFFERENT * len(wording) and not any(TELLING.fullmatch(w) for w in missing + added):
+        if len(missing) + len(added) <= MOST_DIFFERENT * len(wording) and not any(TELLING.fullmatch(w) for w in missing + added) and not ("later" in wording and "or" in missing):
             return first + blocks[0].b, first + blocks[-1].b + blocks[-1].size, name, saved, missing, added
     return None
 
@@ -132,6 +147,7 @@ def license_notices(docs: DataFrame, wordings: tuple[tuple[str, str], ...] = WOR
     """License notices of all documents: where they stand, what they declare and how their wording differs.
 
     Lines are counted from 0. Letter case and punctuation around words don't count. Documents without a
-    notice, null and empty texts give no row; a repeated notice is found each time.
+    notice, null and empty texts give no row; a repeated notice is found each time. A notice that the words before
+    it deny ("not released under") is left out. Of several identifiers after one label, the first is reported.
     """
     return docs.select("doc_id", "text").where(F.col("text").rlike(CUE)).mapInArrow(_scan(wordings), _RESULT)

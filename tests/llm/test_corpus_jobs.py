@@ -206,3 +206,27 @@ def test_long_menus_fail_and_sentences_of_other_scripts_or_over_many_lines_pass(
     got = line_quality.clean_lines(documents(texts)).orderBy("doc_id").collect()
     assert [r.kept for r in got] == [False, True, True, False, True]
     assert got[4].clean_text == wrapped
+
+
+def test_short_forms_later_versions_and_denied_licenses(documents):
+    gnu = "GNU General Public License, version 2"
+    cases = {
+        f"Licensed under the {gnu}, or (at your option) any later version.": ["GPL-2.0-or-later"],
+        f"Licensed under the {gnu} or newer.": ["GPL-2.0-or-later"],
+        f"Licensed under the {gnu}. Later we met.": ["GPL-2.0-only"],
+        "Not released under the MIT License.": [],
+        "It is no longer available under the MIT License.": [],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"],
+        "License: MIT": ["MIT"],
+        "Licensed under GPLv3.": ["GPL-3.0-only"],
+        "Licensed under the LGPLv2.1+, see COPYING": ["LGPL-2.1-or-later"],
+        "Released under the 3-clause BSD license.": ["BSD-3-Clause"],
+    }
+    texts = [f"{' '.join(prose(k, 60))}\n{notice}\n{' '.join(prose(k + 50, 60))}" for k, notice in enumerate(cases)]
+    got = [[] for _ in texts]
+    for r in license_notices.license_notices(documents(texts)).collect():
+        got[r.doc_id].append(r.license)
+        assert r.line == 1
+    assert dict(zip(cases, got)) == cases
