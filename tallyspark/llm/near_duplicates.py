@@ -359,7 +359,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similar: int = 80) ->
         found = _links(docs, distinct, pairs, words, similar)
         if joined is not None:
             found = found.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        joined = connected_components(found.checkpoint())
+        # Under its own name again: the plan before the checkpoint would keep the shuffled texts on disk.
+        found = found.checkpoint()
+        free_shuffles(docs.sparkSession)
+        joined = connected_components(found)
         free_shuffles(docs.sparkSession)
         grouped = distinct.join(joined, F.col("doc_id") == F.col("node"), "left").select(*distinct.columns, F.coalesce("component", "doc_id").alias("component"))
     members = classes.join(joined, F.col("first_id") == F.col("node"), "left")
