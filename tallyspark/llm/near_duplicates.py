@@ -257,13 +257,15 @@ def _apart(cards: DataFrame, similar: int) -> DataFrame:
     """
     n = F.col("n_shingles")
     early = F.col("at") <= n - F.ceil(2 * similar * n / (100 + similar))
-    starts = cards.select("doc_id", "component", "n_shingles", F.posexplode("rarest").alias("at", "shingle")).select("doc_id", "component", "n_shingles", "shingle", early.alias("early"))
+    starts = cards.select("doc_id", "component", "n_shingles", F.posexplode("rarest").alias("at", "shingle")).select("doc_id", "component", "shingle", early.alias("early"))
     shared = starts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("reached")).where("low < high AND reached").select("shingle")
     rows = starts.join(shared, "shingle").checkpoint()
+    # Now, and again once the pairs are found: Spark keeps a finished query's shuffles until its listeners have seen its end.
+    free_shuffles(cards.sparkSession)
     sizes = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.ceil(F.sum("count") / CHUNK).cast("int").alias("parts"))
     own = F.pmod(F.hash("doc_id"), "parts")
     parts = F.when(F.col("component") == F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = rows.join(sizes, "shingle").join(cards.select("doc_id", "digest"), "doc_id").withColumn("own", own).withColumn("part", F.explode(parts)).withColumn("visitor", F.col("part") != F.col("own"))
+    dealt = rows.join(sizes, "shingle").join(cards.select("doc_id", "n_shingles", "digest"), "doc_id").withColumn("own", own).withColumn("part", F.explode(parts)).withColumn("visitor", F.col("part") != F.col("own"))
     dealt = dealt.select("shingle", "part", "visitor", "doc_id", "component", "n_shingles", "early", "digest")
     return dealt.repartition("shingle", "part").sortWithinPartitions("shingle", "part", "visitor").mapInArrow(_similar_enough(similar), "a long, b long").distinct()
 
