@@ -2,7 +2,8 @@
 
 A tree builder closes and opens the tags that authors leave out, elements that a
 browser doesn't show are skipped, and the rest is rendered with its paragraphs,
-list markers and aligned table columns. Pages are independent, so Spark spreads
+list markers and aligned table columns; pages laid out with tables keep the
+paragraphs and lists inside the cells. Pages are independent, so Spark spreads
 them over its tasks without a shuffle.
 """
 
@@ -25,6 +26,7 @@ _UNSEEN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)
 _START = re.compile(r"\s*(\d{1,9})")
 
 DEEPEST = 512
+WIDEST = 60
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title".split())
 NOT_SHOWN = frozenset("datalist head noscript script style template title".split())
@@ -145,6 +147,10 @@ class _Page:
     def block(self, breaks: int) -> None:
         self.breaks, self.space = max(self.breaks, breaks), False
 
+    def end_line(self) -> None:
+        """A line break of the author's; a second one leaves a line blank."""
+        self.breaks, self.space = min(self.breaks + 1, 2), False
+
     def write(self, text: str, kept: bool = False) -> None:
         words = text if kept else " ".join(text.split())
         if not words.strip("\n" if kept else None):
@@ -164,9 +170,23 @@ class _Page:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    widths = [max(len(r[k]) for r in rows if k < len(r)) for k in range(max(map(len, rows)))]
-    return "\n".join("  ".join(cell.ljust(w) for cell, w in zip(row, widths)).rstrip() for row in rows)
+def _table_text(rows: list[list[str]]) -> str:
+    """Rows as lines with aligned columns. A row with a cell of several lines puts its cells below each other instead.
+
+    A column with a longer cell than WIDEST isn't padded, so that the text stays in proportion to the page.
+    """
+    flat = [not any("\n" in cell for cell in row) for row in rows]
+    widths = [0] * max(map(len, rows))
+    for row in (r for r, one_line in zip(rows, flat) if one_line):
+        for k, cell in enumerate(row):
+            widths[k] = max(widths[k], len(cell))
+    widths = [w if w <= WIDEST else 0 for w in widths]
+    parts = []
+    for k, row in enumerate(rows):
+        if k:
+            parts.append("\n" if flat[k - 1] and flat[k] else "\n\n")
+        parts.append("  ".join(cell.ljust(w) for cell, w in zip(row, widths)).rstrip() if flat[k] else "\n\n".join(filter(None, row)))
+    return "".join(parts)
 
 
 def render(root: Node) -> str:
@@ -187,7 +207,10 @@ def render(root: Node) -> str:
             if not child.seen:
                 continue
             tag = child.tag
-            page.block(2 if tag in PARAGRAPHS and not (lists and tag in ("ol", "ul")) else 1 if tag in LINES or tag in ("br", "ol", "ul") else 0) if tag in PARAGRAPHS or tag in LINES or tag == "br" else None
+            if tag == "br":
+                page.end_line()
+            elif tag in PARAGRAPHS or tag in LINES:
+                page.block(2 if tag in PARAGRAPHS and not (lists and tag in ("ol", "ul")) else 1)
             if tag in ("ol", "ul"):
                 lists.append([tag, child.start, page.margin])
             elif tag == "li":
@@ -215,14 +238,16 @@ def render(root: Node) -> str:
         elif tag == "pre":
             kept -= 1
         elif tag in _CELLS:
-            cell = " ".join(pages.pop().text().split())
+            cell = pages.pop().text().strip("\n")
+            if "\n" not in cell:
+                cell = " ".join(cell.split())
             if not pages[-1].rows:
                 pages[-1].rows.append([])
             pages[-1].rows[-1].append(cell)
         elif tag == "table":
             inner = pages.pop()
             rows = [r for r in inner.rows if any(r)]
-            for text in (inner.text(), _aligned(rows) if rows else ""):
+            for text in (inner.text(), _table_text(rows) if rows else ""):
                 if text:
                     pages[-1].block(1)
                     pages[-1].write(text, kept=True)

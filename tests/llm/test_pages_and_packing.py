@@ -34,6 +34,23 @@ def test_only_the_attributes_themselves_hide_an_element():
     assert [html_text.render(html_text.build_tree(f"<div {x}><b>text</b></div>")) for x in shown + unseen] == ["text"] * 4 + [""] * 5
 
 
+def test_cells_keep_their_paragraphs_and_lists():
+    page = "<table><tr><td colspan=2>Title<tr><td><p>First.<p>Second.<ul><li>a<li>b</ul><td>side<tr><td>x<td>1<tr><td>long<td>2</table>end"
+    shown = html_text.render(html_text.build_tree(page))
+    assert shown == "Title\n\nFirst.\n\nSecond.\n\n- a\n- b\n\nside\n\nx      1\nlong   2\n\nend"
+    inner = "<table><tr><td><table><tr><td>a<td>b<tr><td>cc<td>d</table><td>e</table>"
+    assert html_text.render(html_text.build_tree(inner)) == "a   b\ncc  d\n\ne"
+
+
+def test_long_cells_are_not_padded():
+    page = "<table>" + f"<tr><td>{'word ' * 2000}<td>1" + "<tr><td>a<td>2" * 2000 + "</table>"
+    assert len(html_text.render(html_text.build_tree(page))) < len(page)
+
+
+def test_two_line_breaks_leave_a_blank_line():
+    assert html_text.render(html_text.build_tree("a<br>b<br><br>c<div>d</div><br>e")) == "a\nb\n\nc\nd\n\ne"
+
+
 def test_odd_pages_give_defined_text(spark):
     html = [None, "", "plain", "<p", "</div></td>x", "<td>a<td>b", "<div>" * 5000 + "deep", "<!-- a > b -->z", "<ul>loose<li>"]
     pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string")
