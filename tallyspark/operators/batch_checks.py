@@ -61,8 +61,9 @@ def check_foreign_key(txn_lines: DataFrame, merchants: DataFrame) -> DataFrame:
     found = merchants.select(F.col("id").alias("merchant_id")).join(
         named.select("merchant_id"), "merchant_id", "left_semi"
     ).distinct()
+    # The found ids grow with the lines: all but the heaviest are merged, not broadcast.
     return (
-        join_splitting_hot_keys(named, found, "merchant_id", "left_anti")
+        join_splitting_hot_keys(named, found.hint("merge"), "merchant_id", "left_anti")
         .select(
             F.lit(TXN_BATCHES).alias("table_name"),
             "batch_id",

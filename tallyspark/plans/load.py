@@ -50,7 +50,7 @@ def decide(lines: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFram
         .agg(F.min("batch_id").alias("_claimed_by"))
     )
     claimed = (
-        join_splitting_hot_keys(lines, first_accepted, "id")
+        join_splitting_hot_keys(lines, first_accepted.hint("merge"), "id")
         .where(F.col("_claimed_by") < F.col("batch_id"))
         .select("batch_id", "line_no", F.lit("id").alias("column_name"), F.lit("primary_key").alias("rule"))
     )
@@ -132,6 +132,8 @@ def load_batches(
         schema = MERCHANTS_SCHEMA
     else:
         raise ValueError(f"unknown batch table {table}")
+    # The steps below read the lines and their violations many times; each is worked out once.
+    lines = lines.checkpoint()
     columns = [f.name for f in schema.fields]
     decisions_path = f"{ledger_dir}/decisions"
     batch_ids = lines.select("batch_id").distinct()
@@ -140,7 +142,7 @@ def load_batches(
     decided_lines = read_ledger(spark, ledger_dir, "decided_lines", "batch_id bigint, line_no int")
     late = (
         lines.join(known.select("batch_id"), "batch_id", "left_semi")
-        .join(decided_lines, ["batch_id", "line_no"], "left_anti")
+        .join(decided_lines.hint("merge"), ["batch_id", "line_no"], "left_anti")
     )
     if late.limit(1).count() > 0:
         write_parquet(late.select("batch_id", "line_no", *columns), f"{ledger_dir}/late_lines", mode="append")
@@ -148,7 +150,7 @@ def load_batches(
     if new_lines.limit(1).count() > 0:
         attempt = F.lit(uuid.uuid4().hex).alias("attempt")
         violations = validation.violations().where(F.col("table_name") == table)
-        new_violations = violations.join(known.select("batch_id"), "batch_id", "left_anti")
+        new_violations = violations.join(known.select("batch_id"), "batch_id", "left_anti").checkpoint()
         summary, every = decide(new_lines.select("batch_id", "line_no", "id"), new_violations)
         summary = summary.checkpoint()
         rejected = summary.where(~F.col("accepted")).select("batch_id")

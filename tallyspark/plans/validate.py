@@ -59,7 +59,8 @@ class BatchValidation:
         return b.assign_ids(self.merchant_batches, self.txn_batches, existing, self.seed).checkpoint()
 
     def _ids(self, table: str) -> DataFrame:
-        return self.keyed.where(F.col("table_name") == table).select("batch_id", "line_no", "id")
+        """The key of every line, merged with the lines: a broadcast would take one table's keys through the driver."""
+        return self.keyed.where(F.col("table_name") == table).select("batch_id", "line_no", "id").hint("merge")
 
     @cached_property
     def merchant_conformed(self) -> DataFrame:

@@ -142,8 +142,9 @@ def assign_ids(
         if waiting.isEmpty():
             break
         taken, attempt = taken.unionByName(free.select("_new_id")), attempt + 1
+    # There can be as many new keys as lines, so they are merged and not broadcast.
     return (
-        lines.join(chosen, keys, "left")
+        lines.join(chosen.hint("merge"), keys, "left")
         .select(*keys, F.when(F.col("assigned"), F.col("_new_id")).otherwise(F.col("id")).alias("id"), "assigned")
     )
 

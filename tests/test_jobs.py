@@ -284,3 +284,21 @@ def test_load_of_given_batches_matches_reference_sql(spark, scratch, odd):
     v = BatchValidation(t.merchant_batches, t.txn_batches, merchants, stored)
     got = sorted(tuple(r) for r in load_batches(spark, "txn_batches", v, f"{scratch}/txns", f"{scratch}/ledger").collect())
     assert got == sorted(duck(odd).execute(LOAD_TXN_BATCH_SQL).fetchall())
+
+
+def test_load_reads_stored_rows_few_times_and_broadcasts_no_line_keys(spark, scratch, sf001):
+    tables = Tables(spark, sf001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    txns = tables.txns.mapInArrow(counted, TXNS_SCHEMA)
+    v = BatchValidation(tables.merchant_batches, tables.txn_batches, tables.merchants, txns)
+    plan = v.txn_lines._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    read.value = 0
+    load_batches(spark, "txn_batches", v, f"{scratch}/txns", f"{scratch}/ledger")
+    assert 0 < read.value <= 2 * tables.txns.count()
