@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_LIMIT = 1000
+#: Keys that may be broadcast whole, some 20 MB of ids.
+FEW_KEYS = 300_000
 
 _HOT = "__hot_key"
 
@@ -67,3 +69,16 @@ def join_splitting_hot_keys(
     hot_part = hot_rows.join(F.broadcast(hot_dim), key, how)
     cold_part = cold_rows.join(dim, key, how)
     return hot_part.unionByName(cold_part)
+
+
+def join_few_keys(
+    large: DataFrame, few: DataFrame, key: str, how: str = "left", hot: DataFrame | None = None, most: int = FEW_KEYS
+) -> DataFrame:
+    """``join_splitting_hot_keys`` for a ``few`` that is usually small against ``large``, such as broken keys.
+
+    Up to ``most`` keys are broadcast, so the rows of ``large`` stay where they
+    are. ``few`` is counted first, so it should be checkpointed.
+    """
+    if few.count() <= most:
+        return large.join(F.broadcast(few), key, how)
+    return join_splitting_hot_keys(large, few, key, how, hot=hot)

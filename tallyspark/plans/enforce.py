@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.skew import HOT_LIMIT, join_splitting_hot_keys
+from ..operators.skew import HOT_LIMIT, join_few_keys
 from ..schema import TXN_REQUIRED, TXN_TYPES, TXNS_SCHEMA
 from .storage import write_parquet
 
@@ -27,9 +27,12 @@ def classify_txns(txns: DataFrame, merchants: DataFrame) -> DataFrame:
     # Few ids have more than one version, and those with the most are the only
     # heavy keys of this join.
     heavy = versions.orderBy(F.desc("_versions"), F.asc("id")).limit(HOT_LIMIT).select("id")
-    with_versions = join_splitting_hot_keys(rows, versions, "id", "left", hot=heavy)
-    known = merchants.select(F.col("id").alias("merchant_id"), F.lit(True).alias("_known"))
-    checked = join_splitting_hot_keys(with_versions, known, "merchant_id", "left")
+    with_versions = join_few_keys(rows, versions, "id", hot=heavy)
+    # Missing merchants are few against the known ones, so they are looked up once and not with every row.
+    known = merchants.select(F.col("id").alias("merchant_id"))
+    named = rows.where(F.col("merchant_id").isNotNull()).select("merchant_id").distinct()
+    unknown = named.join(known, "merchant_id", "left_anti").withColumn("_unknown", F.lit(True)).checkpoint()
+    checked = join_few_keys(with_versions, unknown, "merchant_id")
     missing = None
     for c in ["id"] + TXN_REQUIRED:
         missing = F.col(c).isNull() if missing is None else (missing | F.col(c).isNull())
@@ -39,7 +42,7 @@ def classify_txns(txns: DataFrame, merchants: DataFrame) -> DataFrame:
         .when(kind.isNotNull() & ~kind.isin(TXN_TYPES), F.lit("domain"))
         .when(F.col("amount") <= 0, F.lit("positive"))
         .when(F.col("_versions") > 1, F.lit("primary_key"))
-        .when(F.col("_known").isNull(), F.lit("foreign_key"))
+        .when(F.col("_unknown"), F.lit("foreign_key"))
     )
     return checked.select(*TXN_COLUMNS, "copies", rule.alias("rule"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_timestamp, month_label, ts_literal
 from ..operators import channels, cohorts, merchants as merchant_reports, revenue, risk
-from ..operators.skew import join_splitting_hot_keys
+from ..operators.skew import join_few_keys
 from ..operators.summary import merchant_month_facts, summary_from_facts
 from ..schema import TXNS_SCHEMA
 from .storage import publish_tables, write_parquet
@@ -36,8 +36,8 @@ def cascade_delete(
 
     Returns one row per distinct requested id: whether it existed and how many
     stored transaction rows (repeats included) were removed. The inputs are not
-    touched. The transaction side is an anti join whose heaviest merchants are
-    broadcast, so a dominant merchant does not gather in one task.
+    touched. The requested ids are broadcast, or those of the heaviest merchants
+    if there are too many, so a dominant merchant does not gather in one task.
     """
     requested = deletions.select("merchant_id").distinct().checkpoint()
     known = merchants.select(F.col("id").alias("merchant_id"), F.lit(True).alias("existed"))
@@ -62,7 +62,7 @@ def cascade_delete(
         merchants_out,
     )
     write_parquet(
-        join_splitting_hot_keys(txns, requested, "merchant_id", "left_anti").select(*TXN_COLUMNS), txns_out
+        join_few_keys(txns, requested, "merchant_id", "left_anti").select(*TXN_COLUMNS), txns_out
     )
     return report
 

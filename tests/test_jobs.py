@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from builders import frames, merchant, txn
 from test_batches import M1, txn_line
 from tallyspark.operators import integrity
+from tallyspark.operators.skew import join_few_keys
 from tallyspark.plans import enforce, generate, maintenance
 from tallyspark.plans.load import decide, load_batches
 from tallyspark.plans.shared_keys import resolve_shared_keys
@@ -302,3 +303,19 @@ def test_load_reads_stored_rows_few_times_and_broadcasts_no_line_keys(spark, scr
     read.value = 0
     load_batches(spark, "txn_batches", v, f"{scratch}/txns", f"{scratch}/ledger")
     assert 0 < read.value <= 2 * tables.txns.count()
+
+
+def test_few_broken_keys_leave_the_other_rows_where_they_are(spark):
+    gone = "no-such-merchant"
+    m, t = frames(spark, [merchant(M1)], [txn(M1, "5.00", tid="a"), txn(M1, "6.00", tid="b"), txn(M1, "7.00", tid="b"), txn(gone, "8.00", tid="c")])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        classified = enforce.classify_txns(t, m)
+        assert "SortMergeJoin" not in classified._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted((r.id, r.rule or "") for r in classified.collect()) == [("a", ""), ("b", "primary_key"), ("b", "primary_key"), ("c", "foreign_key")]
+    missing = spark.createDataFrame([(gone,)], "merchant_id string")
+    for most in (0, 1):
+        assert sorted(r.id for r in join_few_keys(t, missing, "merchant_id", "left_anti", most=most).collect()) == ["a", "b", "b"]
